@@ -76,3 +76,47 @@ def extract_rows_trimmed(spark: SparkSession, root: str) -> DataFrame:
 def side(spark: SparkSession, root: str, source: str) -> DataFrame:
     """A side source by its source name (demographics, location, population, services, status)."""
     return read_table(spark, root, SOURCES[source])
+
+
+def sql_first(table: str, key: str, where: str | None = None) -> str:
+    """The first row (smallest source_file, sheet_row) per key of a source, in DuckDB."""
+    cond = f"WHERE {where}" if where else ""
+    return (
+        f"SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} "
+        f"ORDER BY source_file, sheet_row) AS _rn FROM {table} {cond}) WHERE _rn = 1"
+    )
+
+
+def sql_token(expr: str) -> str:
+    return (
+        f"CAST(CASE WHEN lower({expr}) IN ('yes','y','true','1') THEN 1 "
+        f"WHEN lower({expr}) IN ('no','n','false','0') THEN 0 END AS TINYINT)"
+    )
+
+
+# dim_customer members and attributes in DuckDB (without keys).
+DIM_CUSTOMER_SQL = f"""
+SELECT i.customer_id, d.gender, {sql_token('d.senior_citizen')} AS senior_citizen,
+       CAST({sql_token('d.partner')} AS VARCHAR) AS partner,
+       CAST({sql_token('d.dependents')} AS VARCHAR) AS dependents, d.age_group
+FROM (SELECT DISTINCT customer_id FROM churn_extracts WHERE customer_id IS NOT NULL) i
+LEFT JOIN ({sql_first('demographics', 'customer_id', 'customer_id IS NOT NULL')}) d USING (customer_id)
+"""
+
+# The first location row per customer id, in DuckDB.
+FIRST_LOCATION_SQL = sql_first("locations", "customer_id", "customer_id IS NOT NULL")
+
+# The first population row per (state, city), in DuckDB.
+FIRST_POPULATION_SQL = sql_first("city_population", "state, city")
+
+_SVC = ", ".join(SERVICE_COLUMNS)
+
+# Cleaned extract rows with their linked service tuple and its source, in DuckDB.
+LINKED_SERVICES_SQL = f"""
+SELECT e.* EXCLUDE ({_SVC}),
+       CASE WHEN s.customer_id IS NULL THEN 'core' ELSE 'services' END AS service_source,
+       {', '.join(f'CASE WHEN s.customer_id IS NULL THEN e.{c} ELSE {sql_strip("s." + c)} END AS {c}' for c in SERVICE_COLUMNS)}
+FROM ({CLEAN_EXTRACTS_SQL}) e
+LEFT JOIN ({sql_first('service_subscriptions', 'customer_id', 'customer_id IS NOT NULL')}) s
+  ON e.customer_id = s.customer_id
+"""

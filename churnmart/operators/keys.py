@@ -50,9 +50,14 @@ def partition_offsets(tagged: DataFrame, start: int) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def assign_keys(tagged: DataFrame, key: str, start: int) -> DataFrame:
-    """Number tagged rows start+1, start+2, ... in (partition, position) order."""
-    offsets = partition_offsets(tagged, start)
+def assign_keys(tagged: DataFrame, key: str, start: int, counted: DataFrame | None = None) -> DataFrame:
+    """Number tagged rows start+1, start+2, ... in (partition, position) order.
+
+    ``counted`` is the frame whose rows per partition are counted, when that
+    is cheaper than ``tagged`` itself: the tagged scan before one-to-one
+    lookup joins has the same rows per partition.
+    """
+    offsets = partition_offsets(tagged if counted is None else counted, start)
     # The offsets table has one row per input partition: a size known from the plan.
     numbered = tagged.join(F.broadcast(offsets), _PID)
     return numbered.withColumn(key, F.col("_base") + F.col(_POS) + 1).drop(_PID, _POS, "_base")

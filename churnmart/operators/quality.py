@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnmart.functions import DECIMAL_LITERAL, strip_ws
 
-_BLANK = F.lit("")
+_BLANK = ""
 
 
 def _reason(cond: Column, column_name: str, reason: str) -> Column:

@@ -38,8 +38,9 @@ def sql_flag(expr: str) -> str:
     return f"CAST(CASE WHEN lower({sql_strip(expr)}) IN ('yes','true','churned','1') THEN 1 ELSE 0 END AS TINYINT)"
 
 
-# Cleaned extract rows in DuckDB, the cross-check of clean_extract over churn_extracts.
-CLEAN_EXTRACTS_SQL = f"""
+def clean_extracts_sql(source: str = "churn_extracts") -> str:
+    """Cleaned extract rows in DuckDB, the cross-check of clean_extract over an extract table."""
+    return f"""
 SELECT source_file, sheet_row, snapshot_date, received_at, customer_id,
        {sql_money('monthly_charges', 10, 2)} AS monthly_charges,
        {sql_money('total_charges', 12, 2)} AS total_charges,
@@ -48,10 +49,13 @@ SELECT source_file, sheet_row, snapshot_date, received_at, customer_id,
        churn_label,
        CAST(strftime(snapshot_date, '%Y%m%d') AS INTEGER) AS date_sk,
        {', '.join(sql_strip(c) + ' AS ' + c for c in SERVICE_COLUMNS)}
-FROM churn_extracts
+FROM {source}
 """
 
 
+CLEAN_EXTRACTS_SQL = clean_extracts_sql()
+
+
 def sql_pct(part: str, whole: str) -> str:
     """Exact 100 * part / whole rounded half up to 2 places, for non-negative integers."""
     return f"CASE WHEN {whole} = 0 THEN NULL ELSE CAST((20000 * CAST({part} AS HUGEINT) + {whole}) // (2 * CAST({whole} AS HUGEINT)) AS DOUBLE) / 100.0 END"

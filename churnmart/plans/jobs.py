@@ -65,8 +65,26 @@ def ingest(
     if chosen is None:
         raise ValueError("neither the core nor the fallback extract has rows")
     raw = chosen.frame if extract_filter is None else chosen.frame.where(extract_filter)
-    report = LoadReport(notes={"source": chosen.source, "table": chosen.table_name, "mapping": core_mapping(raw)})
+    report = load_staging(wh, raw, snapshot_date, quarantine)
+    report.notes.update({"source": chosen.source, "table": chosen.table_name})
     report.notes["statuses"] = {r: v.status for r, v in reads.items()}
+    return report
+
+
+def load_staging(
+    wh: Warehouse,
+    raw: DataFrame,
+    snapshot_date: dt.date | str | None = None,
+    quarantine: bool = True,
+) -> LoadReport:
+    """Clean raw extract rows and replace their snapshot dates in staging.
+
+    Reports the header each field resolved to and the rows written (counted
+    during the write). Quarantine reasons, when the rows carry their file and
+    sheet row, are written beside staging.
+    """
+    wh.create()
+    report = LoadReport(notes={"mapping": core_mapping(raw)})
     cleaned = clean_extract(raw, snapshot_date)
     report.rows["stg_churn"] = wh.write_partitions("stg_churn", staging_rows(cleaned))
     if quarantine and "source_file" in raw.columns and "sheet_row" in raw.columns:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +57,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, module) -> None:
+    """Make a pure-Python package importable by Python workers, once per application.
+
+    Functions run in ``mapInPandas`` refer to their module by name; executors
+    that do not have the package installed get it as a zip through
+    ``addPyFile``, which Spark distributes with the job.
+    """
+    sc = spark.sparkContext
+    key = (sc.applicationId, module.__name__)
+    if key in _SHIPPED:
+        return
+    root = Path(module.__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="churnmart-pyfiles-")) / f"{module.__name__}.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for f in sorted(root.rglob("*.py")):
+            z.write(f, f.relative_to(root.parent).as_posix())
+    sc.addPyFile(str(target))
+    _SHIPPED.add(key)

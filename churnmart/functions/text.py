@@ -5,15 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space; (?U) makes \s cover tabs, no-break
-# spaces and the other Unicode space characters, not only ASCII blanks.
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, the
+# spaces U+2000 to U+200A, line and paragraph separators, narrow no-break
+# space, medium mathematical space and ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; NULL stays NULL."""
+    """Remove leading and trailing Unicode white space; NULL stays NULL.
+
+    A character-set trim, not a regular expression, so it stays cheap in
+    generated code.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_WS, "")
+    return F.btrim(c, F.lit(UNICODE_WHITE_SPACE))
 
 
 def is_blank(col: Column | str) -> Column:

@@ -35,12 +35,14 @@ def quarantine(
     number_columns: dict[str, str],
     raw_widths: dict[str, int],
     trimmed_widths: dict[str, int],
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per distinct (source_file, sheet_row, column_name, reason) of rows that break a rule.
 
     ``number_columns`` maps resolved column to reported header; widths are in
     characters, for raw text and for text stripped of edge white space. The
-    rules only read the rows, so staging is unaffected.
+    rules only read the rows, so staging is unaffected. ``carry`` columns
+    (such as the date key) are kept on every output row.
     """
     ident = F.col(id_column)
     reasons = [_reason(ident.isNull() | (strip_ws(ident) == _BLANK), "customer_id", "null_id")]
@@ -51,8 +53,8 @@ def quarantine(
     for col, width in trimmed_widths.items():
         reasons.append(_reason(F.length(strip_ws(col)) > width, col, "too_long"))
     found = F.filter(F.array(*reasons), lambda r: r.isNotNull())
-    flagged = rows.select("source_file", "sheet_row", F.explode(found).alias("_r"))
-    return flagged.select("source_file", "sheet_row", "_r.column_name", "_r.reason").distinct()
+    flagged = rows.select("source_file", "sheet_row", *carry, F.explode(found).alias("_r"))
+    return flagged.select("source_file", "sheet_row", "_r.column_name", "_r.reason", *carry).distinct()
 
 
 def profile_partials(table_name: str, df: DataFrame) -> DataFrame:

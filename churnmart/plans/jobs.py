@@ -88,9 +88,8 @@ def load_staging(
     cleaned = clean_extract(raw, snapshot_date)
     report.rows["stg_churn"] = wh.write_partitions("stg_churn", staging_rows(cleaned))
     if quarantine and "source_file" in raw.columns and "sheet_row" in raw.columns:
-        q = quarantine_rows_of(raw)
-        dates = cleaned.select("source_file", "sheet_row", PARTITION).distinct()
-        report.rows["quarantine"] = wh.write_partitions("quarantine", q.join(dates, ["source_file", "sheet_row"]))
+        stamped = raw if snapshot_date is None else raw.withColumn("snapshot_date", F.lit(snapshot_date).cast("date"))
+        report.rows["quarantine"] = wh.write_partitions("quarantine", quarantine_rows_of(stamped, with_date_key=True))
     wh.register_views()
     return report
 

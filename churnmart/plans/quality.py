@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnmart.functions import strip_ws
+from churnmart.functions import date_key, strip_ws
 from churnmart.operators import quality
 from churnmart.operators.cleaning import resolve_extract
 from churnmart.operators.dedup import left_lookup
@@ -18,14 +18,22 @@ from churnmart.sources.tables import SOURCES, read_table
 PLAN_COLUMNS = ["contract", "internet_service", "payment_method"]
 
 
-def quarantine_rows_of(extracts: DataFrame) -> DataFrame:
-    """Quarantine reasons of raw extract rows (see ``operators.quality.quarantine``)."""
+def quarantine_rows_of(extracts: DataFrame, with_date_key: bool = False) -> DataFrame:
+    """Quarantine reasons of raw extract rows (see ``operators.quality.quarantine``).
+
+    With ``with_date_key`` each reason also carries the row's ``date_sk``, so
+    it can be stored beside staging in the same partition.
+    """
     headers = resolved_names(list(extracts.columns), CORE_ALIASES)
     resolved = resolve_extract(extracts)
+    carry: tuple[str, ...] = ()
+    if with_date_key:
+        resolved = resolved.withColumn("date_sk", date_key("snapshot_date"))
+        carry = ("date_sk",)
     numbers = {c: headers[c] or c for c in ("monthly_charges", "total_charges", "tenure_months")}
     raw = {"customer_id": TEXT_WIDTHS["customer_id"], "churn_label": TEXT_WIDTHS["churn_label"]}
     trimmed = {c: TEXT_WIDTHS[c] for c in SERVICE_COLUMNS}
-    return quality.quarantine(resolved, "customer_id", numbers, raw, trimmed)
+    return quality.quarantine(resolved, "customer_id", numbers, raw, trimmed, carry)
 
 
 def quarantine_rows_report(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from churnmart.operators.dedup import anti_join_null_safe
 from churnmart.operators.dimensions import DIMENSIONS, TIME, DimensionSpec
-from churnmart.operators.keys import number_new_rows, stored_max
+from churnmart.operators.keys import assign_keys, stable_order, stored_max, tag_positions
 from churnmart.operators.kpis import churn_kpis
 from churnmart.schemas import FACT_CHURN, QUARANTINE, STAGING
 from churnmart.session import checkpoint_dir
@@ -109,14 +109,17 @@ class Warehouse:
         stored = self.table(spec.name)
         keys = list(spec.natural_key)
         new = anti_join_null_safe(candidates, stored, keys)
-        if spec.surrogate in keys:
-            checkpoint_dir(self.spark)
-            rows = new.checkpoint(eager=True)
-        else:
-            rows = number_new_rows(new, spec.surrogate, keys, stored_max(stored, spec.surrogate))
-        count = rows.count()
-        if count:
-            conform(rows, spec.schema).write.mode("append").parquet(self.path(spec.name))
+        numbered = spec.surrogate not in keys
+        if numbered:
+            new = tag_positions(stable_order(new, keys))
+        checkpoint_dir(self.spark)
+        new = new.checkpoint(eager=True)
+        count = new.count()
+        if count == 0:
+            return 0
+        if numbered:
+            new = assign_keys(new, spec.surrogate, stored_max(stored, spec.surrogate))
+        conform(new, spec.schema).write.mode("append").parquet(self.path(spec.name))
         return count
 
     def fact_key_start(self, replaced_dates: list[int] | None) -> int:

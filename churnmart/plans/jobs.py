@@ -131,6 +131,7 @@ def promote_dimensions(
     if category_map is not None:
         services = standardize(services, category_map, ["contract", "internet_service", "payment_method"]).distinct()
     report.rows["dim_services"] = wh.insert_new_members(dims.SERVICES, services)
+    wh.register_views()
     return report
 
 

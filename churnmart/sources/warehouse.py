@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from churnmart.operators.dedup import anti_join_null_safe
 from churnmart.operators.dimensions import DIMENSIONS, TIME, DimensionSpec
 from churnmart.operators.keys import assign_keys, stable_order, stored_max, tag_positions
-from churnmart.operators.kpis import churn_kpis
 from churnmart.schemas import FACT_CHURN, QUARANTINE, STAGING
 from churnmart.session import checkpoint_dir
 
@@ -36,6 +35,20 @@ TABLES: dict[str, tuple[T.StructType, list[str]]] = {
 }
 KPI_VIEW = "vw_churn_kpis"
 
+# The monthly KPI view over the stored fact and calendar. Rates and means are
+# rounded once, half away from zero, from exact integer sums (see functions.measures).
+KPI_VIEW_SQL = """
+WITH m AS (
+  SELECT t.year, t.month, SUM(CAST(f.churn_flag AS BIGINT)) AS churned, COUNT(*) AS total,
+         CAST(SUM(f.monthly_charges) * 100 AS DECIMAL(38,0)) AS cents
+  FROM fact_churn f JOIN dim_time t ON f.date_sk = t.date_sk
+  GROUP BY t.year, t.month)
+SELECT year, month, churned AS churned_customers, total AS total_customers,
+       CAST((20000 * CAST(churned AS DECIMAL(38,0)) + total) DIV (2 * total) AS DOUBLE) / 100.0 AS churn_rate_pct,
+       CAST((2 * cents + total) DIV (2 * total) AS DOUBLE) / 100.0 AS avg_monthly_charges
+FROM m ORDER BY year, month
+"""
+
 
 class ForeignKeyError(ValueError):
     """A fact load whose non-NULL keys have no dimension row."""
@@ -60,6 +73,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._created = False
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -71,16 +85,25 @@ class Warehouse:
 
     def create(self) -> None:
         """Create every table that is absent, and (re)register the tables and the KPI view."""
+        if self._created:
+            return
         for name, (schema, parts) in TABLES.items():
             # "ignore" leaves an existing table untouched.
             empty = self.spark.createDataFrame([], schema)
             empty.write.mode("ignore").partitionBy(*parts).parquet(self.path(name))
         self.register_views()
+        self._created = True
 
     def register_views(self) -> None:
+        """Temporary views over the stored tables, and the KPI view over those views.
+
+        A view over files keeps the file listing it was created with, so the
+        jobs register the views again after every load; the KPI view is SQL
+        text and follows the tables it names.
+        """
         for name in TABLES:
             self.table(name).createOrReplaceTempView(name)
-        churn_kpis(self.table("fact_churn"), self.table("dim_time")).createOrReplaceTempView(KPI_VIEW)
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {KPI_VIEW} AS {KPI_VIEW_SQL}")
 
     def write_partitions(self, name: str, df: DataFrame) -> int:
         """Replace the ``date_sk`` partitions present in ``df``; other dates stay untouched.

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -78,8 +77,31 @@ def train(examples: DataFrame, holdout_months: int = 6) -> PropensityModel:
     cutoff = F.add_months(F.lit(last), -holdout_months)
     fitted = pipeline().fit(labelled.where(F.col("snapshot_date") <= cutoff))
     held = fitted.transform(labelled.where(F.col("snapshot_date") > cutoff))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(held)
-    return PropensityModel(fitted, auc)
+    return PropensityModel(fitted, binned_auc(held))
+
+
+def binned_auc(scored: DataFrame, bins: int = 10_000) -> float | None:
+    """Area under the ROC curve from a histogram of scores by label.
+
+    Scores are counted per bin (at most ``bins`` + 1 small rows reach the
+    driver); pairs within one bin count as ties.
+    """
+    p = vector_to_array("probability")[1]
+    hist = (
+        scored.select(F.floor(p * bins).cast("int").alias("b"), F.col("label"))
+        .groupBy("b")
+        .agg(F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).alias("pos"), F.sum(F.when(F.col("label") == 0, 1).otherwise(0)).alias("neg"))
+        .collect()
+    )
+    total_pos = sum(r.pos for r in hist)
+    total_neg = sum(r.neg for r in hist)
+    if not total_pos or not total_neg:
+        return None
+    wins, negatives_below = 0.0, 0
+    for r in sorted(hist, key=lambda r: r.b):
+        wins += r.pos * (negatives_below + 0.5 * r.neg)
+        negatives_below += r.neg
+    return wins / (total_pos * total_neg)
 
 
 def score_current(model: PipelineModel, examples: DataFrame, as_of=None) -> DataFrame:

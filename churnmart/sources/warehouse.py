@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,18 +109,22 @@ class Warehouse:
         """Replace the ``date_sk`` partitions present in ``df``; other dates stay untouched.
 
         The write commits as one job, so a date is either wholly replaced or
-        left as it was. Returns the rows written, observed during the write.
+        left as it was. Returns the rows now stored for those dates: the
+        dates come from a scan of the date column alone (one row per date),
+        and the count from the written files' metadata.
         """
         schema, parts = TABLES[name]
-        obs = Observation(f"rows_{name}")
-        out = conform(df, schema).observe(obs, F.count(F.lit(1)).alias("rows"))
+        dates = [r[0] for r in df.select(PARTITION).distinct().collect()]
+        if not dates:
+            return 0
         (
-            out.write.mode("overwrite")
+            conform(df, schema)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*parts)
             .parquet(self.path(name))
         )
-        return int(obs.get.get("rows", 0))
+        return self.table(name).where(F.col(PARTITION).isin(dates)).count()
 
     def insert_new_members(self, spec: DimensionSpec, candidates: DataFrame) -> int:
         """Append candidates whose natural key (NULL equal to NULL) is not stored yet.

@@ -29,7 +29,7 @@ from churnmart.schemas import (
     SERVICE_ALIASES,
     SERVICE_COLUMNS,
 )
-from churnmart.sources.columns import project
+from churnmart.sources.columns import project, resolve
 
 ORDER = ["source_file", "sheet_row"]
 DEMOGRAPHIC_VALUES = ["gender", "senior_citizen", "partner", "dependents", "age_group"]
@@ -87,10 +87,12 @@ def customer_attributes(first_demo: DataFrame) -> list:
 def customer_members(core: DataFrame, demographics: DataFrame | None) -> DataFrame:
     """Customer members: distinct core ids with the attributes of their first demographics row.
 
-    Demographics are reduced to one row per id before the join, so an id that
-    repeats there cannot fan out.
+    Ids come from the core when it has an id column, else from demographics
+    (never both). Demographics are reduced to one row per id before the
+    join, so an id that repeats there cannot fan out.
     """
-    ids = customer_ids(core)
+    core_has_ids = resolve(list(core.columns), {"customer_id": CORE_ALIASES["customer_id"]})["customer_id"] is not None
+    ids = customer_ids(core if core_has_ids or demographics is None else demographics)
     if demographics is None:
         demo = ids.select("customer_id", *[F.lit(None).cast("string").alias(c) for c in DEMOGRAPHIC_VALUES])
     else:

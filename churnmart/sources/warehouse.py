@@ -55,7 +55,13 @@ class ForeignKeyError(ValueError):
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Project and cast to the stored schema, in its column order."""
+    """Project and cast to the stored schema, in its column order.
+
+    Raises ``ValueError`` naming every stored column the frame lacks.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

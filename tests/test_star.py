@@ -192,3 +192,21 @@ def test_source_fallback_marks_its_source(spark, odd):
     assert report.notes["source"] == "fallback" and report.notes["statuses"]["core"] == "missing"
     with pytest.raises(ValueError):
         jobs.ingest(wh, odd, sources={"core": None, "fallback": None})
+
+
+def test_ids_come_from_demographics_when_core_has_none(spark):
+    # Made-up rows: a core extract without an id column.
+    core = spark.createDataFrame([("10.0", "Yes")], "MonthlyCharges string, Churn string")
+    demo = spark.createDataFrame([("A1", "F"), ("A1", "M"), ("B2", None)], "CustomerID string, gender string")
+    members = {r.customer_id: r.gender for r in dims.customer_members(core, demo).collect()}
+    assert members == {"A1": "F", "B2": None}
+
+
+def test_conform_names_missing_columns(spark):
+    from churnmart.schemas import STAGING
+    from churnmart.sources.warehouse import conform
+
+    with pytest.raises(ValueError, match="churn_label, date_sk"):
+        conform(spark.createDataFrame([("a",)], "customer_id string").withColumns(
+            {"monthly_charges": F.lit(1), "total_charges": F.lit(1), "tenure_months": F.lit(1), "churn_flag": F.lit(1)}
+        ), STAGING)

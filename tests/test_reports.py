@@ -30,6 +30,8 @@ CHECKED = [
     (customers.cohort_retention_report, customers.COHORT_RETENTION_SQL),
     (customers.customer_history_report, customers.CUSTOMER_HISTORY_SQL),
     (customers.dim_customer_case_insensitive_report, customers.DIM_CUSTOMER_CASE_INSENSITIVE_SQL),
+    (customers.monthly_net_adds_report, customers.MONTHLY_NET_ADDS_SQL),
+    (customers.churn_reasons_report, customers.CHURN_REASONS_SQL),
     (staging.stg_churn_clean_report, staging.STG_CHURN_CLEAN_SQL),
     (quality.quarantine_rows_report, quality.QUARANTINE_ROWS_SQL),
     (quality.source_profile_report, quality.SOURCE_PROFILE_SQL),

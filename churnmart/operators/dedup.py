@@ -51,19 +51,46 @@ def anti_join_null_safe(new: DataFrame, stored: DataFrame, keys: list[str]) -> D
     return new.join(s, cond, "left_anti")
 
 
-def left_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Left join on one key, where a NULL key never matches.
-
-    NULL keys all hash to one shuffle partition. Here each NULL-key row instead
-    joins on a spread value that cannot match (a separate is-NULL flag is part
-    of the join key), so those rows spread over partitions by their map task,
-    in one pass and with a deterministic placement on retry. The lookup side
-    must be unique per key; a hot non-NULL key on the row side is split by AQE
-    skew-join handling, since its single lookup row can be copied cheaply.
+# A key is hot when a sample shows it on at least this share of rows; at most
+# 1 / HOT_SHARE keys can qualify, which bounds what is copied per salt.
+HOT_SHARE = 0.01
+SAMPLE_FRACTION = 0.01
+SALTS = 32
+
+
+def hot_keys(rows: DataFrame, key: str, share: float = HOT_SHARE, fraction: float = SAMPLE_FRACTION, seed: int = 7) -> list:
+    """Non-NULL key values that hold at least ``share`` of a sample of the rows.
+
+    At most ``1 / share`` values can qualify, so the list is small whatever
+    the data size; only the most frequent ``1 / share`` sampled keys reach
+    the driver.
+    """
+    sampled = rows.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
+    counts = sampled.groupBy(key).count()
+    top = counts.orderBy(F.col("count").desc()).limit(int(1 / share) + 1).collect()
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return [r[0] for r in top if total and r["count"] >= share * total]
+
+
+def left_lookup(rows: DataFrame, lookup: DataFrame, key: str, hot: list | None = None, salts: int = SALTS) -> DataFrame:
+    """Left join on one key, where a NULL key never matches; ``lookup`` is unique per key.
+
+    NULL keys would all hash to one shuffle partition; here each NULL-key row
+    joins on a spread value that cannot match (an is-NULL flag is part of the
+    join key), so those rows spread over partitions by their map task. Rows
+    of ``hot`` keys get one of ``salts`` salt values, and the lookup rows of
+    those keys are copied once per salt, so a hot key is spread over
+    ``salts`` tasks instead of one. Other keys use salt 0. The result does
+    not depend on which salt a row draws.
     """
     spread = F.spark_partition_id().cast("string")
-    left = rows.withColumns(
-        {"_jk_null": F.col(key).isNull(), "_jk": F.coalesce(F.col(key), spread)}
-    )
+    left = rows.withColumns({"_jk_null": F.col(key).isNull(), "_jk": F.coalesce(F.col(key), spread)})
     right = lookup.withColumnRenamed(key, "_jk").withColumn("_jk_null", F.lit(False))
-    return left.join(right, ["_jk_null", "_jk"], "left").drop("_jk_null", "_jk")
+    on = ["_jk_null", "_jk"]
+    if hot:
+        salt = F.when(F.col(key).isin(hot), F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0))
+        left = left.withColumn("_salt", salt.cast("int"))
+        copies = F.when(F.col("_jk").isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+        right = right.withColumn("_salt", F.explode(copies))
+        on = on + ["_salt"]
+    return left.join(right, on, "left").drop(*on)

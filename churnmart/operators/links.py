@@ -45,13 +45,13 @@ def customer_population(locations: DataFrame, dim_population: DataFrame) -> Data
     )
 
 
-def link_geography(rows: DataFrame, cust_geo: DataFrame) -> DataFrame:
+def link_geography(rows: DataFrame, cust_geo: DataFrame, hot: list | None = None) -> DataFrame:
     """Rows with the geography of their customer's first location row (NULLs without one)."""
-    linked = left_lookup(rows, cust_geo, "customer_id")
+    linked = left_lookup(rows, cust_geo, "customer_id", hot)
     return linked.withColumn("has_location", F.coalesce(F.col("has_location"), F.lit(False)))
 
 
-def service_choice(rows: DataFrame, services: DataFrame) -> DataFrame:
+def service_choice(rows: DataFrame, services: DataFrame, hot: list | None = None) -> DataFrame:
     """Rows with their service tuple: the customer's first services row if any, else the row's own values.
 
     ``rows`` carries ``customer_id`` and the twelve stripped values; the result
@@ -60,7 +60,7 @@ def service_choice(rows: DataFrame, services: DataFrame) -> DataFrame:
     first = first_services(services).select(
         "customer_id", F.lit(True).alias("_svc_found"), *[F.col(c).alias("_svc_" + c) for c in SERVICE_COLUMNS]
     )
-    linked = left_lookup(rows, first, "customer_id")
+    linked = left_lookup(rows, first, "customer_id", hot)
     found = F.coalesce(F.col("_svc_found"), F.lit(False))
     chosen = {c: F.when(found, F.col("_svc_" + c)).otherwise(F.col(c)) for c in SERVICE_COLUMNS}
     chosen["service_source"] = F.when(found, F.lit("services")).otherwise(F.lit("core"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from churnmart.functions import date_key, strip_ws
 from churnmart.operators import dimensions as dims
 from churnmart.operators import history
+from churnmart.operators.dedup import hot_keys
 from churnmart.operators.links import customer_geography, customer_population, link_geography, service_choice, service_keys
 from churnmart.operators.standardize import standardize
 from churnmart.plans import jobs
@@ -181,7 +182,8 @@ def link_geography_report(spark: SparkSession, root: str) -> DataFrame:
     """Each extract row with the geography member of its customer's first location row."""
     locations = read_table(spark, root, SOURCES["location"])
     dim = _dimension_report(spark, dims.GEOGRAPHY, dims.geography_members(locations))
-    linked = link_geography(_extract_addresses(spark, root), customer_geography(locations, dim))
+    rows = _extract_addresses(spark, root)
+    linked = link_geography(rows, customer_geography(locations, dim), hot_keys(rows, "customer_id"))
     return linked.select("source_file", "sheet_row", "customer_id", "has_location", "geo_sk", "state", "city", "zip_code")
 
 
@@ -189,7 +191,8 @@ def link_services_report(spark: SparkSession, root: str) -> DataFrame:
     """Each extract row with its service tuple, where it came from, and its service key."""
     services = read_table(spark, root, SOURCES["services"])
     dim = _dimension_report(spark, dims.SERVICES, dims.services_members(services, read_table(spark, root, SOURCES["core"])))
-    chosen = service_choice(_extract_addresses(spark, root, with_services=True), services)
+    rows = _extract_addresses(spark, root, with_services=True)
+    chosen = service_choice(rows, services, hot_keys(rows, "customer_id"))
     return service_keys(chosen, dim).select("source_file", "sheet_row", "service_source", "service_sk", *SERVICE_COLUMNS)
 
 

@@ -210,3 +210,19 @@ def test_conform_names_missing_columns(spark):
         conform(spark.createDataFrame([("a",)], "customer_id string").withColumns(
             {"monthly_charges": F.lit(1), "total_charges": F.lit(1), "tenure_months": F.lit(1), "churn_flag": F.lit(1)}
         ), STAGING)
+
+
+def test_salted_lookup_equals_plain_lookup(spark):
+    from churnmart.operators.dedup import hot_keys, left_lookup
+
+    # Made-up rows: one id holds most rows, some ids are NULL or unknown.
+    rows = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 != 0, F.lit("HOT")).when(F.col("id") % 7 == 0, F.lit(None)).otherwise(F.concat(F.lit("c"), (F.col("id") % 50).cast("string"))).alias("customer_id"),
+        F.col("id"),
+    )
+    lookup = spark.createDataFrame([("HOT", 1), *[(f"c{i}", i + 2) for i in range(40)]], "customer_id string, sk long")
+    hot = hot_keys(rows, "customer_id", fraction=0.5)
+    assert hot == ["HOT"]
+    salted = rows_of(left_lookup(rows, lookup, "customer_id", hot, salts=8).collect())
+    plain = rows_of(left_lookup(rows, lookup, "customer_id").collect())
+    assert salted == plain and len(salted) == 3000

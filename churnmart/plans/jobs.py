@@ -86,10 +86,12 @@ def load_staging(
     wh.create()
     report = LoadReport(notes={"mapping": core_mapping(raw)})
     cleaned = clean_extract(raw, snapshot_date)
-    report.rows["stg_churn"] = wh.write_partitions("stg_churn", staging_rows(cleaned))
-    if quarantine and "source_file" in raw.columns and "sheet_row" in raw.columns:
+    dates = [r[0] for r in cleaned.select(PARTITION).distinct().collect()]
+    report.notes["dates"] = sorted(dates)
+    report.rows["stg_churn"] = wh.write_partitions("stg_churn", staging_rows(cleaned), dates)
+    if quarantine and dates and "source_file" in raw.columns and "sheet_row" in raw.columns:
         stamped = raw if snapshot_date is None else raw.withColumn("snapshot_date", F.lit(snapshot_date).cast("date"))
-        report.rows["quarantine"] = wh.write_partitions("quarantine", quarantine_rows_of(stamped, with_date_key=True))
+        report.rows["quarantine"] = wh.write_partitions("quarantine", quarantine_rows_of(stamped, with_date_key=True), dates)
     wh.register_views()
     return report
 
@@ -176,7 +178,7 @@ def promote_fact(
     if dates is not None:
         rows = rows.where(F.col(PARTITION).isin(dates))
     tagged = tag_positions(rows.select("customer_id", PARTITION, *MEASURES, *(SERVICE_COLUMNS if linked else [])))
-    hot = hot_keys(rows, "customer_id")
+    hot = hot_keys(rows.select("customer_id"), "customer_id")
     keyed = attach_customer_keys(tagged, wh.table("dim_customer"), hot)
     if linked:
         keyed = _link_keys(wh, source_root, names, hot)(keyed)
@@ -187,7 +189,8 @@ def promote_fact(
     # Every lookup above is unique per key, so the scan's counts per partition hold for keyed rows.
     numbered = assign_keys(keyed, "fact_sk", wh.fact_key_start(dates), counted=tagged)
     report = LoadReport()
-    report.rows["fact_churn"] = wh.write_partitions("fact_churn", fact_columns(numbered))
+    written = dates if dates is not None else [r[0] for r in rows.select(PARTITION).distinct().collect()]
+    report.rows["fact_churn"] = wh.write_partitions("fact_churn", fact_columns(numbered), written)
     wh.register_views()
     return report
 

@@ -182,8 +182,8 @@ def link_geography_report(spark: SparkSession, root: str) -> DataFrame:
     """Each extract row with the geography member of its customer's first location row."""
     locations = read_table(spark, root, SOURCES["location"])
     dim = _dimension_report(spark, dims.GEOGRAPHY, dims.geography_members(locations))
-    rows = _extract_addresses(spark, root)
-    linked = link_geography(rows, customer_geography(locations, dim), hot_keys(rows, "customer_id"))
+    hot = hot_keys(read_table(spark, root, SOURCES["core"]), "customer_id")
+    linked = link_geography(_extract_addresses(spark, root), customer_geography(locations, dim), hot)
     return linked.select("source_file", "sheet_row", "customer_id", "has_location", "geo_sk", "state", "city", "zip_code")
 
 
@@ -191,8 +191,8 @@ def link_services_report(spark: SparkSession, root: str) -> DataFrame:
     """Each extract row with its service tuple, where it came from, and its service key."""
     services = read_table(spark, root, SOURCES["services"])
     dim = _dimension_report(spark, dims.SERVICES, dims.services_members(services, read_table(spark, root, SOURCES["core"])))
-    rows = _extract_addresses(spark, root, with_services=True)
-    chosen = service_choice(rows, services, hot_keys(rows, "customer_id"))
+    hot = hot_keys(read_table(spark, root, SOURCES["core"]), "customer_id")
+    chosen = service_choice(_extract_addresses(spark, root, with_services=True), services, hot)
     return service_keys(chosen, dim).select("source_file", "sheet_row", "service_source", "service_sk", *SERVICE_COLUMNS)
 
 

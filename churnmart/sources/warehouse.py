@@ -111,16 +111,18 @@ class Warehouse:
             self.table(name).createOrReplaceTempView(name)
         self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {KPI_VIEW} AS {KPI_VIEW_SQL}")
 
-    def write_partitions(self, name: str, df: DataFrame) -> int:
+    def write_partitions(self, name: str, df: DataFrame, dates: list[int] | None = None) -> int:
         """Replace the ``date_sk`` partitions present in ``df``; other dates stay untouched.
 
         The write commits as one job, so a date is either wholly replaced or
         left as it was. Returns the rows now stored for those dates: the
-        dates come from a scan of the date column alone (one row per date),
-        and the count from the written files' metadata.
+        dates come from a scan of the date column alone (one row per date)
+        unless the caller knows them, and the count from the written files'
+        metadata.
         """
         schema, parts = TABLES[name]
-        dates = [r[0] for r in df.select(PARTITION).distinct().collect()]
+        if dates is None:
+            dates = [r[0] for r in df.select(PARTITION).distinct().collect()]
         if not dates:
             return 0
         (

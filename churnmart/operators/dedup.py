@@ -94,3 +94,34 @@ def left_lookup(rows: DataFrame, lookup: DataFrame, key: str, hot: list | None =
         right = right.withColumn("_salt", F.explode(copies))
         on = on + ["_salt"]
     return left.join(right, on, "left").drop(*on)
+
+
+def tuple_hash(cols: list[str]):
+    """A 64-bit hash of several columns, used only to pick rows for salting."""
+    return F.xxhash64(F.struct(*cols))
+
+
+def hot_tuples(rows: DataFrame, cols: list[str], share: float = HOT_SHARE, fraction: float = SAMPLE_FRACTION, seed: int = 7) -> list:
+    """Hashes of value tuples holding at least ``share`` of a sample of the rows (at most ``1 / share``)."""
+    hashed = rows.select(tuple_hash(cols).alias("_th"))
+    return hot_keys(hashed, "_th", share, fraction, seed)
+
+
+def tuple_lookup(rows: DataFrame, lookup: DataFrame, cols: list[str], hot: list | None = None, salts: int = SALTS) -> DataFrame:
+    """Left join on several columns where NULL equals NULL; ``lookup`` is unique per tuple.
+
+    The tuple is one struct join key (struct equality treats NULL fields as
+    equal). Rows whose tuple hash is in ``hot`` are salted over ``salts``
+    tasks, and only those tuples' lookup rows are copied per salt.
+    """
+    key = F.struct(*cols)
+    left = rows.withColumn("_tk", key)
+    right = lookup.withColumn("_tk", key).drop(*cols)
+    on = ["_tk"]
+    if hot:
+        salt = F.when(tuple_hash(cols).isin(hot), F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0))
+        left = left.withColumn("_salt", salt.cast("int"))
+        copies = F.when(F.xxhash64(F.col("_tk")).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+        right = right.withColumn("_salt", F.explode(copies))
+        on = on + ["_salt"]
+    return left.join(right, on, "left").drop(*on)

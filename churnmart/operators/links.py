@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnmart.operators.dedup import left_lookup, null_safe_condition
+from churnmart.operators.dedup import left_lookup, null_safe_condition, tuple_lookup
 from churnmart.operators.dimensions import first_locations, first_services
 from churnmart.schemas import SERVICE_COLUMNS
 
@@ -67,18 +67,13 @@ def service_choice(rows: DataFrame, services: DataFrame, hot: list | None = None
     return linked.withColumns(chosen).drop("_svc_found", *["_svc_" + c for c in SERVICE_COLUMNS])
 
 
-def service_keys(rows: DataFrame, dim_services: DataFrame) -> DataFrame:
+def service_keys(rows: DataFrame, dim_services: DataFrame, hot: list | None = None) -> DataFrame:
     """Add ``service_sk`` by NULL-safe equality on all twelve values.
 
-    The dimension is unique per tuple; AQE broadcasts it when its runtime size
-    is small and otherwise splits hot tuples on the row side.
+    The dimension is unique per tuple. ``hot`` holds hashes of tuples common
+    enough to be salted over several join tasks (see ``hot_tuples``).
     """
-    dim = dim_services.select("service_sk", *[F.col(c).alias("_d_" + c) for c in SERVICE_COLUMNS])
-    cond = None
-    for c in SERVICE_COLUMNS:
-        e = rows[c].eqNullSafe(dim["_d_" + c])
-        cond = e if cond is None else cond & e
-    return rows.join(dim, cond, "left").drop(*["_d_" + c for c in SERVICE_COLUMNS])
+    return tuple_lookup(rows, dim_services.select("service_sk", *SERVICE_COLUMNS), SERVICE_COLUMNS, hot)
 
 
 __all__ = [

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from churnmart.functions import date_parts, strip_ws
 from churnmart.operators import dimensions as dims
 from churnmart.operators.cleaning import clean_extract, core_mapping, staging_rows
-from churnmart.operators.dedup import hot_keys, left_lookup
+from churnmart.operators.dedup import hot_keys, hot_tuples, left_lookup
 from churnmart.operators.facts import MEASURES, attach_customer_keys, fact_columns
 from churnmart.operators.keys import assign_keys, tag_positions
 from churnmart.operators.standardize import standardize
@@ -137,7 +137,7 @@ def promote_dimensions(
     return report
 
 
-def _link_keys(wh: Warehouse, source_root: str, names: dict[str, str | None], hot: list | None = None):
+def _link_keys(wh: Warehouse, source_root: str, names: dict[str, str | None], hot: list | None = None, hot_services: list | None = None):
     """A function adding geo_sk, population_sk and service_sk to tagged extract rows."""
     spark = wh.spark
     locations = read_table(spark, source_root, names["location"])
@@ -150,7 +150,7 @@ def _link_keys(wh: Warehouse, source_root: str, names: dict[str, str | None], ho
         rows = left_lookup(rows, cust_geo, "customer_id", hot)
         rows = left_lookup(rows, cust_pop, "customer_id", hot)
         rows = service_choice(rows, services, hot)
-        return service_keys(rows, dim_services)
+        return service_keys(rows, dim_services, hot_services)
 
     return add
 
@@ -181,7 +181,8 @@ def promote_fact(
     hot = hot_keys(rows.select("customer_id"), "customer_id")
     keyed = attach_customer_keys(tagged, wh.table("dim_customer"), hot)
     if linked:
-        keyed = _link_keys(wh, source_root, names, hot)(keyed)
+        # Hot service tuples are judged on the rows' own values, before any join.
+        keyed = _link_keys(wh, source_root, names, hot, hot_tuples(rows, SERVICE_COLUMNS))(keyed)
     check = foreign_key_report(fact_columns(keyed), dimension_tables(wh))
     missing = check.where(F.col("missing_rows") > 0).collect()
     if missing:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from churnmart.functions import date_key, strip_ws
 from churnmart.operators import dimensions as dims
 from churnmart.operators import history
-from churnmart.operators.dedup import hot_keys
+from churnmart.operators.dedup import hot_keys, hot_tuples
 from churnmart.operators.links import customer_geography, customer_population, link_geography, service_choice, service_keys
 from churnmart.operators.standardize import standardize
 from churnmart.plans import jobs
@@ -191,9 +191,11 @@ def link_services_report(spark: SparkSession, root: str) -> DataFrame:
     """Each extract row with its service tuple, where it came from, and its service key."""
     services = read_table(spark, root, SOURCES["services"])
     dim = _dimension_report(spark, dims.SERVICES, dims.services_members(services, read_table(spark, root, SOURCES["core"])))
-    hot = hot_keys(read_table(spark, root, SOURCES["core"]), "customer_id")
+    core = read_table(spark, root, SOURCES["core"])
+    hot = hot_keys(core, "customer_id")
+    hot_services = hot_tuples(core.select(*[strip_ws(c).alias(c) for c in SERVICE_COLUMNS]), SERVICE_COLUMNS)
     chosen = service_choice(_extract_addresses(spark, root, with_services=True), services, hot)
-    return service_keys(chosen, dim).select("source_file", "sheet_row", "service_source", "service_sk", *SERVICE_COLUMNS)
+    return service_keys(chosen, dim, hot_services).select("source_file", "sheet_row", "service_source", "service_sk", *SERVICE_COLUMNS)
 
 
 def link_population_report(spark: SparkSession, root: str) -> DataFrame:

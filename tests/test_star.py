@@ -226,3 +226,22 @@ def test_salted_lookup_equals_plain_lookup(spark):
     salted = rows_of(left_lookup(rows, lookup, "customer_id", hot, salts=8).collect())
     plain = rows_of(left_lookup(rows, lookup, "customer_id").collect())
     assert salted == plain and len(salted) == 3000
+
+
+def test_salted_tuple_lookup_equals_plain(spark):
+    from churnmart.operators.dedup import hot_tuples, tuple_lookup
+
+    # Made-up tuples: one holds most rows; NULL fields must match NULL fields.
+    rows = spark.range(0, 2000).select(
+        F.when(F.col("id") % 4 != 0, F.lit("a")).otherwise(F.lit(None)).alias("p"),
+        F.when(F.col("id") % 5 == 0, (F.col("id") % 3).cast("string")).alias("q"),
+        "id",
+    )
+    lookup = spark.createDataFrame([("a", None, 1), (None, None, 2), ("a", "0", 3), (None, "1", 4)], "p string, q string, sk long")
+    hot = hot_tuples(rows, ["p", "q"], fraction=0.5)
+    assert hot
+    salted = rows_of(tuple_lookup(rows, lookup, ["p", "q"], hot, salts=8).collect())
+    plain = rows_of(tuple_lookup(rows, lookup, ["p", "q"]).collect())
+    assert salted == plain and len(salted) == 2000
+    matched = {(r[0], r[1]): r[3] for r in plain}
+    assert matched[("a", None)] == 1 and matched[(None, None)] == 2 and matched[("a", "0")] == 3

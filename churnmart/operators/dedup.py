@@ -41,12 +41,16 @@ def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]):
     return cond
 
 
-def anti_join_null_safe(new: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``new`` whose key (NULL equal to NULL) is not in ``stored``."""
-    s = stored.select(*[F.col(k).alias("_s_" + k) for k in keys])
+def anti_join_null_safe(new: DataFrame, stored: DataFrame, keys: list[str], collation: str | None = None) -> DataFrame:
+    """Rows of ``new`` whose key (NULL equal to NULL) is not in ``stored``, compared under ``collation`` if given."""
+
+    def key(c):
+        return F.collate(F.col(c), collation) if collation else F.col(c)
+
+    s = stored.select(*[key(k).alias("_s_" + k) for k in keys])
     cond = None
     for k in keys:
-        c = new[k].eqNullSafe(s["_s_" + k])
+        c = key(k).eqNullSafe(s["_s_" + k])
         cond = c if cond is None else cond & c
     return new.join(s, cond, "left_anti")
 

@@ -84,15 +84,20 @@ def customer_attributes(first_demo: DataFrame) -> list:
     ]
 
 
-def customer_members(core: DataFrame, demographics: DataFrame | None) -> DataFrame:
+def customer_members(core: DataFrame, demographics: DataFrame | None, collation: str | None = None) -> DataFrame:
     """Customer members: distinct core ids with the attributes of their first demographics row.
 
     Ids come from the core when it has an id column, else from demographics
     (never both). Demographics are reduced to one row per id before the
-    join, so an id that repeats there cannot fan out.
+    join, so an id that repeats there cannot fan out. With a ``collation``
+    (such as UNICODE_CI_AI) ids equal under it are one member, named by its
+    first row's text, and demographics match under the same rule.
     """
     core_has_ids = resolve(list(core.columns), {"customer_id": CORE_ALIASES["customer_id"]})["customer_id"] is not None
-    ids = customer_ids(core if core_has_ids or demographics is None else demographics)
+    source = core if core_has_ids or demographics is None else demographics
+    if collation is not None:
+        return _collated_members(source, demographics, collation)
+    ids = customer_ids(source)
     if demographics is None:
         demo = ids.select("customer_id", *[F.lit(None).cast("string").alias(c) for c in DEMOGRAPHIC_VALUES])
     else:
@@ -101,6 +106,27 @@ def customer_members(core: DataFrame, demographics: DataFrame | None) -> DataFra
     return joined.select("customer_id", *customer_attributes(joined))
 
 
+def collated(col: str, collation: str):
+    """The column under ``collation``, for grouping and joining."""
+    return F.collate(F.col(col), collation)
+
+
+def _collated_members(source: DataFrame, demographics: DataFrame | None, collation: str) -> DataFrame:
+    rows = project(source, {"customer_id": CORE_ALIASES["customer_id"]}, carry=ORDER).where(F.col("customer_id").isNotNull())
+    order = _ordered(rows) or ["customer_id"]
+    firsts = rows.groupBy(collated("customer_id", collation).alias("_ck")).agg(
+        F.min_by("customer_id", F.struct(*order)).alias("customer_id")
+    )
+    if demographics is None:
+        demo = firsts.select("_ck", *[F.lit(None).cast("string").alias(c) for c in DEMOGRAPHIC_VALUES])
+    else:
+        d = project(demographics, DEMOGRAPHIC_ALIASES, carry=ORDER).where(F.col("customer_id").isNotNull())
+        d = d.withColumn("_ck", collated("customer_id", collation))
+        demo = first_per_key(d, ["_ck"], DEMOGRAPHIC_VALUES, _ordered(d))
+    joined = firsts.join(demo, "_ck", "left")
+    return joined.select(F.collate("customer_id", "UTF8_BINARY").alias("customer_id"), *customer_attributes(joined))
+
+
 def service_tuples(frame: DataFrame) -> DataFrame:
     """The twelve service values of each row, stripped of edge white space."""
     svc = project(frame, SERVICE_ALIASES)

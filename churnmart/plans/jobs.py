@@ -102,8 +102,12 @@ def promote_dimensions(
     sources: dict[str, str | None] | None = None,
     extract_filter=None,
     category_map: DataFrame | None = None,
+    collation: str | None = None,
 ) -> LoadReport:
-    """Insert new members of the five dimensions; stored members keep their keys and values."""
+    """Insert new members of the five dimensions; stored members keep their keys and values.
+
+    ``collation`` (such as UNICODE_CI_AI) makes customer ids equal under it one member.
+    """
     spark = wh.spark
     names = {**SOURCES, **(sources or {})}
 
@@ -122,7 +126,8 @@ def promote_dimensions(
     calendar = staged_dates.select(F.to_date(F.col(PARTITION).cast("string"), "yyyyMMdd").alias("_d")).select(*date_parts("_d"))
     report.rows["dim_time"] = wh.insert_new_members(dims.TIME, calendar)
     if core is not None:
-        report.rows["dim_customer"] = wh.insert_new_members(dims.CUSTOMER, dims.customer_members(core, opt("demographics")))
+        members = dims.customer_members(core, opt("demographics"), collation)
+        report.rows["dim_customer"] = wh.insert_new_members(dims.CUSTOMER, members, collation)
     location = opt("location")
     if location is not None:
         report.rows["dim_geography"] = wh.insert_new_members(dims.GEOGRAPHY, dims.geography_members(location))
@@ -161,6 +166,7 @@ def promote_fact(
     dates: list[int] | None = None,
     linked: bool = False,
     sources: dict[str, str | None] | None = None,
+    collation: str | None = None,
 ) -> LoadReport:
     """Rebuild the fact for the given staged dates (all staged dates by default).
 
@@ -179,7 +185,7 @@ def promote_fact(
         rows = rows.where(F.col(PARTITION).isin(dates))
     tagged = tag_positions(rows.select("customer_id", PARTITION, *MEASURES, *(SERVICE_COLUMNS if linked else [])))
     hot = hot_keys(rows.select("customer_id"), "customer_id")
-    keyed = attach_customer_keys(tagged, wh.table("dim_customer"), hot)
+    keyed = attach_customer_keys(tagged, wh.table("dim_customer"), hot, collation)
     if linked:
         # Hot service tuples are judged on the rows' own values, before any join.
         keyed = _link_keys(wh, source_root, names, hot, hot_tuples(rows, SERVICE_COLUMNS))(keyed)
@@ -203,10 +209,14 @@ def promote(
     linked: bool = False,
     stop_after_dimensions: bool = False,
     sources: dict[str, str | None] | None = None,
+    collation: str | None = None,
 ) -> LoadReport:
-    """Dimensions first, then the fact. ``stop_after_dimensions`` ends the run before the fact."""
-    report = promote_dimensions(wh, source_root, sources)
+    """Dimensions first, then the fact. ``stop_after_dimensions`` ends the run before the fact.
+
+    ``collation`` applies one id-equality rule to the customer dimension and the fact lookup.
+    """
+    report = promote_dimensions(wh, source_root, sources, collation=collation)
     if not stop_after_dimensions:
-        report.rows.update(promote_fact(wh, source_root, dates, linked, sources).rows)
+        report.rows.update(promote_fact(wh, source_root, dates, linked, sources, collation).rows)
     return report
 

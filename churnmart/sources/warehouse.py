@@ -134,7 +134,7 @@ class Warehouse:
         )
         return self.table(name).where(F.col(PARTITION).isin(dates)).count()
 
-    def insert_new_members(self, spec: DimensionSpec, candidates: DataFrame) -> int:
+    def insert_new_members(self, spec: DimensionSpec, candidates: DataFrame, collation: str | None = None) -> int:
         """Append candidates whose natural key (NULL equal to NULL) is not stored yet.
 
         New members are numbered after the stored maximum and checkpointed
@@ -143,7 +143,7 @@ class Warehouse:
         """
         stored = self.table(spec.name)
         keys = list(spec.natural_key)
-        new = anti_join_null_safe(candidates, stored, keys)
+        new = anti_join_null_safe(candidates, stored, keys, collation)
         numbered = spec.surrogate not in keys
         if numbered:
             new = tag_positions(stable_order(new, keys))

@@ -245,3 +245,26 @@ def test_salted_tuple_lookup_equals_plain(spark):
     assert salted == plain and len(salted) == 2000
     matched = {(r[0], r[1]): r[3] for r in plain}
     assert matched[("a", None)] == 1 and matched[(None, None)] == 2 and matched[("a", "0")] == 3
+
+
+def test_collation_rule_joins_case_and_accent_variants(spark):
+    from churnmart.operators.facts import attach_customer_keys
+
+    # Made-up extract rows whose ids differ only in case or accents.
+    core = spark.createDataFrame(
+        [("f1", 2, "abc"), ("f1", 3, "ABC"), ("f0", 9, "Ábc"), ("f1", 4, None), ("f1", 5, "xyz")],
+        "source_file string, sheet_row int, customer_id string",
+    )
+    exact_wh = Warehouse(spark, scratch_path(spark, "test-wh"))
+    exact_wh.create()
+    exact_wh.insert_new_members(dims.CUSTOMER, dims.customer_members(core, None))
+    assert exact_wh.table("dim_customer").count() == 4
+    wh = Warehouse(spark, scratch_path(spark, "test-wh"))
+    wh.create()
+    rule = "UNICODE_CI_AI"
+    wh.insert_new_members(dims.CUSTOMER, dims.customer_members(core, None, rule), rule)
+    wh.insert_new_members(dims.CUSTOMER, dims.customer_members(core.withColumn("customer_id", F.upper("customer_id")), None, rule), rule)
+    members = {r.customer_id: r.customer_sk for r in wh.table("dim_customer").collect()}
+    assert set(members) == {"Ábc", "xyz"}
+    keyed = {(r.sheet_row, r.customer_sk) for r in attach_customer_keys(core, wh.table("dim_customer"), None, rule).collect()}
+    assert keyed == {(2, members["Ábc"]), (3, members["Ábc"]), (9, members["Ábc"]), (4, None), (5, members["xyz"])}

@@ -32,15 +32,6 @@ def first_per_key(
     return df.groupBy(*keys).agg(chosen).select(*keys, *[F.col("_first." + v).alias(v) for v in values])
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]):
-    """Equality of every key column where NULL equals NULL."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def anti_join_null_safe(new: DataFrame, stored: DataFrame, keys: list[str], collation: str | None = None) -> DataFrame:
     """Rows of ``new`` whose key (NULL equal to NULL) is not in ``stored``, compared under ``collation`` if given."""
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnmart.functions import boolean_token, date_parts, strip_ws
-from churnmart.operators.dedup import first_per_key, left_lookup
+from churnmart.operators.dedup import first_per_key
 from churnmart.schemas import (
     CORE_ALIASES,
     DEMOGRAPHIC_ALIASES,
@@ -215,7 +215,6 @@ __all__ = [
     "first_locations",
     "first_services",
     "geography_members",
-    "left_lookup",
     "population_members",
     "services_members",
     "time_members",

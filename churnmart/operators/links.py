@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnmart.operators.dedup import left_lookup, null_safe_condition, tuple_lookup
+from churnmart.operators.dedup import left_lookup, tuple_lookup
 from churnmart.operators.dimensions import first_locations, first_services
 from churnmart.schemas import SERVICE_COLUMNS
 
@@ -80,7 +80,6 @@ __all__ = [
     "customer_geography",
     "customer_population",
     "link_geography",
-    "null_safe_condition",
     "service_choice",
     "service_keys",
 ]

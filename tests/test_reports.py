@@ -33,6 +33,8 @@ CHECKED = [
     (customers.monthly_net_adds_report, customers.MONTHLY_NET_ADDS_SQL),
     (customers.churn_reasons_report, customers.CHURN_REASONS_SQL),
     (staging.stg_churn_clean_report, staging.STG_CHURN_CLEAN_SQL),
+    (staging.column_mapping_report, staging.COLUMN_MAPPING_SQL),
+    (staging.source_status_report, staging.SOURCE_STATUS_SQL),
     (quality.quarantine_rows_report, quality.QUARANTINE_ROWS_SQL),
     (quality.source_profile_report, quality.SOURCE_PROFILE_SQL),
     (quality.standardize_categories_report, quality.STANDARDIZE_CATEGORIES_SQL),

@@ -84,6 +84,12 @@ def customer_attributes(first_demo: DataFrame) -> list:
     ]
 
 
+def members_with_attributes(ids: DataFrame, first_demo: DataFrame) -> DataFrame:
+    """Customer ids joined to already-reduced demographics (one row per id)."""
+    joined = ids.join(first_demo, "customer_id", "left")
+    return joined.select("customer_id", *customer_attributes(joined))
+
+
 def customer_members(core: DataFrame, demographics: DataFrame | None, collation: str | None = None) -> DataFrame:
     """Customer members: distinct core ids with the attributes of their first demographics row.
 

@@ -139,15 +139,15 @@ def service_tuples(frame: DataFrame) -> DataFrame:
     return svc.select(*[strip_ws(c).alias(c) for c in SERVICE_COLUMNS])
 
 
-def services_members(*frames: DataFrame) -> DataFrame:
-    """Distinct stripped twelve-value tuples over all given frames, NULL equal to NULL."""
+def services_members(*frames: DataFrame | None) -> DataFrame | None:
+    """Distinct stripped twelve-value tuples over all given frames, NULL equal to NULL (None without frames)."""
     tuples = None
     for f in frames:
         if f is None:
             continue
         t = service_tuples(f).distinct()
         tuples = t if tuples is None else tuples.unionByName(t)
-    return tuples.distinct()
+    return None if tuples is None else tuples.distinct()
 
 
 def location_rows(locations: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ fact rows are replaced, never doubled.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -124,20 +125,25 @@ def promote_dimensions(
     report = LoadReport()
     staged_dates = wh.table("stg_churn").select(PARTITION).distinct()
     calendar = staged_dates.select(F.to_date(F.col(PARTITION).cast("string"), "yyyyMMdd").alias("_d")).select(*date_parts("_d"))
-    report.rows["dim_time"] = wh.insert_new_members(dims.TIME, calendar)
+    loads = {"dim_time": lambda: wh.insert_new_members(dims.TIME, calendar)}
     if core is not None:
         members = dims.customer_members(core, opt("demographics"), collation)
-        report.rows["dim_customer"] = wh.insert_new_members(dims.CUSTOMER, members, collation)
+        loads["dim_customer"] = lambda: wh.insert_new_members(dims.CUSTOMER, members, collation)
     location = opt("location")
     if location is not None:
-        report.rows["dim_geography"] = wh.insert_new_members(dims.GEOGRAPHY, dims.geography_members(location))
+        loads["dim_geography"] = lambda: wh.insert_new_members(dims.GEOGRAPHY, dims.geography_members(location))
     population = opt("population")
     if population is not None:
-        report.rows["dim_population"] = wh.insert_new_members(dims.POPULATION, dims.population_members(population))
+        loads["dim_population"] = lambda: wh.insert_new_members(dims.POPULATION, dims.population_members(population))
     services = dims.services_members(opt("services"), core)
-    if category_map is not None:
+    if services is not None and category_map is not None:
         services = standardize(services, category_map, ["contract", "internet_service", "payment_method"]).distinct()
-    report.rows["dim_services"] = wh.insert_new_members(dims.SERVICES, services)
+    if services is not None:
+        loads["dim_services"] = lambda: wh.insert_new_members(dims.SERVICES, services)
+    # The five dimensions are independent: their loads run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+        futures = {name: pool.submit(load) for name, load in loads.items()}
+        report.rows.update({name: f.result() for name, f in futures.items()})
     wh.register_views()
     return report
 

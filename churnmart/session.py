@@ -8,6 +8,7 @@ Only a local session without that setting gets a private temporary folder.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 import zipfile
 from pathlib import Path
@@ -34,6 +35,9 @@ def build_session(master: str | None = None, app_name: str = "churnmart", **conf
     return builder.getOrCreate()
 
 
+_CHECKPOINT_LOCK = threading.Lock()
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder, taken from the session.
 
@@ -45,6 +49,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    with _CHECKPOINT_LOCK:
+        return _set_checkpoint_dir(spark)
+
+
+def _set_checkpoint_dir(spark: SparkSession) -> str:
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         if not sc.master.startswith("local"):

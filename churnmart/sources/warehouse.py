@@ -10,6 +10,7 @@ stored key never changes. One writer per warehouse is assumed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -93,10 +94,15 @@ class Warehouse:
         """Create every table that is absent, and (re)register the tables and the KPI view."""
         if self._created:
             return
-        for name, (schema, parts) in TABLES.items():
+
+        def make(name: str) -> None:
+            schema, parts = TABLES[name]
             # "ignore" leaves an existing table untouched.
-            empty = self.spark.createDataFrame([], schema)
-            empty.write.mode("ignore").partitionBy(*parts).parquet(self.path(name))
+            self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*parts).parquet(self.path(name))
+
+        # The tables are independent, so their (tiny) jobs run side by side.
+        with ThreadPoolExecutor(max_workers=len(TABLES)) as pool:
+            list(pool.map(make, TABLES))
         self.register_views()
         self._created = True
 

@@ -35,8 +35,16 @@ cells = st.one_of(
 )
 
 
+def too_large(text: str | None) -> bool:
+    """Literals that overflow decimal(10,2) fail the job by design (tested separately)."""
+    if text is None:
+        return False
+    t = text.strip(WHITE)
+    return bool(LITERAL.fullmatch(t)) and not t.startswith("-") and Decimal(t) >= Decimal("99999999.995")
+
+
 @settings(max_examples=25, deadline=None)
-@given(st.lists(cells, min_size=1, max_size=40))
+@given(st.lists(cells.filter(lambda v: not too_large(v)), min_size=1, max_size=40))
 def test_number_rule_matches_plain_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [(r.m, r.t) for r in df.select(parse_money("v").alias("m"), parse_whole_months("v").alias("t")).collect()]

@@ -10,41 +10,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnmart.operators.dedup import left_lookup, tuple_lookup
-from churnmart.operators.dimensions import first_locations, first_services
+from churnmart.operators.dedup import hot_tuples, left_lookup, tuple_lookup
+from churnmart.operators.dimensions import first_locations, first_services, location_rows
 from churnmart.schemas import SERVICE_COLUMNS
 
 
-def customer_geography(locations: DataFrame, dim_geography: DataFrame) -> DataFrame:
-    """Per customer with a location row: its raw state, city, zip code and geo_sk."""
-    first = first_locations(locations).select("customer_id", "state", "city", "zip_code")
-    dim = dim_geography.select("geo_sk", *[F.col(c).alias("_g_" + c) for c in ("state", "city", "zip_code")])
-    cond = None
-    for c in ("state", "city", "zip_code"):
-        e = first[c].eqNullSafe(dim["_g_" + c])
-        cond = e if cond is None else cond & e
-    joined = first.join(dim, cond, "left")
-    return joined.select("customer_id", "geo_sk", "state", "city", "zip_code", F.lit(True).alias("has_location"))
+GEO_KEY = ["state", "city", "zip_code"]
+PLACE_KEY = ["state", "city"]
 
 
-def customer_population(locations: DataFrame, dim_population: DataFrame) -> DataFrame:
+def customer_geography(locations: DataFrame, dim_geography: DataFrame, hot: list | None = None) -> DataFrame:
+    """Per customer with a location row: its raw state, city, zip code and geo_sk.
+
+    The address matches its member NULL-safely; ``hot`` holds hashes of
+    addresses common enough to be salted (see ``hot_addresses``).
+    """
+    first = first_locations(locations).select("customer_id", *GEO_KEY)
+    joined = tuple_lookup(first, dim_geography.select("geo_sk", *GEO_KEY), GEO_KEY, hot)
+    return joined.select("customer_id", "geo_sk", *GEO_KEY, F.lit(True).alias("has_location"))
+
+
+def customer_population(locations: DataFrame, dim_population: DataFrame, hot: list | None = None) -> DataFrame:
     """Per customer with a location row: its state and city, and the population member matched exactly.
 
-    A NULL state or city never matches.
+    A NULL state or city never matches: such members are left out of the lookup.
     """
-    first = first_locations(locations).select("customer_id", "state", "city")
-    dim = dim_population.select("population_sk", "population", "state", "city")
-    joined = first.join(dim, ["state", "city"], "left")
+    first = first_locations(locations).select("customer_id", *PLACE_KEY)
+    dim = dim_population.where(F.col("state").isNotNull() & F.col("city").isNotNull())
+    joined = tuple_lookup(first, dim.select("population_sk", "population", *PLACE_KEY), PLACE_KEY, hot)
     return joined.select(
         "customer_id",
-        "state",
-        "city",
+        *PLACE_KEY,
         F.col("population_sk").isNotNull().alias("matched"),
         "population_sk",
         "population",
     )
 
 
+def hot_addresses(locations: DataFrame, columns: list[str]) -> list:
+    """Hashes of address tuples shared by many location rows, judged on the raw rows."""
+    return hot_tuples(location_rows(locations), columns)
+
+
 def link_geography(rows: DataFrame, cust_geo: DataFrame, hot: list | None = None) -> DataFrame:
     """Rows with the geography of their customer's first location row (NULLs without one)."""
     linked = left_lookup(rows, cust_geo, "customer_id", hot)
@@ -79,6 +86,7 @@ def service_keys(rows: DataFrame, dim_services: DataFrame, hot: list | None = No
 __all__ = [
     "customer_geography",
     "customer_population",
+    "hot_addresses",
     "link_geography",
     "service_choice",
     "service_keys",

@@ -23,7 +23,15 @@ from churnmart.operators.dedup import hot_keys, hot_tuples, left_lookup
 from churnmart.operators.facts import MEASURES, attach_customer_keys, fact_columns
 from churnmart.operators.keys import assign_keys, tag_positions
 from churnmart.operators.standardize import standardize
-from churnmart.operators.links import customer_geography, customer_population, service_choice, service_keys
+from churnmart.operators.links import (
+    GEO_KEY,
+    PLACE_KEY,
+    customer_geography,
+    customer_population,
+    hot_addresses,
+    service_choice,
+    service_keys,
+)
 from churnmart.plans.quality import quarantine_rows_of
 from churnmart.schemas import SERVICE_COLUMNS
 from churnmart.sources.tables import SOURCES, choose_core, read_table, read_tolerant
@@ -152,8 +160,10 @@ def _link_keys(wh: Warehouse, source_root: str, names: dict[str, str | None], ho
     """A function adding geo_sk, population_sk and service_sk to tagged extract rows."""
     spark = wh.spark
     locations = read_table(spark, source_root, names["location"])
-    cust_geo = customer_geography(locations, wh.table("dim_geography")).select("customer_id", "geo_sk")
-    cust_pop = customer_population(locations, wh.table("dim_population")).select("customer_id", "population_sk")
+    cust_geo = customer_geography(locations, wh.table("dim_geography"), hot_addresses(locations, GEO_KEY))
+    cust_geo = cust_geo.select("customer_id", "geo_sk")
+    cust_pop = customer_population(locations, wh.table("dim_population"), hot_addresses(locations, PLACE_KEY))
+    cust_pop = cust_pop.select("customer_id", "population_sk")
     services = read_table(spark, source_root, names["services"])
     dim_services = wh.table("dim_services")
 

@@ -16,7 +16,15 @@ from churnmart.functions import date_key, strip_ws
 from churnmart.operators import dimensions as dims
 from churnmart.operators import history
 from churnmart.operators.dedup import hot_keys, hot_tuples
-from churnmart.operators.links import customer_geography, customer_population, link_geography, service_choice, service_keys
+from churnmart.operators.links import (
+    GEO_KEY,
+    customer_geography,
+    customer_population,
+    hot_addresses,
+    link_geography,
+    service_choice,
+    service_keys,
+)
 from churnmart.operators.standardize import standardize
 from churnmart.plans import jobs
 from churnmart.plans.common import (
@@ -183,7 +191,8 @@ def link_geography_report(spark: SparkSession, root: str) -> DataFrame:
     locations = read_table(spark, root, SOURCES["location"])
     dim = _dimension_report(spark, dims.GEOGRAPHY, dims.geography_members(locations))
     hot = hot_keys(read_table(spark, root, SOURCES["core"]), "customer_id")
-    linked = link_geography(_extract_addresses(spark, root), customer_geography(locations, dim), hot)
+    cust_geo = customer_geography(locations, dim, hot_addresses(locations, GEO_KEY))
+    linked = link_geography(_extract_addresses(spark, root), cust_geo, hot)
     return linked.select("source_file", "sheet_row", "customer_id", "has_location", "geo_sk", "state", "city", "zip_code")
 
 

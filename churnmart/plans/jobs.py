@@ -35,6 +35,7 @@ from churnmart.operators.links import (
 from churnmart.plans.quality import quarantine_rows_of
 from churnmart.schemas import SERVICE_COLUMNS
 from churnmart.sources.tables import SOURCES, choose_core, read_table, read_tolerant
+from churnmart.sources.workbooks import ERROR, inspect_workbooks, readable_rows, scan_workbooks, snapshot_from_folder
 from churnmart.sources.warehouse import (
     PARTITION,
     ForeignKeyError,
@@ -105,6 +106,27 @@ def load_staging(
     return report
 
 
+def load_workbooks(wh: Warehouse, folder: str, quarantine: bool = True) -> LoadReport:
+    """Scan a folder of extract workbooks in parallel and load them into staging.
+
+    A file's snapshot date is the last day of the month named by its
+    YYYY-MM folder. Workbooks that cannot be opened are listed in the
+    report's notes (found by a header-only pass) and never stop the load;
+    their rows, like those of sheets that fail midway, are not staged.
+    """
+    spark = wh.spark
+    opened = inspect_workbooks(spark, folder)
+    unreadable = [(r.source_file, r[ERROR]) for r in opened.where(F.col(ERROR).isNotNull()).collect()]
+    headers = []
+    for row in opened.where(F.col(ERROR).isNull()).select("header").distinct().collect():
+        headers += [h for h in row.header if h and h not in headers]
+    rows = readable_rows(scan_workbooks(spark, folder, headers))
+    rows = rows.withColumn("snapshot_date", snapshot_from_folder(F.col("source_file")))
+    report = load_staging(wh, rows, quarantine=quarantine)
+    report.notes["unreadable"] = unreadable
+    return report
+
+
 def promote_dimensions(
     wh: Warehouse,
     source_root: str,

@@ -6,8 +6,10 @@ import io
 import os
 import tempfile
 import zipfile
+from decimal import Decimal
 
 from churnmart.sources.workbooks import readable_rows, scan_workbooks, snapshot_from_folder, unreadable_files, workbook_headers
+from tests.conftest import rows_of
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -76,3 +78,36 @@ def test_scan_of_header_only_workbook_is_empty(spark):
         f.write(_xlsx(_sheet('<row r="1"><c r="A1" t="inlineStr"><is><t>customer_id</t></is></c></row>'), []))
     scan = scan_workbooks(spark, folder, ["customer_id"])
     assert readable_rows(scan).count() == 0 and unreadable_files(scan).count() == 0
+
+
+def test_load_workbooks_into_staging(spark):
+    from churnmart.plans.jobs import load_workbooks
+    from churnmart.session import scratch_path
+    from churnmart.sources.warehouse import Warehouse
+
+    folder = _folder()
+    os.makedirs(os.path.join(folder, "2023-02"))
+    header = "".join(
+        f'<c r="{col}1" t="inlineStr"><is><t>{name}</t></is></c>'
+        for col, name in zip("ABCDE", ["Customer ID", "MonthlyCharges", "Total Charges", "tenure", "Churn"])
+    )
+    # Made-up extract rows: a padded id, junk numbers, a blank label and a churned row.
+    body = (
+        '<row r="2"><c r="A2" t="inlineStr"><is><t xml:space="preserve"> 0001-AB</t></is></c><c r="B2"><v>29.85</v></c>'
+        '<c r="C2" t="inlineStr"><is><t>n/a</t></is></c><c r="D2"><v>12.7</v></c><c r="E2" t="inlineStr"><is><t>Yes</t></is></c></row>'
+        '<row r="3"><c r="B3" t="inlineStr"><is><t>-5</t></is></c><c r="D3" t="inlineStr"><is><t>x</t></is></c></row>'
+    )
+    with open(os.path.join(folder, "2023-02", "e.xlsx"), "wb") as f:
+        f.write(_xlsx(_sheet(f'<row r="1">{header}</row>{body}'), []))
+    with open(os.path.join(folder, "2023-02", "bad.xlsx"), "wb") as f:
+        f.write(b"PK\x03\x04 truncated")  # deliberately corrupt, made up for the test
+    wh = Warehouse(spark, scratch_path(spark, "test-wh"))
+    report = load_workbooks(wh, folder)
+    assert [name for name, _ in report.notes["unreadable"]] == ["2023-02/bad.xlsx"]
+    rows = rows_of(wh.table("stg_churn").collect())
+    assert rows == rows_of(
+        [
+            (" 0001-AB", Decimal("29.85"), Decimal("0.00"), 12, 1, "Yes", 20230228),
+            (None, Decimal("0.00"), Decimal("0.00"), 0, 0, None, 20230228),
+        ]
+    )

@@ -58,20 +58,24 @@ def link_geography(rows: DataFrame, cust_geo: DataFrame, hot: list | None = None
     return linked.withColumn("has_location", F.coalesce(F.col("has_location"), F.lit(False)))
 
 
-def service_choice(rows: DataFrame, services: DataFrame, hot: list | None = None) -> DataFrame:
+def service_choice(
+    rows: DataFrame, services: DataFrame, hot: list | None = None, columns: list[str] | None = None
+) -> DataFrame:
     """Rows with their service tuple: the customer's first services row if any, else the row's own values.
 
-    ``rows`` carries ``customer_id`` and the twelve stripped values; the result
-    replaces them by the chosen tuple and adds ``service_source``.
+    ``rows`` carries ``customer_id`` and the stripped service values named in
+    ``columns`` (all twelve by default); the result replaces them by the
+    chosen values and adds ``service_source``.
     """
+    cols = columns or SERVICE_COLUMNS
     first = first_services(services).select(
-        "customer_id", F.lit(True).alias("_svc_found"), *[F.col(c).alias("_svc_" + c) for c in SERVICE_COLUMNS]
+        "customer_id", F.lit(True).alias("_svc_found"), *[F.col(c).alias("_svc_" + c) for c in cols]
     )
     linked = left_lookup(rows, first, "customer_id", hot)
     found = F.coalesce(F.col("_svc_found"), F.lit(False))
-    chosen = {c: F.when(found, F.col("_svc_" + c)).otherwise(F.col(c)) for c in SERVICE_COLUMNS}
+    chosen = {c: F.when(found, F.col("_svc_" + c)).otherwise(F.col(c)) for c in cols}
     chosen["service_source"] = F.when(found, F.lit("services")).otherwise(F.lit("core"))
-    return linked.withColumns(chosen).drop("_svc_found", *["_svc_" + c for c in SERVICE_COLUMNS])
+    return linked.withColumns(chosen).drop("_svc_found", *["_svc_" + c for c in cols])
 
 
 def service_keys(rows: DataFrame, dim_services: DataFrame, hot: list | None = None) -> DataFrame:

@@ -268,3 +268,19 @@ def test_collation_rule_joins_case_and_accent_variants(spark):
     assert set(members) == {"Ábc", "xyz"}
     keyed = {(r.sheet_row, r.customer_sk) for r in attach_customer_keys(core, wh.table("dim_customer"), None, rule).collect()}
     assert keyed == {(2, members["Ábc"]), (3, members["Ábc"]), (9, members["Ábc"]), (4, None), (5, members["xyz"])}
+
+
+def test_standardized_services_members(spark, odd):
+    df = star.dim_services_standardized_report(spark, odd)
+    _keys_distinct_positive(df, "service_sk")
+    ws = "'^[\\s\\x0B\\x{85}\\p{Z}]+|[\\s\\x0B\\x{85}\\p{Z}]+$'"
+    strip = {c: f"regexp_replace({c}, {ws}, '', 'g')" for c in SERVICE_COLUMNS}
+    fixed = {
+        c: f"COALESCE((SELECT standard_value FROM category_map m WHERE m.column_name = '{c}' AND m.raw_value = t.{c}), t.{c})"
+        for c in ("contract", "internet_service", "payment_method")
+    }
+    trimmed = ", ".join(f"{strip[c]} AS {c}" for c in SERVICE_COLUMNS)
+    chosen = ", ".join(fixed.get(c, c) + f" AS {c}" for c in SERVICE_COLUMNS)
+    sql = f"""SELECT DISTINCT {chosen} FROM (
+        SELECT {trimmed} FROM service_subscriptions UNION ALL SELECT {trimmed} FROM churn_extracts) t"""
+    assert_same_rows(df.select(*SERVICE_COLUMNS), sql, odd)

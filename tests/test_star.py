@@ -284,3 +284,14 @@ def test_standardized_services_members(spark, odd):
     sql = f"""SELECT DISTINCT {chosen} FROM (
         SELECT {trimmed} FROM service_subscriptions UNION ALL SELECT {trimmed} FROM churn_extracts) t"""
     assert_same_rows(df.select(*SERVICE_COLUMNS), sql, odd)
+
+
+def test_link_geography_values_match_first_location(spark, odd):
+    df = star.link_geography_report(spark, odd).drop("geo_sk")
+    sql = """
+    WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY source_file, sheet_row) AS rn
+               FROM locations WHERE customer_id IS NOT NULL) WHERE rn = 1)
+    SELECT e.source_file, e.sheet_row, e.customer_id, f.customer_id IS NOT NULL AS has_location, f.state, f.city, f.zip_code
+    FROM (SELECT DISTINCT source_file, sheet_row, customer_id FROM churn_extracts) e
+    LEFT JOIN f ON e.customer_id = f.customer_id"""
+    assert_same_rows(df, sql, odd)

@@ -295,3 +295,11 @@ def test_link_geography_values_match_first_location(spark, odd):
     FROM (SELECT DISTINCT source_file, sheet_row, customer_id FROM churn_extracts) e
     LEFT JOIN f ON e.customer_id = f.customer_id"""
     assert_same_rows(df, sql, odd)
+
+
+def test_link_services_values_match_sql(spark, odd):
+    from churnmart.plans.common import LINKED_SERVICES_SQL
+
+    df = star.link_services_report(spark, odd).drop("service_sk")
+    sql = f"SELECT DISTINCT source_file, sheet_row, service_source, {', '.join(SERVICE_COLUMNS)} FROM ({LINKED_SERVICES_SQL})"
+    assert_same_rows(df, sql, odd)

@@ -303,3 +303,29 @@ def test_link_services_values_match_sql(spark, odd):
     df = star.link_services_report(spark, odd).drop("service_sk")
     sql = f"SELECT DISTINCT source_file, sheet_row, service_source, {', '.join(SERVICE_COLUMNS)} FROM ({LINKED_SERVICES_SQL})"
     assert_same_rows(df, sql, odd)
+
+
+def test_linked_fact_keys_point_at_the_right_members(spark, odd):
+    from churnmart.plans.common import LINKED_SERVICES_SQL
+
+    wh = star.loaded_warehouse(spark, odd, linked=True)
+    fact = wh.table("fact_churn")
+    cust = wh.table("dim_customer").select("customer_sk", "customer_id")
+    geo = wh.table("dim_geography").select("geo_sk", "state", "city", "zip_code")
+    pop = wh.table("dim_population").select("population_sk", F.col("state").alias("p_state"), F.col("city").alias("p_city"))
+    svc = wh.table("dim_services").select("service_sk", *SERVICE_COLUMNS)
+    back = (
+        fact.join(cust, "customer_sk", "left")
+        .join(geo, "geo_sk", "left")
+        .join(pop, "population_sk", "left")
+        .join(svc, "service_sk", "left")
+        .select("customer_id", "state", "city", "zip_code", "p_state", "p_city", "contract", "payment_method", "date_sk")
+    )
+    sql = f"""
+    WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY source_file, sheet_row) AS rn
+               FROM locations WHERE customer_id IS NOT NULL) WHERE rn = 1),
+    p AS (SELECT DISTINCT state, city FROM city_population)
+    SELECT l.customer_id, f.state, f.city, f.zip_code, p.state, p.city, l.contract, l.payment_method, l.date_sk
+    FROM ({LINKED_SERVICES_SQL}) l LEFT JOIN f ON l.customer_id = f.customer_id
+    LEFT JOIN p ON f.state = p.state AND f.city = p.city"""
+    assert_same_rows(back, sql, odd)

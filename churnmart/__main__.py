@@ -1,8 +1,10 @@
 """Command line: run the warehouse jobs or a report with spark-submit.
 
-    spark-submit --py-files churnmart.zip -m churnmart ingest  --sources DIR --warehouse DIR
-    spark-submit ... -m churnmart promote --sources DIR --warehouse DIR [--linked]
-    spark-submit ... -m churnmart report  --sources DIR --name churn_kpis --out DIR
+    spark-submit --py-files churnmart.zip churnmart/__main__.py ingest  --sources DIR --warehouse DIR
+    spark-submit ... churnmart/__main__.py promote --sources DIR --warehouse DIR [--linked]
+    spark-submit ... churnmart/__main__.py report  --sources DIR --name churn_kpis --out DIR
+
+or ``python -m churnmart ...`` on a machine with the package installed.
 """
 
 from __future__ import annotations

@@ -8,7 +8,6 @@ connection properties come from the caller; nothing here starts a database.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnmart.schemas import STAGING
 from churnmart.sources.warehouse import conform
@@ -62,7 +61,11 @@ def read_ranges(
 
 
 def staging_roundtrip(spark: SparkSession, staging: DataFrame, url: str, table: str, partitions: int = 8, properties=None) -> DataFrame:
-    """Append staging rows to a database table and read them back in parallel, with staging types."""
+    """Append staging rows to a database table and read them back in parallel, with staging types.
+
+    Databases that fold unquoted names to upper case return upper-case
+    columns; they are lower-cased before the staging schema is applied.
+    """
     append_rows(staging, url, table, properties)
     back = read_ranges(spark, url, table, "date_sk", partitions, properties)
-    return conform(back.select([F.col(c) for c in back.columns]), STAGING)
+    return conform(back.toDF(*[c.lower() for c in back.columns]), STAGING)

@@ -36,6 +36,7 @@ REPORTS = {
     "customer_history": customers.customer_history_report,
     "monthly_net_adds": customers.monthly_net_adds_report,
     "churn_reasons": customers.churn_reasons_report,
+    "churn_by_satisfaction": customers.churn_by_satisfaction_report,
     "stg_churn_clean": staging.stg_churn_clean_report,
     "column_mapping": staging.column_mapping_report,
     "source_status": staging.source_status_report,

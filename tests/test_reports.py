@@ -32,6 +32,7 @@ CHECKED = [
     (customers.dim_customer_case_insensitive_report, customers.DIM_CUSTOMER_CASE_INSENSITIVE_SQL),
     (customers.monthly_net_adds_report, customers.MONTHLY_NET_ADDS_SQL),
     (customers.churn_reasons_report, customers.CHURN_REASONS_SQL),
+    (customers.churn_by_satisfaction_report, customers.CHURN_BY_SATISFACTION_SQL),
     (staging.stg_churn_clean_report, staging.STG_CHURN_CLEAN_SQL),
     (staging.column_mapping_report, staging.COLUMN_MAPPING_SQL),
     (staging.source_status_report, staging.SOURCE_STATUS_SQL),

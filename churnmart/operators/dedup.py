@@ -8,7 +8,7 @@ task holding all its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ORDER = ("source_file", "sheet_row")
@@ -47,10 +47,9 @@ def anti_join_null_safe(new: DataFrame, stored: DataFrame, keys: list[str], coll
 
 
 # A key is hot when a sample shows it on at least this share of rows; at most
-# 1 / HOT_SHARE keys can qualify, which bounds what is copied per salt.
+# 1 / HOT_SHARE keys can qualify, which bounds the lookup rows that are broadcast.
 HOT_SHARE = 0.01
 SAMPLE_FRACTION = 0.01
-SALTS = 32
 
 
 def hot_keys(rows: DataFrame, key: str, share: float = HOT_SHARE, fraction: float = SAMPLE_FRACTION, seed: int = 7) -> list:
@@ -67,32 +66,41 @@ def hot_keys(rows: DataFrame, key: str, share: float = HOT_SHARE, fraction: floa
     return [r[0] for r in top if total and r["count"] >= share * total]
 
 
-def left_lookup(rows: DataFrame, lookup: DataFrame, key: str, hot: list | None = None, salts: int = SALTS) -> DataFrame:
+def _lookup(rows: DataFrame, lookup: DataFrame, key: Column, is_hot: Column | None) -> DataFrame:
+    """Left join of ``rows`` to ``lookup`` rows with the key ``_key``, unique there.
+
+    Rows of hot keys meet a broadcast of those keys' own lookup rows; all others
+    are shuffled. In the shuffle, a row that has its answer already, or has a
+    NULL key, goes where the hash of its content sends it and matches nothing,
+    so neither kind gathers in one task, and a repeated task deals alike.
+    """
+    values = [c for c in lookup.columns if c != "_key"]
+    found = F.struct(*values)
+    settled = key.isNull()
+    left = rows
+    if is_hot is not None:
+        # At most 1 / HOT_SHARE keys are hot, and the lookup is unique per key.
+        few = lookup.where(is_hot).select(F.col("_key").alias("_hot_key"), found.alias("_hot"))
+        left = left.join(F.broadcast(few), key == F.col("_hot_key"), "left")
+        settled = settled | F.col("_hot_key").isNotNull()
+    left = left.withColumns({"_own": F.when(~settled, key), "_spread": F.when(settled, F.xxhash64(*rows.columns)).otherwise(0)})
+    rest = lookup.select(F.col("_key").alias("_other_key"), F.lit(0).cast("long").alias("_zero"), found.alias("_rest"))
+    joined = left.join(rest, (F.col("_own") == F.col("_other_key")) & (F.col("_spread") == F.col("_zero")), "left")
+    best = F.coalesce("_hot", "_rest") if is_hot is not None else F.col("_rest")
+    joined = joined.withColumn("_found", best)
+    return joined.select(*rows.columns, *[F.col(f"_found.{c}").alias(c) for c in values])
+
+
+def left_lookup(rows: DataFrame, lookup: DataFrame, key: str, hot: list | None = None) -> DataFrame:
     """Left join on one key, where a NULL key never matches; ``lookup`` is unique per key.
 
-    NULL keys would all hash to one shuffle partition; here each NULL-key row
-    joins on a spread value that cannot match (an is-NULL flag is part of the
-    join key), so those rows spread over partitions by their map task. Rows
-    of ``hot`` keys get one of ``salts`` salt values, and the lookup rows of
-    those keys are copied once per salt, so a hot key is spread over
-    ``salts`` tasks instead of one. Other keys use salt 0. The result does
-    not depend on which salt a row draws.
+    ``hot`` lists the keys of many rows (see ``hot_keys``).
     """
-    spread = F.spark_partition_id().cast("string")
-    left = rows.withColumns({"_jk_null": F.col(key).isNull(), "_jk": F.coalesce(F.col(key), spread)})
-    right = lookup.withColumnRenamed(key, "_jk").withColumn("_jk_null", F.lit(False))
-    on = ["_jk_null", "_jk"]
-    if hot:
-        salt = F.when(F.col(key).isin(hot), F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0))
-        left = left.withColumn("_salt", salt.cast("int"))
-        copies = F.when(F.col("_jk").isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-        right = right.withColumn("_salt", F.explode(copies))
-        on = on + ["_salt"]
-    return left.join(right, on, "left").drop(*on)
+    return _lookup(rows, lookup.withColumnRenamed(key, "_key"), F.col(key), F.col("_key").isin(hot) if hot else None)
 
 
 def tuple_hash(cols: list[str]):
-    """A 64-bit hash of several columns, used only to pick rows for salting."""
+    """A 64-bit hash of several columns, used only to tell hot tuples."""
     return F.xxhash64(F.struct(*cols))
 
 
@@ -102,21 +110,11 @@ def hot_tuples(rows: DataFrame, cols: list[str], share: float = HOT_SHARE, fract
     return hot_keys(hashed, "_th", share, fraction, seed)
 
 
-def tuple_lookup(rows: DataFrame, lookup: DataFrame, cols: list[str], hot: list | None = None, salts: int = SALTS) -> DataFrame:
+def tuple_lookup(rows: DataFrame, lookup: DataFrame, cols: list[str], hot: list | None = None) -> DataFrame:
     """Left join on several columns where NULL equals NULL; ``lookup`` is unique per tuple.
 
     The tuple is one struct join key (struct equality treats NULL fields as
-    equal). Rows whose tuple hash is in ``hot`` are salted over ``salts``
-    tasks, and only those tuples' lookup rows are copied per salt.
+    equal). ``hot`` lists the hashes of the tuples of many rows (see ``hot_tuples``).
     """
-    key = F.struct(*cols)
-    left = rows.withColumn("_tk", key)
-    right = lookup.withColumn("_tk", key).drop(*cols)
-    on = ["_tk"]
-    if hot:
-        salt = F.when(tuple_hash(cols).isin(hot), F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0))
-        left = left.withColumn("_salt", salt.cast("int"))
-        copies = F.when(F.xxhash64(F.col("_tk")).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-        right = right.withColumn("_salt", F.explode(copies))
-        on = on + ["_salt"]
-    return left.join(right, on, "left").drop(*on)
+    keyed = lookup.withColumn("_key", F.struct(*cols)).drop(*cols)
+    return _lookup(rows, keyed, F.struct(*cols), F.xxhash64("_key").isin(hot) if hot else None)

@@ -31,7 +31,7 @@ CATEGORICAL = PLAN + PROFILE
 def snapshot_examples(rows: DataFrame, members: DataFrame | None = None) -> DataFrame:
     """One example per (customer, snapshot date) with features, the current flag and the next-month label.
 
-    ``label`` is NULL for a customer's last snapshot (the future is unknown).
+    ``label`` is NULL unless the customer's next snapshot is in the following month.
     """
     daily = per_customer_date(rows.withColumns({c: F.lower(strip_ws(c)) for c in PLAN}), NUMERIC + PLAN)
     flat = daily.select(
@@ -42,7 +42,8 @@ def snapshot_examples(rows: DataFrame, members: DataFrame | None = None) -> Data
         *[F.col("_first." + c).alias(c) for c in PLAN],
     )
     w = Window.partitionBy("customer_id").orderBy("snapshot_date")
-    examples = flat.withColumn("label", F.lead("churn_flag").over(w).cast("double"))
+    following = F.months_between(F.trunc(F.lead("snapshot_date").over(w), "month"), F.trunc("snapshot_date", "month")) == 1
+    examples = flat.withColumn("label", F.when(following, F.lead("churn_flag").over(w).cast("double")))
     if members is not None:
         profile = members.select("customer_id", *[F.col(c).cast("string").alias(c) for c in PROFILE])
         examples = left_lookup(examples, profile, "customer_id")

@@ -6,7 +6,7 @@ task summarises its rows into a small sketch and only sketches are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnmart.functions import strip_ws
@@ -15,8 +15,6 @@ from churnmart.sources.tables import SOURCES, read_table
 
 # HyperLogLog++ relative standard deviation: 1%, so 5% is five standard errors.
 DISTINCT_RSD = 0.01
-# Greenwald-Khanna accuracy: rank error at most 1/accuracy of the group's rows.
-QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_customers_monthly_report(spark: SparkSession, root: str) -> DataFrame:
@@ -28,13 +26,23 @@ def approx_distinct_customers_monthly_report(spark: SparkSession, root: str) ->
 
 
 def approx_charge_quantiles_report(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate median and 90th percentile of cleaned monthly charges per stripped contract."""
+    """Median and 90th percentile of cleaned monthly charges per stripped contract.
+
+    Rows are first counted per contract and price. A sketch of ranks could be far
+    off in value where prices have gaps; the counts are exact, and there are no
+    more of them than prices.
+    """
     rows = extract_rows(spark, root).select(strip_ws("contract").alias("contract"), "monthly_charges")
-    q = F.percentile_approx("monthly_charges", [0.5, 0.9], QUANTILE_ACCURACY)
-    agg = rows.groupBy("contract").agg(F.count(F.lit(1)).cast("long").alias("rows"), q.alias("_q"))
-    return agg.select(
-        "contract",
-        "rows",
-        F.col("_q")[0].cast("double").alias("median_monthly_charges"),
-        F.col("_q")[1].cast("double").alias("p90_monthly_charges"),
+    prices = rows.groupBy("contract", "monthly_charges").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("contract")
+    ranked = prices.withColumns({"upto": F.sum("n").over(group.orderBy("monthly_charges")), "rows": F.sum("n").over(group)})
+
+    def quantile(tenths: int) -> Column:
+        """The smallest price that so many tenths of the rows do not exceed."""
+        return F.min(F.when(10 * F.col("upto") >= tenths * F.col("rows"), F.col("monthly_charges"))).cast("double")
+
+    return ranked.groupBy("contract").agg(
+        F.max("rows").cast("long").alias("rows"),
+        quantile(5).alias("median_monthly_charges"),
+        quantile(9).alias("p90_monthly_charges"),
     )

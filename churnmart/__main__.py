@@ -53,6 +53,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--sources", required=True, help="folder of source tables")
         p.add_argument("--warehouse", required=True, help="warehouse root folder")
         p.add_argument("--snapshot-date", help="date for a flat extract without snapshot dates")
+        p.add_argument("--dates", type=int, nargs="+", help="snapshot dates to promote, as yyyyMMdd (all staged ones by default)")
         p.add_argument("--linked", action="store_true", help="fill all five fact keys (promote)")
     r = sub.add_parser("report")
     r.add_argument("--sources", required=True)
@@ -64,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
         report = jobs.ingest(Warehouse(spark, args.warehouse), args.sources, snapshot_date=args.snapshot_date)
         print(json.dumps({"rows": report.rows, "notes": report.notes}, default=str))
     elif args.command == "promote":
-        report = jobs.promote(Warehouse(spark, args.warehouse), args.sources, linked=args.linked)
+        report = jobs.promote(Warehouse(spark, args.warehouse), args.sources, dates=args.dates, linked=args.linked)
         print(json.dumps({"rows": report.rows}, default=str))
     else:
         REPORTS[args.name](spark, args.sources).write.mode("overwrite").parquet(args.out)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnmart.functions import churn_flag, date_key, parse_money, parse_whole_months, strip_ws
 from churnmart.schemas import CORE_ALIASES, SERVICE_ALIASES, SERVICE_COLUMNS, STAGING_COLUMNS, UNKNOWN_LABEL
-from churnmart.sources.columns import project, resolved_names
+from churnmart.sources.columns import project, resolve, resolved_names
 
 # Columns a workbook scan adds to every row; kept when present.
 ROW_ADDRESS = ("source_file", "sheet_row", "snapshot_date", "received_at")
@@ -45,6 +45,11 @@ def clean_columns(resolved: DataFrame) -> DataFrame:
     )
 
 
+def has_snapshot_date(df: DataFrame) -> bool:
+    """Whether the rows carry their snapshot date, under any spelling of the header."""
+    return resolve(list(df.columns), {"snapshot_date": ["snapshot_date"]})["snapshot_date"] is not None
+
+
 def clean_extract(df: DataFrame, snapshot_date: dt.date | str | Column | None = None) -> DataFrame:
     """Resolve and clean an extract, adding ``date_sk``.
 

@@ -6,16 +6,15 @@ position inside that partition, the per-partition counts (one small row per
 partition) become offsets, and a broadcast join of those offsets numbers the
 rows. Keys continue after the stored maximum, so stored keys never change.
 
-The tags are only stable if the input partitions are: a Parquet scan (fixed
-file splits) or a frame made deterministic by ``stable_order`` (hash
-partitioning plus a sort on a unique key) and reliably checkpointed.
+The tags are stored with the rows before they are counted: in a table of the
+scratch folder, or in a reliable checkpoint. Splits that change between two
+jobs, or a task that runs again, then cannot change them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnmart.session import checkpoint_dir
 
@@ -39,27 +38,18 @@ def tag_positions(df: DataFrame) -> DataFrame:
 
 
 def partition_offsets(tagged: DataFrame, start: int) -> DataFrame:
-    """Per partition: the first key of its rows. One row per partition, so bounded by the plan."""
-    spark = tagged.sparkSession
-    counts = sorted(tagged.groupBy(_PID).count().collect())
-    rows, base = [], start
-    for pid, n in counts:
-        rows.append((pid, base))
-        base += n
-    schema = T.StructType([T.StructField(_PID, T.IntegerType()), T.StructField("_base", T.LongType())])
-    return spark.createDataFrame(rows, schema)
-
-
-def assign_keys(tagged: DataFrame, key: str, start: int, counted: DataFrame | None = None) -> DataFrame:
+    """Per partition: the key before its first row's. One row per partition, so bounded by the plan."""
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    base = F.coalesce(F.sum("count").over(before), F.lit(0)) + F.lit(start)
+    return tagged.groupBy(_PID).count().select(_PID, base.cast("long").alias("_base"))
+
+
+def assign_keys(tagged: DataFrame, key: str, start: int) -> DataFrame:
     """Number tagged rows start+1, start+2, ... in (partition, position) order.
 
-    ``counted`` is the frame whose rows per partition are counted, when that
-    is cheaper than ``tagged`` itself: the tagged scan before one-to-one
-    lookup joins has the same rows per partition.
+    The tags must be stored with the rows, so that counting and numbering see the same ones.
     """
-    offsets = partition_offsets(tagged if counted is None else counted, start)
-    # The offsets table has one row per input partition: a size known from the plan.
-    numbered = tagged.join(F.broadcast(offsets), _PID)
+    numbered = tagged.join(F.broadcast(partition_offsets(tagged, start)), _PID)
     return numbered.withColumn(key, F.col("_base") + F.col(_POS) + 1).drop(_PID, _POS, "_base")
 
 

@@ -52,9 +52,8 @@ def quarantine(
         reasons.append(_reason(F.length(col) > width, col, "too_long"))
     for col, width in trimmed_widths.items():
         reasons.append(_reason(F.length(strip_ws(col)) > width, col, "too_long"))
-    flagged = rows.select("source_file", "sheet_row", *carry, F.explode(F.array(*reasons)).alias("_r"))
-    found = flagged.where(F.col("_r").isNotNull())
-    return found.select("source_file", "sheet_row", "_r.column_name", "_r.reason", *carry).distinct()
+    flagged = rows.select("source_file", "sheet_row", *carry, F.explode(F.array_compact(F.array(*reasons))).alias("_r"))
+    return flagged.select("source_file", "sheet_row", "_r.column_name", "_r.reason", *carry).distinct()
 
 
 def profile_partials(table_name: str, df: DataFrame) -> DataFrame:

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from churnmart.functions import date_parts, strip_ws
 from churnmart.operators import dimensions as dims
-from churnmart.operators.cleaning import clean_extract, core_mapping, staging_rows
+from churnmart.operators.cleaning import clean_extract, core_mapping, has_snapshot_date, staging_rows
 from churnmart.operators.dedup import hot_keys, hot_tuples, left_lookup
 from churnmart.operators.facts import MEASURES, attach_customer_keys, fact_columns
-from churnmart.operators.keys import assign_keys, tag_positions
+from churnmart.operators.keys import assign_keys, stored_max, tag_positions
 from churnmart.operators.standardize import standardize
 from churnmart.operators.links import (
     GEO_KEY,
@@ -34,8 +34,9 @@ from churnmart.operators.links import (
 )
 from churnmart.plans.quality import quarantine_rows_of
 from churnmart.schemas import SERVICE_COLUMNS
+from churnmart.session import scratch_path
 from churnmart.sources.tables import SOURCES, choose_core, read_table, read_tolerant
-from churnmart.sources.workbooks import ERROR, inspect_workbooks, readable_rows, scan_workbooks, snapshot_from_folder
+from churnmart.sources.workbooks import ERROR, readable_rows, scan_extracts, snapshot_from_folder
 from churnmart.sources.warehouse import (
     PARTITION,
     ForeignKeyError,
@@ -45,6 +46,11 @@ from churnmart.sources.warehouse import (
     foreign_key_report,
 )
 
+# Files named in the report of a workbook load; all of them are counted.
+LISTED_FILES = 1_000
+# Service columns whose spellings a category mapping makes alike.
+STANDARD_COLUMNS = ["contract", "internet_service", "payment_method"]
+
 STAR_TABLES = ["dim_customer", "dim_geography", "dim_population", "dim_services", "dim_time", "fact_churn"]
 
 
@@ -60,7 +66,8 @@ def ingest(
 
     ``sources`` overrides source tables by name (None marks a source as
     absent); ``extract_filter`` restricts the rows loaded (for a backfill);
-    ``snapshot_date`` stamps a flat extract that has no snapshot column.
+    ``snapshot_date`` stamps a flat extract that has no snapshot column (today's
+    date unless given).
     Quarantined rows are written beside staging; staging rows are unaffected.
     """
     spark = wh.spark
@@ -75,6 +82,8 @@ def ingest(
     if chosen is None:
         raise ValueError("neither the core nor the fallback extract has rows")
     raw = chosen.frame if extract_filter is None else chosen.frame.where(extract_filter)
+    if snapshot_date is None and not has_snapshot_date(raw):
+        snapshot_date = dt.date.today()
     report = load_staging(wh, raw, snapshot_date, quarantine)
     report.notes.update({"source": chosen.source, "table": chosen.table_name})
     report.notes["statuses"] = {r: v.status for r, v in reads.items()}
@@ -101,29 +110,31 @@ def load_staging(
     report.rows["stg_churn"] = wh.write_partitions("stg_churn", staging_rows(cleaned), dates)
     if quarantine and dates and "source_file" in raw.columns and "sheet_row" in raw.columns:
         stamped = raw if snapshot_date is None else raw.withColumn("snapshot_date", F.lit(snapshot_date).cast("date"))
-        report.rows["quarantine"] = wh.write_partitions("quarantine", quarantine_rows_of(stamped, with_date_key=True), dates)
+        report.rows["quarantine"] = wh.write_quarantine(quarantine_rows_of(stamped, with_date_key=True), dates)
     wh.register_views()
     return report
 
 
 def load_workbooks(wh: Warehouse, folder: str, quarantine: bool = True) -> LoadReport:
-    """Scan a folder of extract workbooks in parallel and load them into staging.
+    """Read a folder of extract workbooks in parallel and load them into staging.
 
-    A file's snapshot date is the last day of the month named by its
-    YYYY-MM folder. Workbooks that cannot be opened are listed in the
-    report's notes (found by a header-only pass) and never stop the load;
-    their rows, like those of sheets that fail midway, are not staged.
+    Each file's headers are resolved on their own, and each file is decoded
+    once. Its snapshot date is the last day of the month named by its YYYY-MM
+    folder. Files that cannot be read to the end, have no known header or lie
+    outside such a folder are listed in the report's notes with the reason;
+    none of their rows is staged and the others are loaded.
     """
     spark = wh.spark
-    opened = inspect_workbooks(spark, folder)
-    unreadable = [(r.source_file, r[ERROR]) for r in opened.where(F.col(ERROR).isNotNull()).collect()]
-    headers = []
-    for row in opened.where(F.col(ERROR).isNull()).select("header").distinct().collect():
-        headers += [h for h in row.header if h and h not in headers]
-    rows = readable_rows(scan_workbooks(spark, folder, headers))
-    rows = rows.withColumn("snapshot_date", snapshot_from_folder(F.col("source_file")))
-    report = load_staging(wh, rows, quarantine=quarantine)
-    report.notes["unreadable"] = unreadable
+    path = scratch_path(spark, "workbooks")
+    scan = scan_extracts(spark, folder)
+    scan.withColumn("snapshot_date", snapshot_from_folder(F.col("source_file"))).write.parquet(path)
+    read = spark.read.parquet(path)
+    dated = F.col("snapshot_date").isNotNull()
+    reason = F.coalesce(F.col(ERROR), F.when(~dated, "not in a folder named YYYY-MM"))
+    failed = read.select("source_file", reason.alias("reason")).where("reason IS NOT NULL").distinct()
+    report = load_staging(wh, readable_rows(read).where(dated), quarantine=quarantine)
+    report.notes["unreadable"] = [tuple(r) for r in failed.orderBy("source_file").limit(LISTED_FILES).collect()]
+    report.notes["unreadable_files"] = failed.count()
     return report
 
 
@@ -167,7 +178,7 @@ def promote_dimensions(
         loads["dim_population"] = lambda: wh.insert_new_members(dims.POPULATION, dims.population_members(population))
     services = dims.services_members(opt("services"), core)
     if services is not None and category_map is not None:
-        services = standardize(services, category_map, ["contract", "internet_service", "payment_method"]).distinct()
+        services = standardize(services, category_map, STANDARD_COLUMNS).distinct()
     if services is not None:
         loads["dim_services"] = lambda: wh.insert_new_members(dims.SERVICES, services)
     # The five dimensions are independent: their loads run as concurrent Spark jobs.
@@ -178,7 +189,14 @@ def promote_dimensions(
     return report
 
 
-def _link_keys(wh: Warehouse, source_root: str, names: dict[str, str | None], hot: list | None = None, hot_services: list | None = None):
+def _link_keys(
+    wh: Warehouse,
+    source_root: str,
+    names: dict[str, str | None],
+    hot: list | None = None,
+    hot_services: list | None = None,
+    category_map: DataFrame | None = None,
+):
     """A function adding geo_sk, population_sk and service_sk to tagged extract rows."""
     spark = wh.spark
     locations = read_table(spark, source_root, names["location"])
@@ -193,6 +211,8 @@ def _link_keys(wh: Warehouse, source_root: str, names: dict[str, str | None], ho
         rows = left_lookup(rows, cust_geo, "customer_id", hot)
         rows = left_lookup(rows, cust_pop, "customer_id", hot)
         rows = service_choice(rows, services, hot)
+        if category_map is not None:
+            rows = standardize(rows, category_map, STANDARD_COLUMNS)
         return service_keys(rows, dim_services, hot_services)
 
     return add
@@ -205,37 +225,47 @@ def promote_fact(
     linked: bool = False,
     sources: dict[str, str | None] | None = None,
     collation: str | None = None,
+    category_map: DataFrame | None = None,
 ) -> LoadReport:
     """Rebuild the fact for the given staged dates (all staged dates by default).
 
-    Fact rows are staging rows (or, with ``linked``, the cleaned extract rows
-    of the same dates, which carry the service values needed to link all five
-    keys). Rows are tagged on the scan, keyed by joins, checked against the
-    stored dimensions, numbered after the largest key kept, then written.
+    Fact rows are staging rows (or, with ``linked``, the cleaned rows of the
+    extract that ingest chooses, which carry the service values needed to link
+    all five keys). The joins run once: keyed rows are stored with their place,
+    then checked against the dimensions, numbered above every fact row that
+    stays, and written.
     """
+    spark = wh.spark
     names = {**SOURCES, **(sources or {})}
     if linked:
-        rows = clean_extract(read_table(wh.spark, source_root, names["core"]))
+        chosen = choose_core({r: read_tolerant(spark, source_root, r, names[r]) for r in ("core", "fallback") if names.get(r)})
+        if chosen is None:
+            raise ValueError("neither the core nor the fallback extract has rows")
+        # A flat extract was staged under one date, the latest unless the caller names it.
+        flat = not has_snapshot_date(chosen.frame)
+        day = (max(dates) if dates else stored_max(wh.table("stg_churn"), PARTITION)) if flat else None
+        rows = clean_extract(chosen.frame, F.to_date(F.lit(str(day)), "yyyyMMdd") if flat else None)
         rows = rows.withColumns({c: strip_ws(c) for c in SERVICE_COLUMNS})
     else:
         rows = wh.table("stg_churn")
     if dates is not None:
         rows = rows.where(F.col(PARTITION).isin(dates))
-    tagged = tag_positions(rows.select("customer_id", PARTITION, *MEASURES, *(SERVICE_COLUMNS if linked else [])))
-    hot = hot_keys(rows.select("customer_id"), "customer_id")
-    keyed = attach_customer_keys(tagged, wh.table("dim_customer"), hot, collation)
+    rows = rows.select("customer_id", PARTITION, *MEASURES, *(SERVICE_COLUMNS if linked else []))
+    hot = hot_keys(rows, "customer_id")
+    keyed = attach_customer_keys(rows, wh.table("dim_customer"), hot, collation)
     if linked:
         # Hot service tuples are judged on the rows' own values, before any join.
-        keyed = _link_keys(wh, source_root, names, hot, hot_tuples(rows, SERVICE_COLUMNS))(keyed)
-    check = foreign_key_report(fact_columns(keyed), dimension_tables(wh))
-    missing = check.where(F.col("missing_rows") > 0).collect()
+        keyed = _link_keys(wh, source_root, names, hot, hot_tuples(rows, SERVICE_COLUMNS), category_map)(keyed)
+    path = scratch_path(spark, "fact")
+    tag_positions(fact_columns(keyed).drop("fact_sk")).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    missing = foreign_key_report(keyed, dimension_tables(wh)).where(F.col("missing_rows") > 0).collect()
     if missing:
         raise ForeignKeyError(f"fact rows with unknown keys: {[(r.key_column, r.missing_rows) for r in missing]}")
-    # Every lookup above is unique per key, so the scan's counts per partition hold for keyed rows.
-    numbered = assign_keys(keyed, "fact_sk", wh.fact_key_start(dates), counted=tagged)
+    written = [r[0] for r in keyed.select(PARTITION).distinct().collect()]  # one row per snapshot date
+    numbered = assign_keys(keyed, "fact_sk", wh.fact_key_start(written))
     report = LoadReport()
-    written = dates if dates is not None else [r[0] for r in rows.select(PARTITION).distinct().collect()]
-    report.rows["fact_churn"] = wh.write_partitions("fact_churn", fact_columns(numbered), written)
+    report.rows["fact_churn"] = wh.write_partitions("fact_churn", numbered, written)
     wh.register_views()
     return report
 
@@ -248,13 +278,14 @@ def promote(
     stop_after_dimensions: bool = False,
     sources: dict[str, str | None] | None = None,
     collation: str | None = None,
+    category_map: DataFrame | None = None,
 ) -> LoadReport:
     """Dimensions first, then the fact. ``stop_after_dimensions`` ends the run before the fact.
 
-    ``collation`` applies one id-equality rule to the customer dimension and the fact lookup.
+    ``collation`` applies one id-equality rule to the customer dimension and the
+    fact lookup, ``category_map`` one spelling of service values to both sides.
     """
-    report = promote_dimensions(wh, source_root, sources, collation=collation)
+    report = promote_dimensions(wh, source_root, sources, category_map=category_map, collation=collation)
     if not stop_after_dimensions:
-        report.rows.update(promote_fact(wh, source_root, dates, linked, sources, collation).rows)
+        report.rows.update(promote_fact(wh, source_root, dates, linked, sources, collation, category_map).rows)
     return report
-

@@ -212,7 +212,7 @@ def link_population_report(spark: SparkSession, root: str) -> DataFrame:
     locations = read_table(spark, root, SOURCES["location"])
     dim = _dimension_report(spark, dims.POPULATION, dims.population_members(read_table(spark, root, SOURCES["population"])))
     ids = read_table(spark, root, SOURCES["core"]).select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    pops = customer_population(locations, dim)
+    pops = customer_population(locations, dim, hot_addresses(locations, PLACE_KEY))
     return ids.join(pops, "customer_id").select("customer_id", "state", "city", "matched", "population")
 
 
@@ -241,7 +241,7 @@ def customer_360_report(spark: SparkSession, root: str) -> DataFrame:
     latest = history.latest_state(rows, ["monthly_charges", "tenure_months", "churn_flag", *SERVICE_COLUMNS])
     plan = service_choice(latest, read_table(spark, root, SOURCES["services"]))
     place = dims.first_locations(locations).select("customer_id", "state", "city", "zip_code")
-    pop = customer_population(locations, wh.table("dim_population")).select("customer_id", "population")
+    pop = customer_population(locations, wh.table("dim_population"), hot_addresses(locations, PLACE_KEY)).select("customer_id", "population")
     members = wh.table("dim_customer").select("customer_id", "gender", "senior_citizen", "age_group")
     wide = (
         members.join(plan, "customer_id", "left")

@@ -88,7 +88,8 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """A stored table, read with its declared schema (so an empty table reads fine)."""
         schema, _ = TABLES[name]
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        rows = self.spark.read.schema(schema).parquet(self.path(name))
+        return rows.where("reason IS NOT NULL") if name == "quarantine" else rows
 
     def create(self) -> None:
         """Create every table that is absent, and (re)register the tables and the KPI view."""
@@ -120,11 +121,12 @@ class Warehouse:
     def write_partitions(self, name: str, df: DataFrame, dates: list[int] | None = None) -> int:
         """Replace the ``date_sk`` partitions present in ``df``; other dates stay untouched.
 
-        The write commits as one job, so a date is either wholly replaced or
-        left as it was. Returns the rows now stored for those dates: the
-        dates come from a scan of the date column alone (one row per date)
-        unless the caller knows them, and the count from the written files'
-        metadata.
+        Rows are gathered by date first, in as many files as their size asks for.
+        Files are put in place date by date after all rows are written; if the
+        job ends in between, a date can be missing until the load is repeated.
+        Returns the rows now stored for those dates: the dates come from a scan
+        of the date column alone (one row per date) unless the caller knows
+        them, and the count from the written files' metadata.
         """
         schema, parts = TABLES[name]
         if dates is None:
@@ -133,6 +135,7 @@ class Warehouse:
             return 0
         (
             conform(df, schema)
+            .hint("rebalance", PARTITION)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*parts)
@@ -140,6 +143,17 @@ class Warehouse:
         )
         return self.table(name).where(F.col(PARTITION).isin(dates)).count()
 
+    def write_quarantine(self, df: DataFrame, dates: list[int]) -> int:
+        """Replace the quarantined rows of ``dates``, also where no row breaks a rule any more.
+
+        A row without a reason marks each date, so that its old rows are replaced
+        in any case; reads of the table leave the marks out.
+        """
+        schema, _ = TABLES["quarantine"]
+        marks = self.spark.createDataFrame([(d,) for d in dates], f"{PARTITION} int")
+        marks = marks.select(*[(F.col(f.name) if f.name == PARTITION else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return self.write_partitions("quarantine", conform(df, schema).unionByName(marks), dates)
+
     def insert_new_members(self, spec: DimensionSpec, candidates: DataFrame, collation: str | None = None) -> int:
         """Append candidates whose natural key (NULL equal to NULL) is not stored yet.
 
@@ -163,11 +177,9 @@ class Warehouse:
         conform(new, spec.schema).write.mode("append").parquet(self.path(spec.name))
         return count
 
-    def fact_key_start(self, replaced_dates: list[int] | None) -> int:
-        """Largest fact_sk outside the dates being replaced (all dates: start at 0)."""
+    def fact_key_start(self, replaced_dates: list[int]) -> int:
+        """Largest fact_sk outside the dates being replaced."""
         fact = self.table("fact_churn")
-        if replaced_dates is None:
-            return 0
         return stored_max(fact.where(~F.col(PARTITION).isin(replaced_dates)), "fact_sk")
 
     def row_counts(self, names: list[str]) -> DataFrame:

@@ -212,7 +212,7 @@ def test_conform_names_missing_columns(spark):
         ), STAGING)
 
 
-def test_salted_lookup_equals_plain_lookup(spark):
+def test_lookup_of_hot_keys_equals_plain_lookup(spark):
     from churnmart.operators.dedup import hot_keys, left_lookup
 
     # Made-up rows: one id holds most rows, some ids are NULL or unknown.
@@ -223,12 +223,12 @@ def test_salted_lookup_equals_plain_lookup(spark):
     lookup = spark.createDataFrame([("HOT", 1), *[(f"c{i}", i + 2) for i in range(40)]], "customer_id string, sk long")
     hot = hot_keys(rows, "customer_id", fraction=0.5)
     assert hot == ["HOT"]
-    salted = rows_of(left_lookup(rows, lookup, "customer_id", hot, salts=8).collect())
+    split = rows_of(left_lookup(rows, lookup, "customer_id", hot).collect())
     plain = rows_of(left_lookup(rows, lookup, "customer_id").collect())
-    assert salted == plain and len(salted) == 3000
+    assert split == plain and len(split) == 3000
 
 
-def test_salted_tuple_lookup_equals_plain(spark):
+def test_tuple_lookup_of_hot_keys_equals_plain(spark):
     from churnmart.operators.dedup import hot_tuples, tuple_lookup
 
     # Made-up tuples: one holds most rows; NULL fields must match NULL fields.
@@ -240,9 +240,9 @@ def test_salted_tuple_lookup_equals_plain(spark):
     lookup = spark.createDataFrame([("a", None, 1), (None, None, 2), ("a", "0", 3), (None, "1", 4)], "p string, q string, sk long")
     hot = hot_tuples(rows, ["p", "q"], fraction=0.5)
     assert hot
-    salted = rows_of(tuple_lookup(rows, lookup, ["p", "q"], hot, salts=8).collect())
+    split = rows_of(tuple_lookup(rows, lookup, ["p", "q"], hot).collect())
     plain = rows_of(tuple_lookup(rows, lookup, ["p", "q"]).collect())
-    assert salted == plain and len(salted) == 2000
+    assert split == plain and len(split) == 2000
     matched = {(r[0], r[1]): r[3] for r in plain}
     assert matched[("a", None)] == 1 and matched[(None, None)] == 2 and matched[("a", "0")] == 3
 
@@ -329,3 +329,72 @@ def test_linked_fact_keys_point_at_the_right_members(spark, odd):
     FROM ({LINKED_SERVICES_SQL}) l LEFT JOIN f ON l.customer_id = f.customer_id
     LEFT JOIN p ON f.state = p.state AND f.city = p.city"""
     assert_same_rows(back, sql, odd)
+
+
+def _core(spark, rows):
+    """Made-up extract rows: (customer_id, charge, snapshot date)."""
+    schema = "sheet_row int, customer_id string, monthly_charges string, snapshot_date string"
+    core = spark.createDataFrame([(i, *row) for i, row in enumerate(rows, 2)], schema)
+    return core.withColumns({"snapshot_date": F.to_date("snapshot_date"), "source_file": F.lit("f")})
+
+
+def test_fact_keys_stay_distinct_and_complete_over_two_deliveries_and_changed_splits(spark, tiny):
+    import shutil
+
+    from churnmart.plans import jobs
+    from churnmart.session import scratch_path
+    from churnmart.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, scratch_path(spark, "test-deliveries"))
+    for month, split in (("2024-01-31", "64k"), ("2024-02-29", "128m")):
+        folder = scratch_path(spark, "test-delivery").removeprefix("file:")
+        shutil.copytree(tiny, folder)
+        core = spark.read.parquet(f"{tiny}/churn_extracts.parquet").where(F.col("snapshot_date") == month)
+        core.repartition(5).write.mode("overwrite").parquet(f"{folder}/month")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        sources = {"core": "month"}
+        shutil.copytree(f"{folder}/month", f"{folder}/month.parquet")
+        jobs.ingest(wh, folder, sources=sources)
+        jobs.promote(wh, folder, linked=True, sources=sources)
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    fact = wh.table("fact_churn")
+    assert fact.count() == wh.table("stg_churn").count() == fact.select("fact_sk").distinct().count() > 0
+    assert fact.select("date_sk").distinct().count() == 2
+
+
+def test_a_clean_reload_clears_the_date_s_quarantine(spark):
+    from churnmart.plans import jobs
+    from churnmart.session import scratch_path
+    from churnmart.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, scratch_path(spark, "test-quarantine"))
+    bad = [(None, "x", "2024-01-31"), ("a", "-1", "2024-02-29")]
+    jobs.load_staging(wh, _core(spark, bad))
+    assert {r.date_sk for r in wh.table("quarantine").collect()} == {20240131, 20240229}
+    whole = _core(spark, [("a", "1", "2024-01-31")]).withColumns({"total_charges": F.lit("1"), "tenure": F.lit("1"), "churn_label": F.lit("No")})
+    jobs.load_staging(wh, whole)
+    assert {r.date_sk for r in wh.table("quarantine").collect()} == {20240229}
+
+
+def test_without_the_core_everything_is_built_from_the_fallback(spark, tiny):
+    from churnmart.plans import jobs
+    from churnmart.session import scratch_path
+    from churnmart.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, scratch_path(spark, "test-fallback"))
+    report = jobs.ingest(wh, tiny, sources={"core": None})
+    assert report.notes["source"] == "fallback" and len(report.notes["dates"]) == 1
+    for linked in (False, True):
+        jobs.promote(wh, tiny, linked=linked, sources={"core": None})
+        assert wh.table("fact_churn").count() == wh.table("stg_churn").count() > 0
+
+
+def test_one_mapping_serves_service_members_and_facts(spark, tiny):
+    from churnmart.plans import jobs
+    from churnmart.session import scratch_path
+    from churnmart.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, scratch_path(spark, "test-mapping"))
+    jobs.ingest(wh, tiny)
+    jobs.promote(wh, tiny, linked=True, category_map=spark.read.parquet(f"{tiny}/category_map.parquet"))
+    assert wh.table("fact_churn").where("service_sk IS NULL").count() == 0

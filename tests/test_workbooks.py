@@ -101,13 +101,20 @@ def test_load_workbooks_into_staging(spark):
         f.write(_xlsx(_sheet(f'<row r="1">{header}</row>{body}'), []))
     with open(os.path.join(folder, "2023-02", "bad.xlsx"), "wb") as f:
         f.write(b"PK\x03\x04 truncated")  # deliberately corrupt, made up for the test
+    # Another layout beside the first, a cell that points to no shared string, and a file outside the month folders.
+    other = '<row r="1">%s</row><row r="2"><c r="A2" t="inlineStr"><is><t>0002-CD</t></is></c><c r="B2"%s><v>7</v></c></row>'
+    names = "".join(f'<c r="{c}1" t="inlineStr"><is><t>{n}</t></is></c>' for c, n in zip("AB", ["CustomerID", "Monthly Charges"]))
+    for name, kind in (("2023-02/other.xlsx", ""), ("2023-02/cell.xlsx", ' t="s"'), ("stray.xlsx", "")):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(_xlsx(_sheet(other % (names, kind)), []))
     wh = Warehouse(spark, scratch_path(spark, "test-wh"))
     report = load_workbooks(wh, folder)
-    assert [name for name, _ in report.notes["unreadable"]] == ["2023-02/bad.xlsx"]
+    assert [name for name, _ in report.notes["unreadable"]] == ["2023-02/bad.xlsx", "2023-02/cell.xlsx", "stray.xlsx"]
     rows = rows_of(wh.table("stg_churn").collect())
     assert rows == rows_of(
         [
             (" 0001-AB", Decimal("29.85"), Decimal("0.00"), 12, 1, "Yes", 20230228),
             (None, Decimal("0.00"), Decimal("0.00"), 0, 0, None, 20230228),
+            ("0002-CD", Decimal("7.00"), Decimal("0.00"), 0, 0, "Unknown", 20230228),
         ]
     )

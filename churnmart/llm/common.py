@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -40,8 +41,10 @@ def release(spark: SparkSession) -> None:
     Its cleaner removes them once the driver's garbage is collected; asking for
     that between the steps keeps the shuffle files of only one step on disk.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # the first round frees the plans, the second the shuffles that they held
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(1)
 
 
 def held_out(doc_id: Column) -> Column:

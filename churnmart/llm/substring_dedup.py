@@ -107,9 +107,19 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW, respace: bool = False)
         .groupBy("_row")
         .agg(F.collect_list("place").alias("lone"))
     )
-    lone = stored(lone, "lone-symbols")
+    # A whole text that stands earlier needs no comparison of windows.
+    earliest = (
+        texts.select("_order", "_row", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"))
+        .groupBy("h1", "h2")
+        .agg(F.min(F.struct("_order", "_row")).alias("first"))
+        .select("first._row")
+    )
+    originals = stored(earliest.join(lone, "_row", "left"), "lone-symbols")
+    del lone, earliest
     release(spark)
 
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32()]
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, own in text_slices(batches):
             found, first = words.of_texts(own)
@@ -118,21 +128,22 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW, respace: bool = False)
             at = np.concatenate(starts)
             order, row = (part.column(c).to_numpy()[of] for c in ("_order", "_row"))
             w1, w2 = (words.windows(found.codes, width, seed)[first[of] + at].view(np.int64) if len(at) else at for seed in (1, 2))
+            w2 = w2 >> 32  # 96 bits tell windows apart
             # The earliest of equal windows in the part stands for them.
             rank = np.lexsort([at, row, order, w2, w1])
             new = np.concatenate(([True], (np.diff(w1[rank]) != 0) | (np.diff(w2[rank]) != 0)))[: len(rank)]
             pick = rank[new]
-            yield pa.RecordBatch.from_arrays([pa.array(c[pick]) for c in (w1, w2, order, row, at)], ["w1", "w2", "_order", "_row", "start"])
+            yield pa.RecordBatch.from_arrays([pa.array(c[pick], k) for c, k in zip((w1, w2, order, row, at), kinds, strict=True)], ["w1", "w2", "_order", "_row", "start"])
 
     firsts = (
-        texts.join(lone, "_row", "left")
+        texts.join(originals, "_row")
         .select("_order", "_row", "text", "lone")
-        .mapInArrow(compare, "w1 long, w2 long, _order long, _row long, start long")
+        .mapInArrow(compare, "w1 long, w2 int, _order long, _row long, start int")
         .repartition("w1")
         .groupBy("w1", "w2")
         .agg(F.min(F.struct("_order", "_row", "start")).alias("first"))
         .groupBy("first._row")
-        .agg(F.collect_list(F.col("first.start").cast("int")).alias("firsts"))
+        .agg(F.collect_list("first.start").alias("firsts"))
     )
     firsts = stored(firsts, "first-windows")
     release(spark)
@@ -140,9 +151,11 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW, respace: bool = False)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, own in text_slices(batches):
             rows = []
-            for text, rare, early in zip(own, part.column("lone"), part.column("firsts"), strict=True):
+            for text, rare, early, original in zip(own, part.column("lone"), part.column("firsts"), part.column("original").to_pylist(), strict=True):
                 split = (text or b"").split()
-                late = np.setdiff1d(_open_windows(len(split), _array(rare), width), _array(early), assume_unique=True)
+                late = _open_windows(len(split), _array(rare), width)
+                if original:
+                    late = np.setdiff1d(late, _array(early), assume_unique=True)
                 change = np.bincount(late, minlength=len(split) + 1) - np.bincount(late + width, minlength=len(split) + 1)
                 keep = np.cumsum(change[: len(split)]) == 0
                 left = int(keep.sum())
@@ -156,7 +169,8 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW, respace: bool = False)
     names = [f.name for f in others] + ["n_words", "n_removed"]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others) + ", n_words long, n_removed long"
     whole = docs.select(*[F.col(f"`{f.name}`") for f in others], F.xxhash64("doc_id", "text").alias("_row"))
-    return whole.join(lone, "_row", "left").join(firsts, "_row", "left").mapInArrow(cut, schema)
+    originals = originals.withColumn("original", F.lit(True))
+    return whole.join(originals, "_row", "left").join(firsts, "_row", "left").mapInArrow(cut, schema)
 
 
 def _array(values: pa.Scalar) -> np.ndarray:

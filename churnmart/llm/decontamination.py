@@ -24,9 +24,10 @@ from churnmart.llm import words
 from churnmart.llm.common import read, text_slices
 
 HALF = 32  # words; a passage is two halves, and each half starts one
-DIMENSIONS = 64
-COMMON = 0.02  # words in more of the passages than this tell nothing apart
-NEAR = 0.5  # least cosine of a candidate
+DIMENSIONS = 48
+COMMON = 0.005  # words in more of the passages than this tell little apart
+LEAST_WORDS = 8  # an item's rarest words have weight, however common they are
+NEAR = 0.6  # least cosine of a candidate
 OVERLAP = 0.7  # share of an item's words found in order
 ANSWER_OVERLAP = 0.5  # share of its answer's
 ANSWER_WORDS = 5  # an answer has at least so many words, if the item does
@@ -45,15 +46,22 @@ def codes_of(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
 class Item:
     item_id: int
     codes: list[int]
+    words: frozenset[int]
     answer: list[int]
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; sorting is faster here than hashing."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def item_of(item_id: int, text: str | None) -> Item:
     """An item's words; its answer is its last sentence."""
     codes = codes_of([(text or "").encode()])[0].tolist()
     last = [s for s in re.split(r"[.!?\n]+", text or "") if codes_of([s.encode()])[0].size]
     size = len(codes_of([last[-1].encode()])[0]) if last else 0
-    return Item(item_id, codes, codes[-max(size, ANSWER_WORDS) :])
+    return Item(item_id, codes, frozenset(codes), codes[-max(size, ANSWER_WORDS) :])
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
@@ -98,9 +106,9 @@ class Space:
         """The passages that have weighted words, by their first half, and the sum of their words' rows in ``table``."""
         own, at = np.unique(half, return_inverse=True)
         order = np.argsort(at, kind="stable")
-        sums = np.add.reduceat(table[term[order]], np.searchsorted(at[order], np.arange(len(own))), axis=0) if len(own) else np.zeros((0, table.shape[1]))
+        sums = np.add.reduceat(table[term[order]], np.searchsorted(at[order], np.arange(len(own))), axis=0) if len(own) else np.zeros((0, table.shape[1]), table.dtype)
         starts = np.union1d(own, own - 1)
-        total = np.zeros((len(starts), table.shape[1]))
+        total = np.zeros((len(starts), table.shape[1]), table.dtype)
         total[np.searchsorted(starts, own)] += sums
         total[np.searchsorted(starts, own - 1)] += sums
         return starts, total
@@ -114,7 +122,7 @@ def _count(docs: DataFrame, space: Space) -> None:
         for _, texts in text_slices(batches):
             codes, first = codes_of(texts)
             half, term, _ = space.halves(codes, first)
-            pairs = np.unique(half * len(space.terms) + term)
+            pairs = distinct(half * len(space.terms) + term)
             held += np.bincount(pairs % len(space.terms), minlength=len(held))
             total += int((-(-np.diff(first) // HALF)).sum())
         some = np.flatnonzero(held)
@@ -124,7 +132,11 @@ def _count(docs: DataFrame, space: Space) -> None:
     held = dict(zip(rows.term, rows.n, strict=True))
     total = held.pop(-1, 0)
     times = np.array([held.get(t, 0) for t in range(len(space.terms))], float)
-    space.weight = np.where(times <= max(COMMON * total, 3), np.log((total + 2) / (times + 1)), 0.0)
+    kept = times <= max(COMMON * total, 3)
+    for item in space.items:
+        own = np.searchsorted(space.terms, np.unique(np.array(item.codes, np.uint64)))
+        kept[own[np.argsort(times[own], kind="stable")][:LEAST_WORDS]] = True
+    space.weight = np.where(kept, np.log((total + 2) / (times + 1)), 0.0)
 
 
 def _decompose(docs: DataFrame, space: Space) -> None:
@@ -177,7 +189,12 @@ def _search(docs: DataFrame, space: Space) -> DataFrame:
     items = np.zeros((len(space.items), space.place.shape[1]))
     np.add.at(items, np.searchsorted(begin, at, side="right") - 1, space.place[term])
     unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=1), 1e-12)[:, None]
-    items = unit(items)
+    items = unit(items).astype(np.float32)
+    # An item that is found lacks few words, so at least so many of its weighted ones stand near the passage.
+    lengths = np.diff(begin)
+    needed = np.bincount(np.searchsorted(begin, at, side="right") - 1, minlength=len(lengths)) - np.floor((1 - OVERLAP) * lengths + 1e-9)
+    around = lengths // 2 // HALF + 1
+    space.place = space.place.astype(np.float32)
     shared = docs.sparkSession.sparkContext.broadcast((space, items))  # at most ITEMS items
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,19 +206,23 @@ def _search(docs: DataFrame, space: Space) -> DataFrame:
             best: dict[tuple[int, int], tuple[float, float, float]] = {}
             for low in range(0, len(starts), 4096):
                 near = unit(vectors[low : low + 4096]) @ items.T
-                for p, i in zip(*np.nonzero(near >= NEAR), strict=True):
-                    start, item = starts[low + p], space.items[i]
-                    # The half before a text's first also stands for its passage.
-                    text = int(np.searchsorted(begin, start + 1, side="right") - 1)
-                    middle = first[text] + (start - begin[text]) * HALF
-                    reach = len(item.codes) // 2
-                    own = codes[max(first[text], middle - reach) : min(first[text + 1], middle + 2 * HALF + reach)].tolist()
+                p, i = np.nonzero(near >= NEAR)
+                held = np.searchsorted(half, starts[low + p] + 2 + around[i]) - np.searchsorted(half, starts[low + p] - around[i])
+                p, i = p[held >= needed[i]], i[held >= needed[i]]
+                # The half before a text's first also stands for its passage.
+                text = np.searchsorted(begin, starts[low + p] + 1, side="right") - 1
+                middle = first[text] + (starts[low + p] - begin[text]) * HALF
+                reach = lengths[i] // 2
+                left, right = np.maximum(first[text], middle - reach), np.minimum(first[text + 1], middle + 2 * HALF + reach)
+                for t, k, a, b, near_by in zip(text.tolist(), i.tolist(), left.tolist(), right.tolist(), near[p, i].tolist(), strict=True):
+                    item, own = space.items[k], codes[a:b].tolist()
+                    if len(item.words.intersection(own)) < len(item.words) - (1 - OVERLAP) * len(item.codes) - 1e-9:
+                        continue
                     overlap = common_subsequence(item.codes, own) / len(item.codes)
                     if overlap >= OVERLAP:
                         answer = common_subsequence(item.answer, own) / len(item.answer)
                         if answer >= ANSWER_OVERLAP:
-                            key = (text, int(i))
-                            best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (overlap, answer, float(near[p, i])))
+                            best[t, k] = max(best.get((t, k), (0.0, 0.0, 0.0)), (overlap, answer, near_by))
             rows = pa.array([t for t, _ in best], pa.int64())
             values = [pa.array([v[k] for v in best.values()], pa.float64()) for k in range(3)]
             ids = pa.array([space.items[i].item_id for _, i in best], pa.int64())
@@ -215,9 +236,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and the shares found, for each benchmark item that a document holds.
 
     ``benchmark`` has ``item_id`` and ``text``; it is the set of queries, taken in
-    blocks of ITEMS. Items and documents without words match nothing, nor do
-    items of which every word is common in the corpus. Repeated items and rows
-    are each reported.
+    blocks of ITEMS. Items and documents without words match nothing. Repeated items
+    and rows are each reported.
     """
     found = docs.sparkSession.createDataFrame([], f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id long, overlap double, answer_overlap double, similarity double")
     rows = benchmark.select("item_id", "text").toLocalIterator()

@@ -18,6 +18,7 @@ from churnmart.operators import history
 from churnmart.operators.dedup import hot_keys, hot_tuples
 from churnmart.operators.links import (
     GEO_KEY,
+    PLACE_KEY,
     customer_geography,
     customer_population,
     hot_addresses,

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from churnmart.plans.model import churn_propensity_model_report
+from churnmart.plans.model import churn_propensity_model_report, churn_risk_backtest_report
 from tests.conftest import data_root
 
 
@@ -19,3 +19,12 @@ def test_model_holdout_auc_and_scores(spark):
     assert all(0.0 <= r.churn_probability <= 1.0 for r in rows)
     assert len({r.customer_id for r in rows}) == len(rows)
     assert scores.agg(F.countDistinct("snapshot_date")).first()[0] == 1
+
+
+def test_backtest_finds_later_churners(spark):
+    rows = sorted(churn_risk_backtest_report(spark, os.path.join(data_root(), "sf0.1")).collect())
+    assert [r.risk_decile for r in rows] == list(range(1, 11))
+    sizes = [r.customers for r in rows]
+    assert sizes == sorted(sizes, reverse=True) and sizes[0] - sizes[-1] <= 1
+    churned = [r.churned_customers for r in rows]
+    assert sum(churned[:5]) >= 0.65 * sum(churned)

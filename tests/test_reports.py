@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from churnmart.plans import customers, quality, reports, staging, star
+from churnmart.plans import customers, lifecycle, quality, reports, staging, star
 from tests.conftest import assert_same_rows
 
 CHECKED = [
@@ -33,6 +33,9 @@ CHECKED = [
     (customers.monthly_net_adds_report, customers.MONTHLY_NET_ADDS_SQL),
     (customers.churn_reasons_report, customers.CHURN_REASONS_SQL),
     (customers.churn_by_satisfaction_report, customers.CHURN_BY_SATISFACTION_SQL),
+    (lifecycle.revenue_movement_report, lifecycle.REVENUE_MOVEMENT_SQL),
+    (lifecycle.silent_churn_report, lifecycle.SILENT_CHURN_SQL),
+    (lifecycle.survival_by_contract_report, lifecycle.SURVIVAL_BY_CONTRACT_SQL),
     (staging.stg_churn_clean_report, staging.STG_CHURN_CLEAN_SQL),
     (staging.column_mapping_report, staging.COLUMN_MAPPING_SQL),
     (staging.source_status_report, staging.SOURCE_STATUS_SQL),

@@ -8,7 +8,7 @@ load and a streaming micro-batch.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -140,10 +140,13 @@ def service_tuples(frame: DataFrame) -> DataFrame:
 
 
 def services_members(*frames: DataFrame | None) -> DataFrame | None:
-    """Distinct stripped twelve-value tuples over all given frames, NULL equal to NULL (None without frames)."""
+    """Distinct stripped twelve-value tuples over all given frames, NULL equal to NULL.
+
+    Frames without any service column say nothing about services; None if there is no other.
+    """
     tuples = None
     for f in frames:
-        if f is None:
+        if f is None or not any(resolve(list(f.columns), SERVICE_ALIASES).values()):
             continue
         t = service_tuples(f).distinct()
         tuples = t if tuples is None else tuples.unionByName(t)
@@ -157,11 +160,28 @@ def location_rows(locations: DataFrame) -> DataFrame:
     )
 
 
+def geography_spec(locations: DataFrame) -> DimensionSpec:
+    """How the geography dimension tells members apart: by all stored values if a key column is absent."""
+    found = resolve(list(locations.columns), LOCATION_ALIASES)
+    if all(found[c] for c in GEOGRAPHY.natural_key):
+        return GEOGRAPHY
+    return replace(GEOGRAPHY, natural_key=tuple(DIM_GEOGRAPHY.names[1:]))
+
+
 def geography_members(locations: DataFrame) -> DataFrame:
-    """One member per (state, city, zip_code), NULL equal to NULL; first row's other attributes."""
+    """One member per (state, city, zip_code), NULL equal to NULL; first row's other attributes.
+
+    A source without one of these columns has one member per distinct row of stored values.
+    """
     loc = location_rows(locations)
-    first = first_per_key(loc, ["state", "city", "zip_code"], ["county", "latitude", "longitude"], _ordered(loc))
-    return first.select(
+    if geography_spec(locations) is GEOGRAPHY:
+        first = first_per_key(loc, ["state", "city", "zip_code"], ["county", "latitude", "longitude"], _ordered(loc))
+        return _stored_geography(first)
+    return _stored_geography(loc).distinct()
+
+
+def _stored_geography(rows: DataFrame) -> DataFrame:
+    return rows.select(
         "state",
         "city",
         "zip_code",

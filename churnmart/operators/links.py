@@ -26,7 +26,9 @@ def customer_geography(locations: DataFrame, dim_geography: DataFrame, hot: list
     addresses common enough to be salted (see ``hot_addresses``).
     """
     first = first_locations(locations).select("customer_id", *GEO_KEY)
-    joined = tuple_lookup(first, dim_geography.select("geo_sk", *GEO_KEY), GEO_KEY, hot)
+    # Members loaded without a key column can share an address; the oldest one answers for it.
+    members = dim_geography.groupBy(*GEO_KEY).agg(F.min("geo_sk").alias("geo_sk"))
+    joined = tuple_lookup(first, members, GEO_KEY, hot)
     return joined.select("customer_id", "geo_sk", *GEO_KEY, F.lit(True).alias("has_location"))
 
 

@@ -22,6 +22,7 @@ from churnmart.operators.cleaning import clean_extract, core_mapping, has_snapsh
 from churnmart.operators.dedup import hot_keys, hot_tuples, left_lookup
 from churnmart.operators.facts import MEASURES, attach_customer_keys, fact_columns
 from churnmart.operators.keys import assign_keys, stored_max, tag_positions
+from churnmart.operators.quality import profile
 from churnmart.operators.standardize import standardize
 from churnmart.operators.links import (
     GEO_KEY,
@@ -172,7 +173,7 @@ def promote_dimensions(
         loads["dim_customer"] = lambda: wh.insert_new_members(dims.CUSTOMER, members, collation)
     location = opt("location")
     if location is not None:
-        loads["dim_geography"] = lambda: wh.insert_new_members(dims.GEOGRAPHY, dims.geography_members(location))
+        loads["dim_geography"] = lambda: wh.insert_new_members(dims.geography_spec(location), dims.geography_members(location))
     population = opt("population")
     if population is not None:
         loads["dim_population"] = lambda: wh.insert_new_members(dims.POPULATION, dims.population_members(population))
@@ -289,3 +290,13 @@ def promote(
     if not stop_after_dimensions:
         report.rows.update(promote_fact(wh, source_root, dates, linked, sources, collation, category_map).rows)
     return report
+
+
+def warehouse_profile(wh: Warehouse) -> DataFrame:
+    """Rows, filled and distinct values of every column of staging, dimensions and fact, empty tables included."""
+    tables = {t: wh.table(t) for t in ["stg_churn", *STAR_TABLES]}
+    filled = (F.col("row_count") - F.col("null_count")).alias("filled_count")
+    found = profile(tables).select("table_name", "column_name", "row_count", filled, "distinct_count")
+    columns = [(t, c) for t, df in tables.items() for c in df.columns]
+    grid = wh.spark.createDataFrame(columns, "table_name string, column_name string")
+    return grid.join(found, ["table_name", "column_name"], "left").fillna(0)

@@ -13,6 +13,7 @@ from churnmart.plans import jobs, star
 from churnmart.plans.common import DIM_CUSTOMER_SQL, clean_extracts_sql
 from churnmart.schemas import SERVICE_COLUMNS
 from churnmart.session import scratch_path
+from churnmart.sources.tables import read_table
 from churnmart.sources.warehouse import ForeignKeyError, Warehouse
 from tests.conftest import assert_same_rows, duck, rows_of
 
@@ -398,3 +399,15 @@ def test_one_mapping_serves_service_members_and_facts(spark, tiny):
     jobs.ingest(wh, tiny)
     jobs.promote(wh, tiny, linked=True, category_map=spark.read.parquet(f"{tiny}/category_map.parquet"))
     assert wh.table("fact_churn").where("service_sk IS NULL").count() == 0
+
+
+def test_sources_without_key_or_service_columns(spark, odd):
+    locations = read_table(spark, odd, "locations").drop("zip_code")
+    members = dims.geography_members(locations)
+    stored = members.select("state", "city", "county", "latitude", "longitude")
+    assert members.count() == stored.distinct().count() > locations.select("state", "city").distinct().count()
+    wh = Warehouse(spark, scratch_path(spark, "test-keyless"))
+    wh.create()
+    assert wh.insert_new_members(dims.geography_spec(locations), members) == members.count()
+    assert wh.insert_new_members(dims.geography_spec(locations), members) == 0
+    assert dims.services_members(read_table(spark, odd, "churn_fallback")) is None

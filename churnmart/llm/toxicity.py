@@ -3,7 +3,8 @@
 Only whole documents are labelled, but it is single sentences that offend. A
 document counts as toxic if at least one of its sentences is: the sentences'
 probabilities are combined by noisy-or and trained from the documents' labels,
-after which they locate the offending sentences.
+after which they locate the offending sentences. Only these and the strongest
+sentence make up a document's score, so that length alone does not raise it.
 """
 
 from __future__ import annotations
@@ -85,8 +86,16 @@ def _softplus(z: np.ndarray) -> np.ndarray:
 
 
 def noisy_or(log_odds: np.ndarray, document: np.ndarray, documents: int) -> np.ndarray:
-    """The probability that at least one sentence of a document is toxic."""
-    return -np.expm1(-np.bincount(document, _softplus(log_odds), documents))
+    """The probability that at least one sentence of a document is toxic.
+
+    The strongest sentence always counts, the others only if they offend by
+    themselves: the small probabilities of many calm sentences would add up.
+    """
+    strongest = np.full(documents, -np.inf)
+    np.maximum.at(strongest, document, log_odds)
+    offending = log_odds >= 0
+    together = np.bincount(document[offending], _softplus(log_odds[offending]), documents)
+    return -np.expm1(-np.maximum(together, _softplus(strongest)))
 
 
 def fit(codes: np.ndarray, entries: np.ndarray, documents: np.ndarray, plain: np.ndarray, y: np.ndarray) -> Model:

@@ -70,6 +70,17 @@ def test_one_bad_sentence_makes_a_document_toxic_and_is_located(make_docs, spark
     assert kept.columns == docs.columns and kept.count() == scored.where("score < 0.5").count()
 
 
+def test_length_alone_does_not_make_a_document_toxic(make_docs, spark, prose):
+    insult = " grumpf here"  # made up
+    rows = [(i, ". ".join(prose(i * 50 + k, 12) + insult * (i % 4 == k == 0) for k in range(12)), int(i % 4 == 0)) for i in range(100, 900)]
+    model = toxicity.learn(*_labelled(make_docs, spark, rows))
+    long = ". ".join(prose(10**6 + k, 12) for k in range(50_000))
+    assert len(long) > 3_000_000
+    docs = make_docs([(1, long), (2, long + insult)])
+    assert {r.doc_id: r.score >= toxicity.THRESHOLD for r in toxicity.score_documents(docs, model).collect()} == {1: False, 2: True}
+    assert [r.doc_id for r in toxicity.drop_toxic(docs, model).select("doc_id").collect()] == [1]
+
+
 def test_without_labels_nothing_is_toxic(make_docs, spark):
     docs = make_docs(ODD)
     none = spark.createDataFrame([], LABELS)

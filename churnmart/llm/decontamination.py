@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 from churnmart.llm import words
 from churnmart.llm.common import read, text_slices
 
-HALF = 32  # words; a passage is two halves, and each half starts one
+HALF = 32  # words; the passages that terms are weighted by
+LEAST_WIDTH = 8  # words of the shortest passages that are searched
+STEPS = 4  # passages begin at each fourth of their width
+BLOCK = 4_096  # passages compared at a time
 DIMENSIONS = 48
 COMMON = 0.005  # words in more of the passages than this tell little apart
 LEAST_WORDS = 8  # an item's rarest words have weight, however common they are
-NEAR = 0.6  # least cosine of a candidate
+NEAR = 0.3  # least cosine of a candidate; an item's copy stays above it, whatever words stand around
 OVERLAP = 0.7  # share of an item's words found in order
 ANSWER_OVERLAP = 0.5  # share of its answer's
 ANSWER_WORDS = 5  # an answer has at least so many words, if the item does
@@ -102,16 +105,26 @@ class Space:
         text = np.searchsorted(first, at, side="right") - 1
         return begin[text] + (at - first[text]) // HALF, term, begin
 
-    def vectors(self, half: np.ndarray, term: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passages that have weighted words, by their first half, and the sum of their words' rows in ``table``."""
-        own, at = np.unique(half, return_inverse=True)
-        order = np.argsort(at, kind="stable")
-        sums = np.add.reduceat(table[term[order]], np.searchsorted(at[order], np.arange(len(own))), axis=0) if len(own) else np.zeros((0, table.shape[1]), table.dtype)
-        starts = np.union1d(own, own - 1)
-        total = np.zeros((len(starts), table.shape[1]), table.dtype)
-        total[np.searchsorted(starts, own)] += sums
-        total[np.searchsorted(starts, own - 1)] += sums
-        return starts, total
+    def passages(self, at: np.ndarray, term: np.ndarray, first: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Blocks of the passages of ``width`` words: each one's text, its middle word, and the sum of its words' places.
+
+        ``at`` and ``term`` are the weighted words of several texts, which begin at ``first``.
+        """
+        step, more = width // STEPS, STEPS - 1
+        begin = np.concatenate(([0], np.cumsum(np.diff(first) // step + 1 + more)))  # empty steps keep texts apart
+        text = np.searchsorted(first, at, side="right") - 1
+        cell = begin[text] + more + (at - first[text]) // step
+        for low in range(0, int(begin[-1]), BLOCK):
+            high = min(low + BLOCK, int(begin[-1]))
+            left, right = np.searchsorted(cell, [low, high + more])
+            if left == right:
+                continue
+            own, start = np.unique(cell[left:right], return_index=True)
+            sums = np.zeros((high - low + more, self.place.shape[1]), self.place.dtype)
+            sums[own - low] = np.add.reduceat(self.place[term[left:right]], start, axis=0)
+            number = np.arange(low, high)
+            of = np.searchsorted(begin, number, side="right") - 1
+            yield of, first[of] + (number - begin[of] - more) * step + width // 2, sum(sums[k : k + high - low] for k in range(STEPS))
 
 
 def _count(docs: DataFrame, space: Space) -> None:
@@ -183,6 +196,15 @@ def _decompose(docs: DataFrame, space: Space) -> None:
     space.place = axes * space.weight[:, None]
 
 
+def _own_words(held: np.ndarray, item: np.ndarray, term: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many of the words ``left`` to ``right`` each item has; ``held`` are the sorted sums of items and their terms."""
+    size = right - left
+    candidate = np.repeat(np.arange(len(size)), size)
+    pair = item[candidate] + term[np.arange(len(candidate)) + (left - np.cumsum(size) + size)[candidate]]
+    same = held[np.minimum(np.searchsorted(held, pair), len(held) - 1)] == pair
+    return np.bincount(candidate[same], minlength=len(size))
+
+
 def _search(docs: DataFrame, space: Space) -> DataFrame:
     begin = np.concatenate(([0], np.cumsum([len(i.codes) for i in space.items])))
     at, term = space.find(np.array([c for i in space.items for c in i.codes], np.uint64))
@@ -192,8 +214,11 @@ def _search(docs: DataFrame, space: Space) -> DataFrame:
     items = unit(items).astype(np.float32)
     # An item that is found lacks few words, so at least so many of its weighted ones stand near the passage.
     lengths = np.diff(begin)
-    needed = np.bincount(np.searchsorted(begin, at, side="right") - 1, minlength=len(lengths)) - np.floor((1 - OVERLAP) * lengths + 1e-9)
-    around = lengths // 2 // HALF + 1
+    held = distinct((np.searchsorted(begin, at, side="right") - 1) * len(space.terms) + term)  # (item, term) pairs
+    needed = np.bincount(held // len(space.terms), minlength=len(lengths)) - np.floor((1 - OVERLAP) * lengths + 1e-9)
+    # Other words in a passage hide a short item, so each is sought in passages of about its own length.
+    widths = np.maximum(LEAST_WIDTH, 2 ** np.floor(np.log2(lengths / 0.75)).astype(np.int64))
+    reach = np.maximum(widths // 2, HALF) + lengths // 2
     space.place = space.place.astype(np.float32)
     shared = docs.sparkSession.sparkContext.broadcast((space, items))  # at most ITEMS items
 
@@ -201,28 +226,25 @@ def _search(docs: DataFrame, space: Space) -> DataFrame:
         space, items = shared.value
         for part, texts in text_slices(batches):
             codes, first = codes_of(texts)
-            half, term, begin = space.halves(codes, first)
-            starts, vectors = space.vectors(half, term, space.place)
+            at, term = space.find(codes)
             best: dict[tuple[int, int], tuple[float, float, float]] = {}
-            for low in range(0, len(starts), 4096):
-                near = unit(vectors[low : low + 4096]) @ items.T
-                p, i = np.nonzero(near >= NEAR)
-                held = np.searchsorted(half, starts[low + p] + 2 + around[i]) - np.searchsorted(half, starts[low + p] - around[i])
-                p, i = p[held >= needed[i]], i[held >= needed[i]]
-                # The half before a text's first also stands for its passage.
-                text = np.searchsorted(begin, starts[low + p] + 1, side="right") - 1
-                middle = first[text] + (starts[low + p] - begin[text]) * HALF
-                reach = lengths[i] // 2
-                left, right = np.maximum(first[text], middle - reach), np.minimum(first[text + 1], middle + 2 * HALF + reach)
-                for t, k, a, b, near_by in zip(text.tolist(), i.tolist(), left.tolist(), right.tolist(), near[p, i].tolist(), strict=True):
-                    item, own = space.items[k], codes[a:b].tolist()
-                    if len(item.words.intersection(own)) < len(item.words) - (1 - OVERLAP) * len(item.codes) - 1e-9:
-                        continue
-                    overlap = common_subsequence(item.codes, own) / len(item.codes)
-                    if overlap >= OVERLAP:
-                        answer = common_subsequence(item.answer, own) / len(item.answer)
-                        if answer >= ANSWER_OVERLAP:
-                            best[t, k] = max(best.get((t, k), (0.0, 0.0, 0.0)), (overlap, answer, near_by))
+            for width in np.unique(widths):
+                sought = np.flatnonzero(widths == width)
+                for text, middle, vectors in space.passages(at, term, first, int(width)):
+                    near = unit(vectors) @ items[sought].T
+                    p, i = np.nonzero(near >= NEAR)
+                    near, i, text, middle = near[p, i], sought[i], text[p], middle[p]
+                    left, right = np.maximum(first[text], middle - reach[i]), np.minimum(first[text + 1], middle + reach[i])
+                    enough = _own_words(held, i * len(space.terms), term, np.searchsorted(at, left), np.searchsorted(at, right)) >= needed[i]
+                    for t, k, a, b, near_by in zip(*(v[enough].tolist() for v in (text, i, left, right, near)), strict=True):
+                        item, own = space.items[k], codes[a:b].tolist()
+                        if len(item.words.intersection(own)) < len(item.words) - (1 - OVERLAP) * len(item.codes) - 1e-9:
+                            continue
+                        overlap = common_subsequence(item.codes, own) / len(item.codes)
+                        if overlap >= OVERLAP:
+                            answer = common_subsequence(item.answer, own) / len(item.answer)
+                            if answer >= ANSWER_OVERLAP:
+                                best[t, k] = max(best.get((t, k), (0.0, 0.0, 0.0)), (overlap, answer, near_by))
             rows = pa.array([t for t, _ in best], pa.int64())
             values = [pa.array([v[k] for v in best.values()], pa.float64()) for k in range(3)]
             ids = pa.array([space.items[i].item_id for _, i in best], pa.int64())

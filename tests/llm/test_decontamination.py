@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 from churnmart.llm.decontamination import common_subsequence, drop_leaks, leaks
 from tests.llm.conftest import ODD
 
@@ -27,3 +29,15 @@ def test_copies_and_paraphrases_are_found_and_the_rest_is_left_alone(make_docs,
     kept = drop_leaks(docs, benchmark)
     assert kept.columns == docs.columns and kept.count() == len(rows) - len(expected)
     assert leaks(docs.limit(0), benchmark).count() == leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_copies_of_short_items_are_found_among_other_words_of_the_benchmark(make_docs, spark, prose):
+    items = [(k, prose(k, 16)) for k in range(60)]
+    others = [w for k in range(60, 160) for w in prose(k, 16).split()]
+    benchmark = spark.createDataFrame([*items, *((k, " ".join(others[(k - 60) * 16 :][:16])) for k in range(60, 160))], "item_id long, text string")
+    rows = []
+    for k, item in items:
+        around = random.Random(k).sample(others, 120)
+        rows.append((k, " ".join([*around[: 50 + k % 32], item, *around[50 + k % 32 :]])))
+    found = {(r.doc_id, r.item_id) for r in leaks(make_docs(rows), benchmark).collect()}
+    assert found == {(k, k) for k, _ in items}

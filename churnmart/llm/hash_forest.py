@@ -20,10 +20,12 @@ from churnmart.llm.common import read, stored
 
 TREES = 40
 CANDIDATES = 2_048  # in each tree, at least
+SHARE = 100  # and at least one in so many of the vectors, as a fixed number finds fewer neighbours the more there are
 NEIGHBOURS = 5
 QUERY_STEP = 50  # vectors whose id this divides are queries
 BITS = 64
 RANGE_ROWS = 100_000  # rows of a tree that one task holds
+RANGE_NODES = 16  # and at least so many times a query's candidates
 
 
 def _usable(vector: Column) -> Column:
@@ -74,6 +76,7 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = NEIGHBOURS, trees
 
     ``vectors`` has ``vec_id`` and ``embedding``. Equal vectors are indexed once,
     with their smallest ids, so that a vector of many rows costs what one does.
+    Each tree gives at least ``candidates`` vectors, and more in a large index.
     Ties go to the smaller id. Null or zero vectors, those with null or
     non-finite components, null ids, and vectors of another length than most
     take no part. Rows that repeat an id and vector count as one.
@@ -102,6 +105,8 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = NEIGHBOURS, trees
     queries = stored(valid.where("is_query").select(F.col("vec_id").alias("query_id"), "h1", "h2"), "queries")
     asked = queries.select("h1", "h2").distinct().withColumn("asked", F.lit(True))
     index = stored(distinct.join(asked, ["h1", "h2"], "left").withColumn("asked", F.coalesce("asked", F.lit(False))), "vectors")
+    indexed = index.count()
+    least = max(candidates, indexed // SHARE)
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,7 +132,7 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = NEIGHBOURS, trees
             low, high = np.searchsorted(tree, [t, t + 1])
             own = table.slice(low, high - low)
             x = np.frombuffer(b"".join(own["vector"].to_pylist())).reshape(-1, width)
-            found = list(_search(codes[low:high], x, np.flatnonzero(asked[low:high]), count, candidates))
+            found = list(_search(codes[low:high], x, np.flatnonzero(asked[low:high]), count, least))
             query = np.repeat([q for q, _, _ in found], [len(b) for _, b, _ in found])
             best = own.take(np.concatenate([b for _, b, _ in found]))
             of = own.select(["h1", "h2"]).take(query)
@@ -135,7 +140,7 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = NEIGHBOURS, trees
                 {"h1": of["h1"], "h2": of["h2"], "c1": best["h1"], "c2": best["h2"], "ids": best["ids"], "score": np.concatenate([s for _, _, s in found])}
             ).combine_chunks().to_batches()
 
-    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), index.count() * trees // RANGE_ROWS)
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), indexed * trees // max(RANGE_ROWS, RANGE_NODES * least))
     found = (
         index.mapInArrow(plant, "tree int, code long, vector binary, h1 long, h2 long, ids array<long>, asked boolean")
         .repartitionByRange(ranges, "tree", "code")

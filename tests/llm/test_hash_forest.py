@@ -32,6 +32,16 @@ def test_recall_ties_and_invalid_vectors(spark):
     assert (found.groupby("query_id")["rank"].max() == 5).all()
 
 
+def test_candidates_grow_with_the_index(spark):
+    r = np.random.default_rng(4)
+    rows = [(i, v) for i, v in enumerate(r.standard_normal((20_000, 16)).astype(np.float32).tolist())]
+    vectors = spark.createDataFrame([(*row, None) for row in rows], SCHEMA)
+    found = nearest(vectors, F.col("vec_id") % 500 == 0, candidates=10).toPandas()
+    got = found.groupby("query_id").vec_id.apply(set).to_dict()
+    want = dict(exact(rows, range(0, 20_000, 500), 5))
+    assert sum(len(got[q] & set(want[q])) for q in want) >= 0.9 * 5 * len(want)
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], None), (1, [1.0, 1.0], None)], SCHEMA)
     assert [tuple(r)[:3] for r in nearest(few, F.col("vec_id") == 0).collect()] == [(0, 1, 1)]

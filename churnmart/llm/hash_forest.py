@@ -24,8 +24,7 @@ SHARE = 100  # and at least one in so many of the vectors, as a fixed number fin
 NEIGHBOURS = 5
 QUERY_STEP = 50  # vectors whose id this divides are queries
 BITS = 64
-RANGE_ROWS = 100_000  # rows of a tree that one task holds
-RANGE_NODES = 16  # and at least so many times a query's candidates
+RANGE_NODES = 16  # a task holds so many times a query's candidates, as it sees no others
 
 
 def _usable(vector: Column) -> Column:
@@ -140,7 +139,7 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = NEIGHBOURS, trees
                 {"h1": of["h1"], "h2": of["h2"], "c1": best["h1"], "c2": best["h2"], "ids": best["ids"], "score": np.concatenate([s for _, _, s in found])}
             ).combine_chunks().to_batches()
 
-    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), indexed * trees // max(RANGE_ROWS, RANGE_NODES * least))
+    ranges = max(1, indexed * trees // (RANGE_NODES * least))
     found = (
         index.mapInArrow(plant, "tree int, code long, vector binary, h1 long, h2 long, ids array<long>, asked boolean")
         .repartitionByRange(ranges, "tree", "code")

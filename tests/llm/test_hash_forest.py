@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from churnmart.llm.hash_forest import nearest
@@ -42,7 +43,17 @@ def test_candidates_grow_with_the_index(spark):
     assert sum(len(got[q] & set(want[q])) for q in want) >= 0.9 * 5 * len(want)
 
 
-def test_few_and_no_vectors(spark):
+@pytest.mark.parametrize("partitions", ["8", "200"])
+def test_few_and_no_vectors(spark, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        _few_and_no_vectors(spark)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def _few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], None), (1, [1.0, 1.0], None)], SCHEMA)
     assert [tuple(r)[:3] for r in nearest(few, F.col("vec_id") == 0).collect()] == [(0, 1, 1)]
     assert nearest(few.limit(0), F.col("vec_id") == 0).count() == 0

@@ -30,6 +30,8 @@ POSTED = COORDINATES - AGREE + 1
 SLOTS = 1 << 18
 # Members of a posting list that one task compares with the others.
 BLOCK = 4_096
+# Pairs whose signatures a task compares at once.
+PAIRS = 1 << 18
 
 _ORDERS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) + np.uint64(977)) | np.uint64(1)
 
@@ -153,6 +155,60 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int,
     return pairs.where(100 * both >= percent * (F.size("codes_a") + F.size("codes_b") - both)).select("a", "b")
 
 
+def _further(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of one posting list that are not joined yet and agree in enough coordinates.
+
+    One of the two has another root than the list's typical set, so only such
+    sets are compared with the whole list, of which each task holds a block.
+    Coordinates are compared by their last eight bits, which at most lets a few more pairs through.
+    """
+    mixed = members.where("root != of").select("token").distinct()
+    short = F.transform("signature", lambda x: (F.pmod(x, F.lit(256)) - 128).cast("tinyint"))
+    rows = members.join(mixed, "token", "left_semi").join(sets.select("node", short.alias("codes")), "node")
+    rows = rows.select("token", "node", "n", F.xxhash64("root").alias("root"), (F.col("root") != F.col("of")).alias("apart"), "blocks", "codes")
+    held = rows.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).withColumn("asked", F.lit(False))
+    asked = rows.where("apart").withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))).withColumn("asked", F.lit(True))
+    dealt = held.unionByName(asked).select("token", "block", "asked", "node", "n", "root", "codes")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            token, block = (batch.column(c).to_numpy() for c in ("token", "block"))
+            last = np.flatnonzero((token != token[-1]) | (block != block[-1]))
+            start = int(last[-1]) + 1 if len(last) else 0  # the last list may go on in the next batch
+            if start:
+                yield from near([*rest, batch.slice(0, start)])
+                rest = []
+            rest.append(batch.slice(start))
+        yield from near(rest)
+
+    def near(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not parts:
+            return
+        rows = pa.Table.from_batches(parts).combine_chunks()
+        token, block, is_asked, n, root = (rows.column(c).to_numpy() for c in ("token", "block", "asked", "n", "root"))
+        codes = rows.column("codes").chunk(0).flatten().to_numpy().reshape(-1, COORDINATES)
+        group = np.cumsum(np.concatenate(([0], (token[1:] != token[:-1]) | (block[1:] != block[:-1]))))
+        one = np.flatnonzero(is_asked)
+        first = np.searchsorted(group, group[one])
+        size = np.searchsorted(group, group[one], "right") - first
+        step = np.searchsorted(np.cumsum(size), np.arange(0, size.sum() + PAIRS, PAIRS), "right")
+        for low, high in zip(step[:-1], step[1:], strict=True):
+            some = size[low:high]
+            a = np.repeat(one[low:high], some)
+            b = np.repeat(first[low:high] - np.cumsum(some) + some, some) + np.arange(some.sum())
+            fits = ~is_asked[b] & (root[a] != root[b]) & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b]))
+            a, b = a[fits], b[fits]
+            agree = (codes[a] == codes[b]).sum(axis=1) >= AGREE
+            node = rows.column("node").combine_chunks()
+            yield pa.RecordBatch.from_arrays([node.take(pa.array(x[agree])) for x in (a, b)], ["a", "b"])
+
+    found = dealt.repartition("token", "block").sortWithinPartitions("token", "block").mapInArrow(compare, "a binary, b binary")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_sets(docs: DataFrame, sets: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
     """``node`` and ``root`` for each set that is linked with another one.
 
@@ -175,13 +231,8 @@ def near_sets(docs: DataFrame, sets: DataFrame, percent: int = PERCENT, shingle:
     joined = shared.join(named("node"), "node", "left").join(named("typical"), "typical", "left")
     joined = joined.select("token", "node", "n", root("node_root").alias("root"), root("typical_root").alias("of"), F.expr(f"1 + members div {BLOCK}").alias("blocks"))
     joined = stored(joined, "rooted-postings")
-    apart = joined.where("root != of").select(
-        "token", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"), F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block")
-    )
-    others = joined.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    fits = F.expr(f"root != root_a AND 100 * least(n, n_a) >= {percent} * greatest(n, n_a)")
-    rest = apart.join(others, ["token", "block"]).where(fits).select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-    more = _confirmed(stored(_alike(rest, sets).select("a", "b"), "further-pairs"), docs, sets, percent, shingle)
+    more = stored(_further(joined, sets, percent), "further-pairs")
+    more = _confirmed(more, docs, sets, percent, shingle)
     return stored(components(near.unionByName(stored(more, "links"))), "set-roots")
 
 

@@ -146,9 +146,12 @@ def promote_dimensions(
     extract_filter=None,
     category_map: DataFrame | None = None,
     collation: str | None = None,
+    core: DataFrame | None = None,
 ) -> LoadReport:
     """Insert new members of the five dimensions; stored members keep their keys and values.
 
+    ``core`` gives the extract rows to take members from instead of the source's.
+
     ``collation`` (such as UNICODE_CI_AI) makes customer ids equal under it one member.
     """
     spark = wh.spark
@@ -161,7 +164,8 @@ def promote_dimensions(
         r = read_tolerant(spark, source_root, role, table)
         return r.frame if r.status == "ok" else None
 
-    core = opt("core") or opt("fallback")
+    if core is None:
+        core = opt("core") or opt("fallback")
     if core is not None and extract_filter is not None:
         core = core.where(extract_filter)
     report = LoadReport()
@@ -219,6 +223,17 @@ def _link_keys(
     return add
 
 
+def checked_fact(wh: Warehouse, keyed: DataFrame) -> DataFrame:
+    """Keyed fact rows stored with their place, once it is sure that every key has its member."""
+    path = scratch_path(wh.spark, "fact")
+    tag_positions(fact_columns(keyed).drop("fact_sk")).write.parquet(path)
+    keyed = wh.spark.read.parquet(path)
+    missing = foreign_key_report(keyed, dimension_tables(wh)).where(F.col("missing_rows") > 0).collect()
+    if missing:
+        raise ForeignKeyError(f"fact rows with unknown keys: {[(r.key_column, r.missing_rows) for r in missing]}")
+    return keyed
+
+
 def promote_fact(
     wh: Warehouse,
     source_root: str,
@@ -257,20 +272,74 @@ def promote_fact(
     if linked:
         # Hot service tuples are judged on the rows' own values, before any join.
         keyed = _link_keys(wh, source_root, names, hot, hot_tuples(rows, SERVICE_COLUMNS), category_map)(keyed)
-    path = scratch_path(spark, "fact")
-    tag_positions(fact_columns(keyed).drop("fact_sk")).write.parquet(path)
-    keyed = spark.read.parquet(path)
-    missing = foreign_key_report(keyed, dimension_tables(wh)).where(F.col("missing_rows") > 0).collect()
-    if missing:
-        raise ForeignKeyError(f"fact rows with unknown keys: {[(r.key_column, r.missing_rows) for r in missing]}")
+    keyed = checked_fact(wh, keyed)
     written = [r[0] for r in keyed.select(PARTITION).distinct().collect()]  # one row per snapshot date
     numbered = assign_keys(keyed, "fact_sk", wh.fact_key_start(written))
     report = LoadReport()
     report.rows["fact_churn"] = wh.write_partitions("fact_churn", numbered, written)
+    wh.refresh_kpis(written)
+    wh.register_views()
+    return report
+
+
+def load_delivery(
+    wh: Warehouse, raw: DataFrame, delivery: str, source_root: str, sources: dict[str, str | None] | None = None
+) -> LoadReport:
+    """Add a delivery of extract rows to staging and the star; rows stored earlier for the same dates stay.
+
+    ``delivery`` names it: one that is loaded again, or after a stop, adds nothing
+    twice. New dimension members are stored before the facts that point to them.
+    Only dates and months with rows in the delivery change.
+    """
+    wh.create()
+    cleaned = clean_extract(raw)
+    staged = wh.append_once("stg_churn", lambda: staging_rows(cleaned), delivery)
+    if "source_file" in raw.columns and "sheet_row" in raw.columns:
+        wh.append_once("quarantine", lambda: quarantine_rows_of(raw, with_date_key=True), delivery)
+    report = LoadReport(notes={"dates": staged.dates})
+    report.rows["stg_churn"] = staged.row_count
+
+    def facts() -> DataFrame:
+        report.rows.update(promote_dimensions(wh, source_root, sources, core=raw).rows)
+        rows = cleaned.select("customer_id", PARTITION, *MEASURES)
+        keyed = attach_customer_keys(rows, wh.table("dim_customer"), hot_keys(rows, "customer_id"))
+        return assign_keys(checked_fact(wh, keyed), "fact_sk", wh.fact_key_start([]))
+
+    report.rows["fact_churn"] = wh.append_once("fact_churn", facts, delivery).row_count
+    wh.refresh_kpis(staged.dates)
     wh.register_views()
     return report
 
 
+def erase_customers(wh: Warehouse, ids: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Remove customers from staging, quarantine, fact and dimension; a row per table says what was stored, removed and left.
+
+    ``ids`` holds their ``customer_id`` in any spelling: letter case and white
+    space around it don't matter, and a blank id names nobody. Quarantined rows
+    carry no id, so ``extracts`` tells which sheet rows are theirs. Facts go before
+    the members that they point to, so a stop leaves no fact without its member.
+    """
+    person = F.lower(strip_ws("customer_id"))
+    gone = ids.select(person.alias("person")).where("person != ''").distinct()
+    spelt = lambda rows, *columns: rows.withColumn("person", person).join(gone, "person", "left_semi").select(*columns).distinct()
+    theirs = {
+        "stg_churn": spelt(wh.table("stg_churn"), "customer_id"),
+        "quarantine": spelt(extracts, "source_file", "sheet_row"),
+        "fact_churn": spelt(wh.table("dim_customer"), "customer_sk"),
+        "dim_customer": spelt(wh.table("dim_customer"), "customer_sk"),
+    }
+    counts, dates = [], set()
+    for name, rows in theirs.items():
+        path = scratch_path(wh.spark, f"erased-{name}")
+        rows.write.parquet(path)
+        before, removed, touched = wh.delete_rows(name, wh.spark.read.schema(rows.schema).parquet(path))
+        dates |= set(touched) if name == "fact_churn" else set()
+        counts.append((name, before, removed, wh.table(name).count()))
+    wh.refresh_kpis(sorted(dates))
+    wh.register_views()
+    return wh.spark.createDataFrame(counts, "table_name string, rows_before long, rows_removed long, rows_after long")
+
+
 def promote(
     wh: Warehouse,
     source_root: str,

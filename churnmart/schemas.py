@@ -159,4 +159,21 @@ QUARANTINE = _struct(
     ("reason", T.StringType()),
 )
 
+# Monthly KPIs as stored, by month; ledger of the deliveries whose rows a table holds.
+MONTHLY_KPIS = _struct(
+    ("churned_customers", T.LongType()),
+    ("total_customers", T.LongType()),
+    ("churn_rate_pct", T.DoubleType()),
+    ("avg_monthly_charges", T.DoubleType()),
+    ("year", T.IntegerType()),
+    ("month", T.IntegerType()),
+)
+DELIVERIES = _struct(
+    ("delivery", T.StringType()),
+    ("table_name", T.StringType()),
+    ("folder", T.StringType()),
+    ("row_count", T.LongType()),
+    ("dates", T.ArrayType(T.IntegerType())),
+)
+
 STAGING_COLUMNS = [f.name for f in STAGING.fields]

@@ -3,6 +3,9 @@
 Tables live under one root folder (a shared file system or object store).
 Staging and the fact are partitioned by ``date_sk`` and written with dynamic
 partition overwrite, so loading a snapshot date replaces exactly that date.
+Deliveries that only add rows are noted in a ledger, which keeps a repeated
+delivery from adding them twice. The monthly KPIs are stored by month, and only
+months whose facts change are written again.
 Dimensions are insert-only: new members are found with a NULL-safe anti-join
 on the natural key, numbered after the stored maximum and appended, so a
 stored key never changes. One writer per warehouse is assumed.
@@ -10,19 +13,23 @@ stored key never changes. One writer per warehouse is assumed.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnmart.operators.dedup import anti_join_null_safe
 from churnmart.operators.dimensions import DIMENSIONS, TIME, DimensionSpec
 from churnmart.operators.keys import assign_keys, stable_order, stored_max, tag_positions
-from churnmart.schemas import FACT_CHURN, QUARANTINE, STAGING
-from churnmart.session import checkpoint_dir
+from churnmart.operators.kpis import KPI_COLUMNS, churn_kpis
+from churnmart.schemas import DELIVERIES, FACT_CHURN, MONTHLY_KPIS, QUARANTINE, STAGING
+from churnmart.session import checkpoint_dir, scratch_path
+from churnmart.sources.files import move_files
 
 PARTITION = "date_sk"
 QUARANTINE_TABLE = T.StructType([*QUARANTINE.fields, T.StructField(PARTITION, T.IntegerType(), True)])
@@ -33,7 +40,11 @@ TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     **{d.name: (d.schema, []) for d in DIMENSIONS},
     "fact_churn": (FACT_CHURN, [PARTITION]),
     "quarantine": (QUARANTINE_TABLE, [PARTITION]),
+    "monthly_kpis": (MONTHLY_KPIS, ["year", "month"]),
+    "deliveries": (DELIVERIES, []),
 }
+# Rows without content mark partitions that were written empty; reads leave them out.
+CONTENT = {"quarantine": "reason IS NOT NULL", "monthly_kpis": "total_customers > 0"}
 KPI_VIEW = "vw_churn_kpis"
 
 # The monthly KPI view over the stored fact and calendar. Rates and means are
@@ -89,7 +100,7 @@ class Warehouse:
         """A stored table, read with its declared schema (so an empty table reads fine)."""
         schema, _ = TABLES[name]
         rows = self.spark.read.schema(schema).parquet(self.path(name))
-        return rows.where("reason IS NOT NULL") if name == "quarantine" else rows
+        return rows.where(CONTENT[name]) if name in CONTENT else rows
 
     def create(self) -> None:
         """Create every table that is absent, and (re)register the tables and the KPI view."""
@@ -154,6 +165,75 @@ class Warehouse:
         marks = marks.select(*[(F.col(f.name) if f.name == PARTITION else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
         return self.write_partitions("quarantine", conform(df, schema).unionByName(marks), dates)
 
+    def append_once(self, name: str, build: Callable[[], DataFrame], delivery: str) -> Row:
+        """Add a delivery's rows to a table partitioned by date, once however often this is called.
+
+        The rows are written beside the tables first and noted in the ledger; then
+        their files are moved to their dates, where stored files stay as they are. A
+        call after a stop moves the files that are left. ``build`` is only called
+        for rows that are not noted yet. Returns the ledger's row.
+        """
+        noted = (F.col("delivery") == delivery) & (F.col("table_name") == name)
+        entry = self.table("deliveries").where(noted).first()
+        if entry is None:
+            schema, parts = TABLES[name]
+            folder = self.path(f"_delivered/{uuid.uuid4().hex}")
+            seen = Observation()
+            rows = conform(build(), schema).hint("rebalance", PARTITION)
+            rows = rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set(PARTITION).alias("dates"))
+            rows.write.partitionBy(*parts).parquet(folder)
+            found = seen.get
+            entry = Row(delivery=delivery, table_name=name, folder=folder, row_count=found.get("rows", 0), dates=sorted(found.get("dates", [])))
+            self.spark.createDataFrame([entry], DELIVERIES).coalesce(1).write.mode("append").parquet(self.path("deliveries"))
+        move_files(self.spark, entry.folder, self.path(name))
+        return entry
+
+    def delete_rows(self, name: str, gone: DataFrame) -> tuple[int, int, list[int]]:
+        """Remove the rows that match ``gone`` in all its columns, and say how many were stored, how many went, and from which dates.
+
+        Only dates that lose rows are written again; a table without dates is
+        written as a whole, from a copy in the scratch folder. Every other file stays.
+        """
+        stored, keys = self.table(name), gone.columns
+        _, parts = TABLES[name]
+        before = stored.count()
+        day = F.col(PARTITION) if parts else F.lit("all")
+        lost = {r[0]: r[1] for r in stored.join(gone, keys, "left_semi").groupBy(day).count().collect()}  # a row per date
+        dates = sorted(lost)
+        if not lost:
+            return before, 0, []
+        touched = stored.where(F.col(PARTITION).isin(dates)) if parts else stored
+        path = scratch_path(self.spark, f"kept-{name}")
+        touched.join(gone, keys, "left_anti").select(*stored.columns).write.parquet(path)
+        kept = self.spark.read.schema(stored.schema).parquet(path)
+        if not parts:
+            kept.write.mode("overwrite").parquet(self.path(name))
+        elif name == "quarantine":
+            self.write_quarantine(kept, dates)
+        else:
+            left = [r[0] for r in kept.select(PARTITION).distinct().collect()]
+            self.write_partitions(name, kept, left)
+            for date in set(dates) - set(left):  # dates of which nothing is left
+                kept.drop(PARTITION).limit(0).write.mode("overwrite").parquet(f"{self.path(name)}/{PARTITION}={date}")
+        return before, sum(lost.values()), dates if parts else []
+
+    def refresh_kpis(self, dates: list[int]) -> None:
+        """Store the monthly KPIs of the months of ``dates`` again; other months stay untouched."""
+        months = sorted({d // 100 for d in dates})
+        if not months:
+            return
+        fact = self.table("fact_churn").where(F.expr(f"{PARTITION} div 100").isin(months))  # only these months' files are read
+        all_months = self.spark.createDataFrame([(m // 100, m % 100) for m in months], "year int, month int")
+        values = all_months.join(churn_kpis(fact, self.table("dim_time")), ["year", "month"], "left").fillna(0, ["total_customers"])
+        (
+            conform(values.select(*KPI_COLUMNS, "year", "month"), MONTHLY_KPIS)
+            .coalesce(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year", "month")
+            .parquet(self.path("monthly_kpis"))
+        )
+
     def insert_new_members(self, spec: DimensionSpec, candidates: DataFrame, collation: str | None = None) -> int:
         """Append candidates whose natural key (NULL equal to NULL) is not stored yet.
 

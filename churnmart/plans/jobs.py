@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnmart.functions import date_parts, strip_ws
+from churnmart.functions import date_key, date_parts, strip_ws
 from churnmart.operators import dimensions as dims
 from churnmart.operators.cleaning import clean_extract, core_mapping, has_snapshot_date, staging_rows
 from churnmart.operators.dedup import hot_keys, hot_tuples, left_lookup
@@ -37,7 +37,7 @@ from churnmart.plans.quality import quarantine_rows_of
 from churnmart.schemas import SERVICE_COLUMNS
 from churnmart.session import scratch_path
 from churnmart.sources.tables import SOURCES, choose_core, read_table, read_tolerant
-from churnmart.sources.workbooks import ERROR, readable_rows, scan_extracts, snapshot_from_folder
+from churnmart.sources.workbooks import ERROR, list_names, readable_rows, scan_extracts, snapshot_from_folder
 from churnmart.sources.warehouse import (
     PARTITION,
     ForeignKeyError,
@@ -123,7 +123,8 @@ def load_workbooks(wh: Warehouse, folder: str, quarantine: bool = True) -> LoadR
     once. Its snapshot date is the last day of the month named by its YYYY-MM
     folder. Files that cannot be read to the end, have no known header or lie
     outside such a folder are listed in the report's notes with the reason;
-    none of their rows is staged and the others are loaded.
+    none of their rows is staged and the others are loaded. The note ``files`` is a
+    DataFrame that says what each workbook brought (see ``workbook_accounts``).
     """
     spark = wh.spark
     path = scratch_path(spark, "workbooks")
@@ -136,9 +137,31 @@ def load_workbooks(wh: Warehouse, folder: str, quarantine: bool = True) -> LoadR
     report = load_staging(wh, readable_rows(read).where(dated), quarantine=quarantine)
     report.notes["unreadable"] = [tuple(r) for r in failed.orderBy("source_file").limit(LISTED_FILES).collect()]
     report.notes["unreadable_files"] = failed.count()
+    report.notes["files"] = workbook_accounts(list_names(spark, folder), read)
     return report
 
 
+def workbook_accounts(names: DataFrame, scan: DataFrame) -> DataFrame:
+    """One row per workbook: its status, snapshot date and the sums of the rows it brought to staging.
+
+    A workbook is ``unreadable``, has ``no_month`` in its path or is ``loaded``, also
+    if it has no rows. ``scan`` holds the stored rows of the scan, so no file is decoded again.
+    """
+    failed = scan.where(F.col(ERROR).isNotNull()).select("source_file", F.lit(True).alias("failed")).distinct()
+    sums = clean_extract(readable_rows(scan).where("snapshot_date IS NOT NULL")).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("loaded_rows"),
+        F.count("customer_id").alias("filled_ids"),
+        F.sum(F.col("churn_flag").cast("long")).alias("churned_rows"),
+        F.sum("monthly_charges").cast("decimal(20,2)").alias("monthly_charges"),
+    )
+    month = snapshot_from_folder(F.col("source_file"))
+    status = F.when(F.col("failed"), "unreadable").when(month.isNull(), "no_month").otherwise("loaded")
+    found = names.join(failed, "source_file", "left").join(sums, "source_file", "left")
+    figures = ["loaded_rows", "filled_ids", "churned_rows", "monthly_charges"]
+    found = found.select("source_file", status.alias("status"), F.when(status == "loaded", date_key(month)).alias(PARTITION), *figures)
+    return found.fillna(0, figures)
+
+
 def promote_dimensions(
     wh: Warehouse,
     source_root: str,

@@ -340,6 +340,7 @@ def _core(spark, rows):
 
 
 def test_fact_keys_stay_distinct_and_complete_over_two_deliveries_and_changed_splits(spark, tiny):
+    import os
     import shutil
 
     from churnmart.plans import jobs
@@ -349,7 +350,9 @@ def test_fact_keys_stay_distinct_and_complete_over_two_deliveries_and_changed_sp
     wh = Warehouse(spark, scratch_path(spark, "test-deliveries"))
     for month, split in (("2024-01-31", "64k"), ("2024-02-29", "128m")):
         folder = scratch_path(spark, "test-delivery").removeprefix("file:")
-        shutil.copytree(tiny, folder)
+        os.makedirs(folder)
+        for table in os.listdir(tiny):
+            shutil.copyfile(f"{tiny}/{table}", f"{folder}/{table}")
         core = spark.read.parquet(f"{tiny}/churn_extracts.parquet").where(F.col("snapshot_date") == month)
         core.repartition(5).write.mode("overwrite").parquet(f"{folder}/month")
         spark.conf.set("spark.sql.files.maxPartitionBytes", split)

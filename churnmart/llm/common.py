@@ -25,16 +25,28 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows written once to the shared scratch folder and read back.
+    """The rows written once to the shared scratch folder and read back, by tasks that know this package.
 
     Later steps then start from files that no lost executor can take along.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    ship_package(spark, churnmart)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """The names, with underscores added to those that ``df`` has a column of in any letter case."""
+    taken = {c.lower() for c in df.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        found.append(name)
+    return found
+
+
 def release(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of steps whose results are stored.
 
@@ -102,8 +114,8 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, limit: int = FIT_DO
     """Documents to fit a classifier on: text and label of at most ``limit`` labelled rows.
 
     Held-out documents and null labels are left out. Beyond the limit, the rows
-    are those whose ids have the smallest hashes. Repeated texts count once, so
-    that copies add no weight.
+    are those whose ids have the smallest hashes. Repeated texts count once, with
+    their largest label, so that copies add no weight.
     """
     chosen = (
         labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -116,6 +128,6 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, limit: int = FIT_DO
         docs.select("doc_id", "text")
         .where("text IS NOT NULL")
         .join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))  # at most `limit` ids
-        .select("text", "label")
-        .dropDuplicates(["text"])
+        .groupBy("text")
+        .agg(F.max("label").alias("label"))
     )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmart.llm import words
-from churnmart.llm.common import read, text_slices
+from churnmart.llm.common import read, text_slices, unused
 
 HALF = 32  # words; the passages that terms are weighted by
 LEAST_WIDTH = 8  # words of the shortest passages that are searched
@@ -274,9 +274,15 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that hold no benchmark item."""
-    found = leaks(docs, benchmark).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """The documents, with all their columns, that hold no benchmark item.
+
+    A row goes for its own text only: others with the same id, or without one, stay.
+    Null and empty texts hold nothing and stay.
+    """
+    name = unused(docs, "leaking")[0]
+    row = F.struct("doc_id", F.xxhash64("text").alias("hash"))
+    found = leaks(docs.select(row.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(found, row.eqNullSafe(F.col(name)), "left_anti")
 
 
 def leaks_query(spark: SparkSession, folder: str) -> DataFrame:

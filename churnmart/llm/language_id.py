@@ -19,6 +19,7 @@ from churnmart.llm.common import held_out, read, text_slices
 
 DICTIONARY_BYTES = 110_000  # sample text for a language
 SAMPLE_DOCUMENTS = 150  # documents that a language's sample is taken from at most
+SAMPLE_CHARACTERS = 11_000  # of each of these; the rest of a longer text is left out of the sample
 BLOCK = 4_000  # bytes coded at a time: within a longer block a text would serve as its own dictionary
 LEVEL, SHORT_LEVEL = 5, 19
 SHORT = 400  # shorter texts are coded with the slower, closer level
@@ -37,12 +38,18 @@ def has_letter(text: str) -> bool:
 
 
 def learn(docs: DataFrame) -> dict[str, bytes]:
-    """Sample text for each language of the documents that are not held out."""
-    usable = docs.where(
-        F.col("text").isNotNull() & F.col("lang").isNotNull() & ~held_out(F.col("doc_id")) & (F.octet_length("text") <= DICTIONARY_BYTES)
-    )
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text")
-    rows = usable.select("lang", "text", F.row_number().over(order).alias("n")).where(F.col("n") <= SAMPLE_DOCUMENTS).collect()
+    """Sample text for each language of the documents that are not held out.
+
+    The documents are those whose ids have the smallest hashes. Only hashes small
+    enough for about twice as many documents as are wanted leave their task.
+    """
+    usable = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
+    usable = usable.select("lang", F.xxhash64("doc_id").alias("hash"), F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
+    sizes = usable.groupBy(F.col("lang").alias("of")).agg(F.count(F.lit(1)).alias("documents"))
+    low = F.col("hash").cast("double") / 2.0**64 + 0.5 <= 2.0 * SAMPLE_DOCUMENTS / F.col("documents")
+    order = Window.partitionBy("lang").orderBy("hash", "text")
+    drawn = usable.join(F.broadcast(sizes), F.col("lang") == F.col("of")).where(low)  # one row per language
+    rows = drawn.select("lang", "text", F.row_number().over(order).alias("n")).where(F.col("n") <= SAMPLE_DOCUMENTS).collect()
     samples: dict[str, list[bytes]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.n)):
         samples.setdefault(row.lang, []).append(letters(row.text))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnmart.llm.common import read, release, stored, text_slices
+from churnmart.llm.common import read, release, stored, text_slices, unused
 from churnmart.llm.components import components
 
 SHINGLE, RADIUS = 3, 2
@@ -208,9 +208,10 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int =
     """One row, with all its columns, of each component: that with the smallest id, then text hash."""
     ids = docs.select("text", F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc_id"))
     kept = near_duplicates(ids, shingle, radius).where("doc_id = component_id").select("doc_id.*").distinct()
-    kept = kept.select(F.col("doc_id").alias("_id"), F.col("hash").alias("_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(kept, same).dropDuplicates(["_id", "_hash"]).select(*docs.columns)
+    of, hashed = unused(docs, "of", "hashed")
+    kept = kept.select(F.col("doc_id").alias(of), F.col("hash").alias(hashed))
+    same = F.col("doc_id").eqNullSafe(F.col(of)) & (F.xxhash64("text") == F.col(hashed))
+    return docs.join(kept, same).dropDuplicates([of, hashed]).select(*docs.columns)
 
 
 def near_duplicates_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmart.llm import words
-from churnmart.llm.common import read, release, stored, text_slices
+from churnmart.llm.common import read, release, stored, text_slices, unused
 from churnmart.llm.words import mix
 
 WINDOW = 20
@@ -151,11 +151,11 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW, respace: bool = False)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, own in text_slices(batches):
             rows = []
-            for text, rare, early, original in zip(own, part.column("lone"), part.column("firsts"), part.column("original").to_pylist(), strict=True):
+            for text, rare, known, is_first in zip(own, part.column(lone), part.column(early), part.column(original).to_pylist(), strict=True):
                 split = (text or b"").split()
                 late = _open_windows(len(split), _array(rare), width)
-                if original:
-                    late = np.setdiff1d(late, _array(early), assume_unique=True)
+                if is_first:
+                    late = np.setdiff1d(late, _array(known), assume_unique=True)
                 change = np.bincount(late, minlength=len(split) + 1) - np.bincount(late + width, minlength=len(split) + 1)
                 keep = np.cumsum(change[: len(split)]) == 0
                 left = int(keep.sum())
@@ -168,9 +168,11 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW, respace: bool = False)
     others = [f for f in docs.schema if f.name not in ("n_words", "n_removed")]
     names = [f.name for f in others] + ["n_words", "n_removed"]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others) + ", n_words long, n_removed long"
-    whole = docs.select(*[F.col(f"`{f.name}`") for f in others], F.xxhash64("doc_id", "text").alias("_row"))
-    originals = originals.withColumn("original", F.lit(True))
-    return whole.join(originals, "_row", "left").join(firsts, "_row", "left").mapInArrow(cut, schema)
+    row, lone, original, early = unused(docs, "_row", "lone", "original", "early")
+    whole = docs.select(*[F.col(f"`{f.name}`") for f in others], F.xxhash64("doc_id", "text").alias(row))
+    originals = originals.select(F.col("_row").alias(row), F.col("lone").alias(lone), F.lit(True).alias(original))
+    firsts = firsts.select(F.col("_row").alias(row), F.col("firsts").alias(early))
+    return whole.join(originals, row, "left").join(firsts, row, "left").mapInArrow(cut, schema)
 
 
 def _array(values: pa.Scalar) -> np.ndarray:

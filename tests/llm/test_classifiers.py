@@ -20,6 +20,15 @@ def test_languages(make_docs, prose):
     assert share > 0.97 and 0 < scores <= 1
 
 
+def test_a_language_with_only_long_texts_is_learned(make_docs, prose):
+    rows = [(i, prose(i, 40_000 if i < 3 else 50, "ka lo mi ren" if i < 3 else "sch ung eit ver")) for i in range(20)]
+    docs = make_docs(rows).withColumn("lang", F.when(F.col("doc_id") < 3, "long").otherwise("short"))
+    assert min(len(t) for _, t in rows[:3]) > language_id.DICTIONARY_BYTES
+    samples = language_id.learn(docs)
+    assert samples.keys() == {"long", "short"}
+    assert {r.lang_pred for r in language_id.identify(docs, samples).where("doc_id < 3").collect()} == {"long"}
+
+
 def test_texts_without_letters_have_no_language(make_docs):
     odd = make_docs([*ODD, (9, "12 !?")])
     found = {(r.doc_id, r.lang_pred) for r in language_id.identify(odd, {"aa": b"one two", "bb": b"eins zwei"}).collect()}

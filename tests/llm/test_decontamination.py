@@ -41,3 +41,13 @@ def test_copies_of_short_items_are_found_among_other_words_of_the_benchmark(make
         rows.append((k, " ".join([*around[: 50 + k % 32], item, *around[50 + k % 32 :]])))
     found = {(r.doc_id, r.item_id) for r in leaks(make_docs(rows), benchmark).collect()}
     assert found == {(k, k) for k, _ in items}
+
+
+def test_only_the_leaking_one_of_rows_with_the_same_or_no_id_goes(make_docs, spark, prose):
+    benchmark = spark.createDataFrame([(1, prose(1, 30))], "item_id long, text string")
+    leak, clean = f"{prose(5, 20)} {prose(1, 30)} {prose(6, 20)}", prose(7, 60)
+    docs = make_docs([(None, leak), (None, clean), (7, leak), (7, clean), (8, None), (9, clean)])
+    docs = docs.selectExpr("*", "1 AS _id", "2 AS leaking", "3 AS hash")
+    kept = drop_leaks(docs, benchmark)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(None, clean), (7, clean), (8, None), (9, clean)], key=str)

@@ -53,6 +53,7 @@ def test_components_match_comparison_of_all_pairs(make_docs, prose):
     expected = [(i, f"{p:016x}", lowest[r]) for (i, _), p, r in zip(rows, prints, root, strict=True)]
     docs = make_docs(rows)
     assert sorted(map(tuple, near_duplicates(docs).collect()), key=str) == sorted(expected, key=str)
+    docs = docs.selectExpr("*", "1 AS _id", "2 AS _hash", "3 AS of", "4 AS HASHED")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and kept.count() == len(set(root))
     assert near_duplicates(docs.limit(0)).count() == 0

@@ -27,7 +27,7 @@ def test_same_words_go_as_by_comparing_all_windows(make_docs, prose, width):
     passages = [prose(k, 15 + 6 * k) for k in range(8)] + ["so " * 45, "buy now " * 30]
     rows = [(i, f"{prose(i + 99, i % 37)} {passages[i % 10]}\n{prose(i + 999, 9)}\t{passages[i * 7 % 10]}") for i in range(100, 180)]
     rows += ODD + [(200, passages[3]), (201, passages[3]), (201, passages[3])]
-    docs = make_docs(rows)
+    docs = make_docs(rows).selectExpr("*", "1 AS _row", "2 AS original", "3 AS lone", "4 AS firsts", "5 AS Early")
     found = remove_repeats(docs, width, respace=True)
     assert found.columns == [*docs.columns, "n_words", "n_removed"]
     assert sorted((tuple(r) for r in found.select("doc_id", "text", "n_words", "n_removed").collect()), key=str) == expected(rows, width)

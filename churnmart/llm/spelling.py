@@ -27,7 +27,7 @@ SHORTEST, LEAST_USES, RATIO = 7, 2, 10
 DROPPED = 31
 # Words of one length that a task searches together, and the words that the cells' bounds are taken from.
 CELL, SAMPLE = 16_384, 4_096
-LEAF = 32
+LEAF = 128
 AXES = 32
 HELD = 500_000
 
@@ -104,19 +104,31 @@ def one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ahead + behind >= a.shape[1]
 
 
+def marks(counts: np.ndarray) -> np.ndarray:
+    """A bit for each axis with a letter, and one for each with two or more.
+
+    Words differ in no more bits than the sum of differences of their counts.
+    """
+    bits = np.concatenate([counts > 0, counts > 1], axis=1)
+    return np.packbits(bits, axis=1).view(np.uint64)[:, 0]
+
+
 def near_pairs(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all queries and points that are one edit apart; points are as long as queries or one letter longer."""
     radius = 2 if queries.shape[1] == points.shape[1] else 1
     asked, held = letter_counts(queries), letter_counts(points)
+    asked_marks, held_marks = marks(asked), marks(held)
     tree, leaves = grow(held, LEAF)
     found = [np.zeros((2, 0), np.int64)]
     for leaf, some, _ in reach(tree, asked, radius):
         members = leaves[leaf]
-        step = max(1, (1 << 22) // (len(members) * max(AXES, points.shape[1])))
+        step = 1 + (1 << 20) // len(members)
         for at in range(0, len(some), step):
             part = some[at : at + step]
-            q, p = np.nonzero(np.abs(asked[part][:, None] - held[members][None]).sum(axis=2) <= radius)
+            q, p = np.nonzero(np.bitwise_count(asked_marks[part][:, None] ^ held_marks[members]) <= radius)
             q, p = part[q], members[p]
+            close = np.abs(asked[q] - held[p]).sum(axis=1) <= radius
+            q, p = q[close], p[close]
             for of in range(0, len(q), 1 + (1 << 24) // points.shape[1]):
                 cut = slice(of, of + 1 + (1 << 24) // points.shape[1])
                 ok = one_edit(queries[q[cut]], points[p[cut]])

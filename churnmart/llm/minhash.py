@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,8 @@ COORDINATES, AGREE = 64, 40
 POSTED = COORDINATES - AGREE + 1
 # Entries of the table of how common coordinate values are, the same for any corpus.
 SLOTS = 1 << 18
-# Members of a posting list that one task compares with the others.
-BLOCK = 4_096
+# Members of a posting list, and shingles of its members, that one task compares with as many others.
+BLOCK, BLOCK_SHINGLES = 4_096, 1 << 21
 # Pairs whose signatures a task compares at once.
 PAIRS = 1 << 18
 
@@ -127,13 +128,13 @@ def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.select("a", "b", same.alias("agree")).where(F.col("agree") >= AGREE)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int, shingle: int) -> DataFrame:
-    """The pairs whose full sets overlap enough.
+def _full_sets(nodes: DataFrame, docs: DataFrame, sets: DataFrame, shingle: int) -> DataFrame:
+    """``node`` and ``codes``, all shingles of each set in ``nodes``.
 
-    Only documents that stand for a set in some pair are read again. A bit for
-    the checksum of each such id tells tasks which those are; a collision only has one read in vain.
+    Only documents that stand for such a set are read again. A bit for the
+    checksum of each such id tells tasks which those are; a collision only has one read in vain.
     """
-    asked = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "asked-sets")
+    asked = stored(nodes.distinct(), "asked-sets")
     ids = asked.join(sets, "node").select(F.crc32(F.coalesce(F.col("id").cast("string"), F.lit("")).cast("binary")).alias("sum"))
     table = np.zeros(1 << 18, "<i8")
     for word, bits in ids.groupBy(F.expr("(sum div 64) % 262144")).agg(F.expr("bit_or(shiftleft(1L, int(sum % 64)))")).collect():
@@ -148,65 +149,151 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int,
                 yield pa.RecordBatch.from_arrays([pa.array(_names(codes, first), pa.binary()), _lists(codes.view(np.int64), first)], ["node", "codes"])
 
     full = docs.select("doc_id", "text").mapInArrow(gather, "node binary, codes array<long>").join(asked, "node", "left_semi")
-    full = stored(full.dropDuplicates(["node"]), "full-sets")
+    return stored(full.dropDuplicates(["node"]), "full-sets")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, percent: int, shingle: int) -> DataFrame:
+    """The pairs whose full sets overlap enough."""
+    full = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), docs, sets, shingle)
     for side in ("a", "b"):
         pairs = pairs.join(full.select(F.col("node").alias(side), F.col("codes").alias(f"codes_{side}")), side)
     both = F.size(F.array_intersect("codes_a", "codes_b"))
     return pairs.where(100 * both >= percent * (F.size("codes_a") + F.size("codes_b") - both)).select("a", "b")
 
 
-def _further(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of one posting list that are not joined yet and agree in enough coordinates.
-
-    One of the two has another root than the list's typical set, so only such
-    sets are compared with the whole list, of which each task holds a block.
-    Coordinates are compared by their last eight bits, which at most lets a few more pairs through.
+def _whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows sorted by ``keys``, cut only between groups of equal keys, and the number of each row's group."""
+    rest: list[pa.RecordBatch] = []
+
+    def joined() -> tuple[pa.RecordBatch, np.ndarray]:
+        rows = pa.Table.from_batches(rest).combine_chunks().to_batches()[0]
+        return rows, np.cumsum(np.append(False, _changes(rows, keys)))
+
+    for batch in batches:
+        if not len(batch):
+            continue
+        last = np.flatnonzero(_changes(batch, keys))
+        if rest and any(rest[-1].column(k)[-1] != batch.column(k)[0] for k in keys):
+            yield joined()
+            rest = []
+        if len(last):
+            rest.append(batch.slice(0, int(last[-1]) + 1))
+            yield joined()
+            rest = []
+        rest.append(batch.slice(int(last[-1]) + 1 if len(last) else 0))
+    if rest:
+        yield joined()
+
+
+def _changes(rows: pa.RecordBatch, keys: tuple[str, ...]) -> np.ndarray:
+    """For each row but the first, whether its keys differ from those of the row before."""
+    differ = [pc.not_equal(rows.column(k).slice(1), rows.column(k).slice(0, len(rows) - 1)).to_numpy(zero_copy_only=False) for k in keys]
+    return np.logical_or.reduce(differ)
+
+
+def _spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The positions of all ranges, one after another."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
+def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Labels after each ``a`` was joined with its ``b``: the smallest position in the same family."""
+    while (apart := label[a] != label[b]).any():
+        x, y = label[a][apart], label[b][apart]
+        np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
+        while (label[label] != label).any():
+            label = label[label]
+    return label
+
+
+def _families(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Sets that may have links which are still missing: ``family``, ``cell``, ``node``, ``root`` and ``apart``.
+
+    Two sets of one posting list that are not joined yet, but agree in enough
+    coordinates, get into one family. One of the two has another root than the
+    list's typical set, so only such sets are compared with the whole list. Long
+    lists are cut on both sides, so that a task holds one block of each. A
+    family is named after its first set, so most lists of one group of copies
+    give the same family. Coordinates are compared by their last eight
+    bits, which at most lets a few more sets through.
     """
-    mixed = members.where("root != of").select("token").distinct()
+    apart = F.col("root") != F.col("of")
+    blocks = lambda count, shingles: 1 + F.greatest(F.floor(count / BLOCK), F.floor(shingles / BLOCK_SHINGLES))
+    mixed = members.groupBy("token").agg(
+        blocks(F.count(F.lit(1)), F.sum("n")).alias("blocks"),
+        blocks(F.sum(apart.cast("int")), F.sum(F.when(apart, F.col("n")).otherwise(0))).alias("apart_blocks"),
+        F.max(apart).alias("mixed"),
+    )
     short = F.transform("signature", lambda x: (F.pmod(x, F.lit(256)) - 128).cast("tinyint"))
-    rows = members.join(mixed, "token", "left_semi").join(sets.select("node", short.alias("codes")), "node")
-    rows = rows.select("token", "node", "n", F.xxhash64("root").alias("root"), (F.col("root") != F.col("of")).alias("apart"), "blocks", "codes")
-    held = rows.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).withColumn("asked", F.lit(False))
-    asked = rows.where("apart").withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))).withColumn("asked", F.lit(True))
-    dealt = held.unionByName(asked).select("token", "block", "asked", "node", "n", "root", "codes")
+    rows = members.join(mixed.where("mixed"), "token").join(sets.select("node", short.alias("codes")), "node")
+    rows = rows.select("token", "node", "n", F.xxhash64("root").alias("root"), apart.alias("apart"), "blocks", "apart_blocks", "codes")
+    own = lambda number: F.pmod(F.xxhash64("node"), F.col(number))
+    every = lambda number: F.explode(F.expr(f"sequence(0L, {number} - 1)"))
+    held = rows.withColumn("block", own("blocks")).withColumn("apart_block", every("apart_blocks")).withColumn("apart", F.lit(False))
+    asked = rows.where("apart").withColumn("apart_block", own("apart_blocks")).withColumn("block", every("blocks"))
+    cell = F.xxhash64("blocks", "block", "apart_blocks", "apart_block").alias("cell")
+    dealt = held.unionByName(asked).select("token", cell, "apart", "node", "n", "root", "codes")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not len(batch):
-                continue
-            token, block = (batch.column(c).to_numpy() for c in ("token", "block"))
-            last = np.flatnonzero((token != token[-1]) | (block != block[-1]))
-            start = int(last[-1]) + 1 if len(last) else 0  # the last list may go on in the next batch
-            if start:
-                yield from near([*rest, batch.slice(0, start)])
-                rest = []
-            rest.append(batch.slice(start))
-        yield from near(rest)
-
-    def near(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not parts:
-            return
-        rows = pa.Table.from_batches(parts).combine_chunks()
-        token, block, is_asked, n, root = (rows.column(c).to_numpy() for c in ("token", "block", "asked", "n", "root"))
-        codes = rows.column("codes").chunk(0).flatten().to_numpy().reshape(-1, COORDINATES)
-        group = np.cumsum(np.concatenate(([0], (token[1:] != token[:-1]) | (block[1:] != block[:-1]))))
-        one = np.flatnonzero(is_asked)
-        first = np.searchsorted(group, group[one])
-        size = np.searchsorted(group, group[one], "right") - first
-        step = np.searchsorted(np.cumsum(size), np.arange(0, size.sum() + PAIRS, PAIRS), "right")
-        for low, high in zip(step[:-1], step[1:], strict=True):
-            some = size[low:high]
-            a = np.repeat(one[low:high], some)
-            b = np.repeat(first[low:high] - np.cumsum(some) + some, some) + np.arange(some.sum())
-            fits = ~is_asked[b] & (root[a] != root[b]) & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b]))
-            a, b = a[fits], b[fits]
-            agree = (codes[a] == codes[b]).sum(axis=1) >= AGREE
-            node = rows.column("node").combine_chunks()
-            yield pa.RecordBatch.from_arrays([node.take(pa.array(x[agree])) for x in (a, b)], ["a", "b"])
-
-    found = dealt.repartition("token", "block").sortWithinPartitions("token", "block").mapInArrow(compare, "a binary, b binary")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        for rows, group in _whole_groups(batches, "token", "cell"):
+            n, root = (rows.column(c).to_numpy() for c in ("n", "root"))
+            asked = rows.column("apart").to_numpy(zero_copy_only=False)
+            codes = rows.column("codes").flatten().to_numpy().reshape(-1, COORDINATES)
+            one = np.flatnonzero(asked)
+            first = np.searchsorted(group, group[one])
+            size = np.searchsorted(group, group[one], "right") - first
+            twice = np.flatnonzero(~_changes(rows, ("token", "cell", "node")))  # a set on both sides
+            label, met = _merge(np.arange(len(rows)), twice, twice + 1), np.zeros(len(rows), bool)
+            step = np.searchsorted(np.cumsum(size), np.arange(0, size.sum() + PAIRS, PAIRS), "right")
+            for low, high in zip(step[:-1], step[1:], strict=True):
+                a, b = np.repeat(one[low:high], size[low:high]), _spread(first[low:high], size[low:high])
+                fits = ~asked[b] & (root[a] != root[b]) & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b]))
+                a, b = a[fits], b[fits]
+                agree = (codes[a] == codes[b]).sum(axis=1) >= AGREE
+                a, b = a[agree], b[agree]
+                met[a] = met[b] = True
+                label = _merge(label, a, b)
+            some = pa.array(np.flatnonzero(met))
+            columns = [rows.column("node").take(pa.array(label[met])), *(rows.column(c).take(some) for c in ("cell", "node", "root", "apart"))]
+            yield pa.RecordBatch.from_arrays(columns, ["family", "cell", "node", "root", "apart"])
+
+    found = dealt.repartition("token", "cell").sortWithinPartitions("token", "cell", "node")
+    found = found.mapInArrow(compare, "family binary, cell long, node binary, root long, apart boolean")
+    return found.groupBy("family", "cell", "node").agg(F.first("root").alias("root"), F.max("apart").alias("apart"))
+
+
+def _further(families: DataFrame, docs: DataFrame, sets: DataFrame, percent: int, shingle: int) -> DataFrame:
+    """Links ``a``, ``b`` that join all sets of a family whose full sets overlap enough.
+
+    Shared shingles are counted inside the tasks, and a link is only given if it
+    joins two groups, so there are fewer links than sets.
+    """
+    rows = families.join(_full_sets(families.select("node"), docs, sets, shingle), "node")
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, group in _whole_groups(batches, "family", "cell"):
+            lists = rows.column("codes")
+            n = pc.list_value_length(lists).to_numpy().astype(np.int64)
+            family = mix(group + 1)
+            codes = lists.flatten().to_numpy().view(np.uint64) + np.repeat(family, n)  # families share no codes
+            _, code, count = np.unique(codes, return_inverse=True, return_counts=True)
+            posted = np.repeat(np.arange(len(n)), n)[np.argsort(code, kind="stable")]
+            start, first = np.cumsum(count) - count, np.cumsum(n) - n
+            _, label = np.unique(np.stack([group, rows.column("root").to_numpy()]), axis=1, return_inverse=True)
+            a, b = [], []
+            for x in np.flatnonzero(rows.column("apart").to_numpy(zero_copy_only=False)):
+                own = code[first[x] : first[x] + n[x]]
+                both = np.bincount(posted[_spread(start[own], count[own])], minlength=len(n))
+                near = np.flatnonzero((100 * both >= percent * (n[x] + n - both)) & (label != label[x]))
+                if len(near):
+                    others, at = np.unique(label[near], return_index=True)
+                    a += [x] * len(at)
+                    b += near[at].tolist()
+                    label[np.isin(label, others)] = label[x]
+            yield pa.RecordBatch.from_arrays([rows.column("node").take(pa.array(side, pa.int64())) for side in (a, b)], ["a", "b"])
+
+    dealt = rows.repartition("family", "cell").sortWithinPartitions("family", "cell")
+    return dealt.select("family", "cell", "node", "root", "apart", "codes").mapInArrow(link, "a binary, b binary")
 
 
 def near_sets(docs: DataFrame, sets: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
@@ -229,11 +316,11 @@ def near_sets(docs: DataFrame, sets: DataFrame, percent: int = PERCENT, shingle:
     root = lambda of: F.coalesce(F.col(of), F.col(of.replace("_root", "")))
     named = lambda of: roots.select(F.col("node").alias(of), F.col("root").alias(f"{of}_root"))
     joined = shared.join(named("node"), "node", "left").join(named("typical"), "typical", "left")
-    joined = joined.select("token", "node", "n", root("node_root").alias("root"), root("typical_root").alias("of"), F.expr(f"1 + members div {BLOCK}").alias("blocks"))
+    joined = joined.select("token", "node", "n", root("node_root").alias("root"), root("typical_root").alias("of"))
     joined = stored(joined, "rooted-postings")
-    more = stored(_further(joined, sets, percent), "further-pairs")
-    more = _confirmed(more, docs, sets, percent, shingle)
-    return stored(components(near.unionByName(stored(more, "links"))), "set-roots")
+    families = stored(_families(joined, sets, percent), "families")
+    more = stored(_further(families, docs, sets, percent, shingle), "links")
+    return stored(components(near.unionByName(more)), "set-roots")
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:

@@ -36,7 +36,7 @@ from churnmart.operators.links import (
 from churnmart.plans.quality import quarantine_rows_of
 from churnmart.schemas import SERVICE_COLUMNS
 from churnmart.session import scratch_path
-from churnmart.sources.tables import SOURCES, choose_core, read_table, read_tolerant
+from churnmart.sources.tables import SOURCES, SourceRead, choose_core, read_table, read_tolerant, read_undamaged
 from churnmart.sources.workbooks import ERROR, list_names, readable_rows, scan_extracts, snapshot_from_folder
 from churnmart.sources.warehouse import (
     PARTITION,
@@ -70,24 +70,38 @@ def ingest(
     ``snapshot_date`` stamps a flat extract that has no snapshot column (today's
     date unless given).
     Quarantined rows are written beside staging; staging rows are unaffected.
+    Damaged files of an extract are left out and named in the report's notes; the
+    fallback is used if the core's other files have no rows. Pages are only
+    searched for damage once a read has failed, so sound extracts are read no more often.
     """
     spark = wh.spark
     names = {**SOURCES, **(sources or {})}
     wh.create()
+
+    def load(chosen: SourceRead) -> LoadReport:
+        raw = chosen.frame if extract_filter is None else chosen.frame.where(extract_filter)
+        flat = snapshot_date is None and not has_snapshot_date(raw)
+        return load_staging(wh, raw, dt.date.today() if flat else snapshot_date, quarantine)
+
     reads = {}
     for role in ("core", "fallback"):
         table = names.get(role)
         if table is not None:
             reads[role] = read_tolerant(spark, source_root, role, table)
-    chosen = choose_core(reads)
-    if chosen is None:
+            if reads[role].status == "unreadable":
+                reads[role] = read_undamaged(spark, source_root, role, table)
+    if (chosen := choose_core(reads)) is None:
         raise ValueError("neither the core nor the fallback extract has rows")
-    raw = chosen.frame if extract_filter is None else chosen.frame.where(extract_filter)
-    if snapshot_date is None and not has_snapshot_date(raw):
-        snapshot_date = dt.date.today()
-    report = load_staging(wh, raw, snapshot_date, quarantine)
+    try:
+        report = load(chosen)
+    except Exception:
+        reads = {role: read_undamaged(spark, source_root, role, names[role]) for role in reads}
+        if not reads[chosen.source].damaged_files or (chosen := choose_core(reads)) is None:
+            raise
+        report = load(chosen)
     report.notes.update({"source": chosen.source, "table": chosen.table_name})
     report.notes["statuses"] = {r: v.status for r, v in reads.items()}
+    report.notes["damaged_files"] = {r: v.damaged_files for r, v in reads.items() if v.damaged_files}
     return report
 
 

@@ -2,15 +2,19 @@
 
 A source folder holds one Parquet table per source, ``<table>.parquet``. A
 missing or unreadable source never stops a job: it is reported with a status,
-and the caller decides what to do without it.
+and the caller decides what to do without it. If only some files of a source are
+damaged, the others are read.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The seven named sources and the tables that hold them.
@@ -24,6 +28,9 @@ SOURCES = {
     "status": "customer_status",
 }
 
+# Damage that still decodes is found by the pages' checksums, where a file has them.
+CHECKED = {"parquet.page.verify-checksum.enabled": "true"}
+
 
 def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
@@ -45,12 +52,13 @@ class SourceRead:
     row_count: int
     column_count: int
     message: str = ""
+    damaged_files: tuple[str, ...] = ()
 
 
 def read_tolerant(spark: SparkSession, root: str, source: str, table: str) -> SourceRead:
     """Open a source and count its rows; failures become a status, never an exception."""
     try:
-        df = read_table(spark, root, table)
+        df = spark.read.options(**CHECKED).parquet(table_path(root, table))
     except AnalysisException as exc:
         missing = "PATH_NOT_FOUND" in str(exc.getCondition() or "") or "Path does not exist" in str(exc)
         status = "missing" if missing else "unreadable"
@@ -66,9 +74,58 @@ def read_tolerant(spark: SparkSession, root: str, source: str, table: str) -> So
     return SourceRead(source, table, status, df, rows, len(df.columns))
 
 
+def _past_damage(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a Parquet table up to the first damage of each file."""
+    return spark.read.options(ignoreCorruptFiles="true", **CHECKED).parquet(path)
+
+
+def file_report(spark: SparkSession, path: str) -> DataFrame:
+    """``file``, ``status`` and ``row_count`` (rows that can be decoded) for each file of a Parquet table.
+
+    Every page is read. A file is ``damaged`` if it has fewer rows than its footer
+    promises. It has ``no_rows`` if it is empty or its footer cannot be read; else it is ``ok``.
+    """
+    name = F.col("_metadata.file_path").alias("file")
+    listed = spark.read.format("binaryFile").load(path).select(name)
+    rows = _past_damage(spark, path)
+    promised = rows.groupBy(name).agg(F.count(F.lit(1)).alias("promised"))
+    filled = reduce(add, [F.col(f"`{c}`").isNotNull().cast("int") for c in rows.columns])  # needs all columns
+    decoded = rows.select(name, filled.alias("filled")).where("filled >= 0").groupBy("file").agg(F.count(F.lit(1)).alias("row_count"))
+    found = listed.join(promised, "file", "left").join(decoded, "file", "left").fillna(0, ["promised", "row_count"])
+    status = F.when(F.col("promised") == 0, "no_rows").when(F.col("row_count") < F.col("promised"), "damaged").otherwise("ok")
+    return found.select("file", status.alias("status"), "row_count")
+
+
+def read_undamaged(spark: SparkSession, root: str, source: str, table: str) -> SourceRead:
+    """Like ``read_tolerant``, but every page is read first and damaged files are left out.
+
+    The source is unreadable if its other files have no rows. Where a footer
+    cannot be read, empty files may be among those named as damaged.
+    """
+    first = read_tolerant(spark, root, source, table)
+    if first.status in ("missing", "empty"):
+        return first
+    path = table_path(root, table)
+    try:
+        rows = _past_damage(spark, path)
+    except AnalysisException:  # no file has a readable footer
+        return first
+    bad = ["damaged"] if first.status == "ok" else ["damaged", "no_rows"]
+    files = file_report(spark, path).where(F.col("status").isin(bad))
+    damaged = tuple(r.file for r in files.select("file").collect())  # any scan lists its files on the driver
+    if not damaged:
+        return first
+    message = f"{len(damaged)} damaged files left out"
+    frame = rows.where(~F.col("_metadata.file_path").isin(*damaged))
+    count = frame.count()
+    if not count:
+        return SourceRead(source, table, "unreadable", None, 0, 0, message, damaged)
+    return SourceRead(source, table, "ok", frame, count, len(frame.columns), message, damaged)
+
+
 def read_sources(spark: SparkSession, root: str, sources: dict[str, str] | None = None) -> dict[str, SourceRead]:
-    """Tolerant reads of every named source."""
-    return {name: read_tolerant(spark, root, name, table) for name, table in (sources or SOURCES).items()}
+    """Every named source without its damaged files."""
+    return {name: read_undamaged(spark, root, name, table) for name, table in (sources or SOURCES).items()}
 
 
 def choose_core(reads: dict[str, SourceRead]) -> SourceRead | None:

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from churnmart.functions import strip_ws
 from churnmart.plans import approx, staging
 from churnmart.plans.common import extract_rows
-from churnmart.sources.tables import SOURCES
+from churnmart.plans.jobs import ingest
+from churnmart.session import scratch_path
+from churnmart.sources.tables import SOURCES, file_report, read_table, table_path
+from churnmart.sources.warehouse import Warehouse
 
 
 def test_column_mapping_on_source_tables(spark, odd):
@@ -42,6 +45,55 @@ def test_source_status_with_missing_corrupt_and_empty_sources(spark, tiny):
     assert sum(r.used_as_core for r in rows.values()) == 1
 
 
+def damage(path, footer=False):
+    """Change a byte in the middle of a file, or its last ones; damage made up for the test."""
+    with open(path, "r+b") as f:
+        at = os.path.getsize(path) - 4 if footer else os.path.getsize(path) // 2
+        f.seek(at)
+        byte = f.read(1)[0]
+        f.seek(at)
+        f.write(bytes([byte ^ 255]))
+    folder, name = os.path.split(path)
+    os.remove(os.path.join(folder, f".{name}.crc"))  # else the file system, not the reader, finds the damage
+
+
+def damaged_sources(spark, tiny):
+    """The core extract in four files and the fallback, and the paths of the core's files."""
+    folder = tempfile.mkdtemp(prefix="damaged-")
+    read_table(spark, tiny, "churn_extracts").repartition(4).write.parquet(table_path(folder, "churn_extracts"))
+    read_table(spark, tiny, "churn_fallback").write.parquet(table_path(folder, "churn_fallback"))
+    core = table_path(folder, "churn_extracts")
+    return folder, sorted(os.path.join(core, f) for f in os.listdir(core) if f.startswith("part-"))
+
+
+def test_damaged_files_are_reported_and_the_others_load(spark, tiny):
+    folder, files = damaged_sources(spark, tiny)
+    sizes = [spark.read.parquet(f).count() for f in files]
+    damage(files[0])
+    damage(files[1], footer=True)
+    report = {os.path.basename(r.file): (r.status, r.row_count) for r in file_report(spark, table_path(folder, "churn_extracts")).collect()}
+    assert [report[os.path.basename(f)] for f in files[1:]] == [("no_rows", 0), ("ok", sizes[2]), ("ok", sizes[3])]
+    assert report[os.path.basename(files[0])][0] == "damaged"
+    core = next(r for r in staging.source_status_report(spark, folder).collect() if r.source == "core")
+    assert (core.status, core.row_count, core.used_as_core) == ("ok", sizes[2] + sizes[3], True)
+    wh = Warehouse(spark, scratch_path(spark, "test-wh"))
+    loaded = ingest(wh, folder)
+    assert loaded.notes["source"] == "core" and loaded.rows["stg_churn"] == sizes[2] + sizes[3]
+    assert {os.path.basename(f) for f in loaded.notes["damaged_files"]["core"]} == {os.path.basename(f) for f in files[:2]}
+
+
+def test_fallback_is_used_if_all_pages_of_the_core_are_damaged(spark, tiny):
+    folder, files = damaged_sources(spark, tiny)
+    for f in files:
+        damage(f)
+    rows = {r.source: r for r in staging.source_status_report(spark, folder).collect()}
+    assert rows["core"].status == "unreadable" and rows["core"].row_count == 0
+    assert rows["fallback"].used_as_core
+    loaded = ingest(Warehouse(spark, scratch_path(spark, "test-wh")), folder)
+    assert loaded.notes["source"] == "fallback"
+    assert loaded.rows["stg_churn"] == read_table(spark, tiny, "churn_fallback").count()
+
+
 def test_approx_distinct_within_five_percent(spark, odd):
     exact = {
         (r.y, r.m): r.n

@@ -3,8 +3,9 @@
 Only whole documents are labelled, but it is single sentences that offend. A
 document counts as toxic if at least one of its sentences is: the sentences'
 probabilities are combined by noisy-or and trained from the documents' labels,
-after which they locate the offending sentences. Only these and the strongest
-sentence make up a document's score, so that length alone does not raise it.
+after which they locate the offending sentences. A sentence's probability comes
+from its own weighted terms alone, so sentences without any add nothing and
+length alone does not raise a document's score.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from churnmart.llm import words
 from churnmart.llm.common import FIT_DOCUMENTS, held_out, labelled, read, stored, text_slices
 
 TERMS = 8_192  # words and word beginnings that are weighted
-LEAST_DOCUMENTS = 3  # toxic documents that a term must occur in
+LEAST_DOCUMENTS = 5  # toxic documents that a term must occur in
 BEGINNINGS = (4, 5, 6, 7)  # bytes; offensive words take many endings
-STEPS, RATE, PENALTY = 400, 0.1, 2e-5
+STEPS, RATE, PENALTY = 400, 0.1, 1e-4
 THRESHOLD = 0.5
 
 _BETWEEN_WORDS = words.byte_table(bytes(b for b in range(128) if not chr(b).isalpha()))
@@ -61,8 +62,8 @@ def terms(texts: list[bytes | None]) -> Terms:
 @dataclass
 class Model:
     codes: np.ndarray  # sorted
-    weights: np.ndarray
-    base: float  # of a sentence without weighted terms
+    weights: np.ndarray  # above 0
+    base: float  # log-odds of a document without weighted terms
 
     def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the codes are weighted, and their places in the model."""
@@ -76,50 +77,46 @@ class Model:
         return near[same], place[same]
 
     def sentences(self, found: Terms) -> np.ndarray:
-        """The log-odds of each sentence."""
+        """The hazard of each sentence: -log(1 - its probability of being toxic)."""
         at, place = self.find(found.codes)
-        return self.base + np.bincount(found.sentence[at], self.weights[place], len(found.document))
+        return hazard(np.bincount(found.sentence[at], self.weights[place], len(found.document)), self.base)
 
+    def documents(self, hazards: np.ndarray, document: np.ndarray, count: int) -> np.ndarray:
+        """The noisy-or of each document's sentences and of the base rate, which counts once."""
+        return -np.expm1(-(_softplus(self.base) + np.bincount(document, hazards, count)))
 
-def _softplus(z: np.ndarray) -> np.ndarray:
-    return np.logaddexp(0, z)
 
+def _softplus(z: np.ndarray | float) -> np.ndarray:
+    return np.logaddexp(0, z)
 
-def noisy_or(log_odds: np.ndarray, document: np.ndarray, documents: int) -> np.ndarray:
-    """The probability that at least one sentence of a document is toxic.
 
-    The strongest sentence always counts, the others only if they offend by
-    themselves: the small probabilities of many calm sentences would add up.
-    """
-    strongest = np.full(documents, -np.inf)
-    np.maximum.at(strongest, document, log_odds)
-    offending = log_odds >= 0
-    together = np.bincount(document[offending], _softplus(log_odds[offending]), documents)
-    return -np.expm1(-np.maximum(together, _softplus(strongest)))
+def hazard(evidence: np.ndarray, base: float) -> np.ndarray:
+    """What a sentence adds to the hazard of its document beyond the base rate; 0 without evidence."""
+    return _softplus(base + evidence) - _softplus(base)
 
 
-def fit(codes: np.ndarray, entries: np.ndarray, documents: np.ndarray, plain: np.ndarray, y: np.ndarray) -> Model:
-    """Fit weights by gradient descent.
+def fit(codes: np.ndarray, entries: np.ndarray, documents: np.ndarray, y: np.ndarray) -> Model:
+    """Fit weights of 0 or more by projected gradient descent, and keep the terms whose weight is above 0.
 
     ``entries`` holds (sentence, term) pairs, ``documents`` the document of each
-    sentence with terms, ``plain`` each document's number of sentences without.
+    sentence with terms.
     """
     weights, base = np.zeros(len(codes)), -5.0
     moment, scale = np.zeros(len(codes) + 1), np.zeros(len(codes) + 1)
     sentence, term = entries.T
+    odds = lambda z: 1 / (1 + np.exp(-z))
     for step in range(1, STEPS + 1):
-        z = base + np.bincount(sentence, weights[term], len(documents))
-        p, calm = 1 / (1 + np.exp(-z)), 1 / (1 + np.exp(-base))
-        none = np.bincount(documents, _softplus(z), len(y)) + plain * _softplus(np.float64(base))
-        toxic = np.clip(-np.expm1(-none), 1e-9, 1)
-        pull = np.where(y == 1, -(1 - toxic) / toxic, 1.0)  # of the loss on a sentence, over its probability
-        slope = pull[documents] * p / len(y)
-        grad = np.append(np.bincount(term, slope[sentence], len(codes)) + PENALTY * np.sign(weights), slope.sum() + (pull * plain).sum() * calm / len(y))
+        evidence = np.bincount(sentence, weights[term], len(documents))
+        toxic = np.clip(-np.expm1(-(_softplus(base) + np.bincount(documents, hazard(evidence, base), len(y)))), 1e-9, 1)
+        pull = np.where(y == 1, -(1 - toxic) / toxic, 1.0) / len(y)  # of the loss on a document's hazard
+        p, calm = odds(base + evidence), odds(base)
+        slope = pull[documents] * p
+        grad = np.append(np.bincount(term, slope[sentence], len(codes)) + PENALTY, pull.sum() * calm + (pull[documents] * (p - calm)).sum())
         moment, scale = 0.9 * moment + 0.1 * grad, 0.99 * scale + 0.01 * grad**2
         move = RATE * (moment / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-7)
-        weights -= move[:-1]
+        weights = np.maximum(weights - move[:-1], 0)
         base -= move[-1]
-    return Model(codes, weights, float(base))
+    return Model(codes[weights > 0], weights[weights > 0], float(base))
 
 
 def learn(docs: DataFrame, labels: DataFrame, limit: int = FIT_DOCUMENTS) -> Model:
@@ -158,28 +155,26 @@ def learn(docs: DataFrame, labels: DataFrame, limit: int = FIT_DOCUMENTS) -> Mod
             order = np.lexsort([place, sentence])
             cut = np.searchsorted(found.document[sentence[order]], np.arange(len(texts) + 1))
             lists = [pa.array(np.split(v[order], cut[1:-1]), pa.list_(pa.int64())) for v in (sentence, place)]
-            counts = pa.array(np.bincount(found.document, minlength=len(texts)))
-            yield pa.RecordBatch.from_arrays([*lists, counts, part.column("label")], ["sentence", "term", "sentences", "label"])
+            yield pa.RecordBatch.from_arrays([*lists, part.column("label")], ["sentence", "term", "label"])
 
-    rows = sample.mapInArrow(weighted, "sentence array<long>, term array<long>, sentences long, label int").toPandas()
-    entries, documents, plain = [], [], []
+    rows = sample.mapInArrow(weighted, "sentence array<long>, term array<long>, label int").toPandas()
+    entries, documents = [], []
     for i, row in enumerate(rows.itertuples()):
         own, at = np.unique(row.sentence, return_inverse=True)
         entries.append(np.stack([at + len(documents), row.term], axis=1))
         documents += [i] * len(own)
-        plain.append(row.sentences - len(own))
     entries = np.concatenate(entries).astype(np.int64) if entries else np.zeros((0, 2), np.int64)
     y = rows.label.to_numpy(float)
     if not len(codes) or len(np.unique(y)) < 2:
         return Model(codes[:0], np.zeros(0), -20.0)
-    return fit(codes, entries, np.array(documents, np.int64), np.array(plain, float), y)
+    return fit(codes, entries, np.array(documents, np.int64), y)
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id``, ``score`` and the offending ``sentences`` for each row.
 
     A sentence is given by its first and last byte in the lower-cased text and
-    its own score. Null and empty texts get the score of an empty sentence.
+    its own score. Null and empty texts get the base rate.
     Without labels of both kinds to learn from, no document is toxic.
     """
 
@@ -187,11 +182,11 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
         kind = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
         for part, texts in text_slices(batches):
             found = terms(texts)
-            z = model.sentences(found)
-            score = noisy_or(z, found.document, len(texts))
+            hazards = model.sentences(found)
+            score = model.documents(hazards, found.document, len(texts))
             bad: list[list[dict]] = [[] for _ in texts]
-            for s in np.flatnonzero(z >= 0):
-                bad[found.document[s]].append({"start": found.start[s], "end": found.end[s], "score": 1 / (1 + np.exp(-z[s]))})
+            for s in np.flatnonzero(hazards >= np.log(2)):  # a probability of a half
+                bad[found.document[s]].append({"start": found.start[s], "end": found.end[s], "score": -np.expm1(-hazards[s])})
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(score), pa.array(bad, pa.list_(kind))], ["doc_id", "score", "sentences"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -206,7 +201,7 @@ def drop_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> D
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
             found = terms(texts)
-            yield part.filter(pa.array(noisy_or(model.sentences(found), found.document, len(texts)) < threshold))
+            yield part.filter(pa.array(model.documents(model.sentences(found), found.document, len(texts)) < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
 

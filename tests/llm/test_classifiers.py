@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import re
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from churnmart.llm import language_id, quality_model, toxicity
@@ -90,6 +95,27 @@ def test_length_alone_does_not_make_a_document_toxic(make_docs, spark, prose):
     assert [r.doc_id for r in toxicity.drop_toxic(docs, model).select("doc_id").collect()] == [1]
 
 
+def test_scores_are_the_noisy_or_of_base_rate_and_sentences(make_docs):
+    """Compared with a plain loop over sentences and words; several weak sentences add up."""
+    weights = {b"grumpf": 6.0, b"blarg": 4.6, b"mild": 0.5}  # made-up insults
+    codes = {toxicity.terms([w]).codes[0]: x for w, x in weights.items()}
+    order = np.array(sorted(codes), np.uint64)
+    model = toxicity.Model(order, np.array([codes[c] for c in order]), -5.0)
+    texts = ["calm. words", "a blarg. b blarg! c blarg", "a blarg", "Grumpf mild. mild blarg\nmild", "", None, "calm. " * 50_000, "blarg grumpf."]
+
+    def plain(text):
+        clean = 1 - 1 / (1 + math.exp(5))
+        for sentence in re.split(r"[.!?\n]", (text or "").lower()):
+            evidence = sum(weights.get(w.encode(), 0) for w in sentence.split())
+            toxic = 1 / (1 + math.exp(5 - evidence))
+            clean *= (1 - toxic) / (1 - 1 / (1 + math.exp(5)))  # beyond the base rate
+        return 1 - clean
+
+    scores = {r.doc_id: r.score for r in toxicity.score_documents(make_docs(list(enumerate(texts))), model).collect()}
+    assert scores == pytest.approx({i: plain(t) for i, t in enumerate(texts)}, abs=1e-9)
+    assert scores[2] < 0.5 < scores[1]
+
+
 def test_without_labels_nothing_is_toxic(make_docs, spark):
     docs = make_docs(ODD)
     none = spark.createDataFrame([], LABELS)

@@ -112,6 +112,19 @@ DIM_CUSTOMER = _struct(
     ("effective_to", T.DateType()),
     ("is_current", T.ByteType()),
 )
+# What decides a new version of a customer.
+PLAN_ATTRIBUTES = ["contract", "internet_service", "payment_method"]
+# The customer dimension of a warehouse that keeps a member per plan version.
+CUSTOMER_VERSIONS = T.StructType([*DIM_CUSTOMER.fields, *_struct(*[(c, T.StringType()) for c in PLAN_ATTRIBUTES]).fields])
+# The first plan that each delivery named for a customer and date, from which versions are found.
+CUSTOMER_PLANS = _struct(
+    ("customer_id", T.StringType()),
+    ("snapshot_date", T.DateType()),
+    ("source_file", T.StringType()),
+    ("sheet_row", T.IntegerType()),
+    *[(c, T.StringType()) for c in PLAN_ATTRIBUTES],
+    ("date_sk", T.IntegerType()),
+)
 DIM_GEOGRAPHY = _struct(
     ("geo_sk", T.LongType()),
     ("state", T.StringType()),

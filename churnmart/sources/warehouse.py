@@ -27,7 +27,7 @@ from churnmart.operators.dedup import anti_join_null_safe
 from churnmart.operators.dimensions import DIMENSIONS, TIME, DimensionSpec
 from churnmart.operators.keys import assign_keys, stable_order, stored_max, tag_positions
 from churnmart.operators.kpis import KPI_COLUMNS, churn_kpis
-from churnmart.schemas import DELIVERIES, FACT_CHURN, MONTHLY_KPIS, QUARANTINE, STAGING
+from churnmart.schemas import CUSTOMER_PLANS, CUSTOMER_VERSIONS, DELIVERIES, FACT_CHURN, MONTHLY_KPIS, QUARANTINE, STAGING
 from churnmart.session import checkpoint_dir, scratch_path
 from churnmart.sources.files import move_files
 
@@ -43,6 +43,8 @@ TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     "monthly_kpis": (MONTHLY_KPIS, ["year", "month"]),
     "deliveries": (DELIVERIES, []),
 }
+# What differs in a warehouse that keeps a customer member per plan version.
+VERSIONED_TABLES = {"dim_customer": (CUSTOMER_VERSIONS, []), "customer_plans": (CUSTOMER_PLANS, [PARTITION])}
 # Rows without content mark partitions that were written empty; reads leave them out.
 CONTENT = {"quarantine": "reason IS NOT NULL", "monthly_kpis": "total_customers > 0"}
 KPI_VIEW = "vw_churn_kpis"
@@ -86,10 +88,15 @@ class LoadReport:
 
 
 class Warehouse:
-    """A churn warehouse stored under ``root``."""
+    """A churn warehouse stored under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``versioned``, its customer dimension holds a member per plan version
+    instead of one per customer; it is then loaded by ``plans.versions``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, versioned: bool = False):
         self.spark = spark
+        self.tables = TABLES | (VERSIONED_TABLES if versioned else {})
         self.root = root.rstrip("/")
         self._created = False
 
@@ -98,7 +105,7 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """A stored table, read with its declared schema (so an empty table reads fine)."""
-        schema, _ = TABLES[name]
+        schema, _ = self.tables[name]
         rows = self.spark.read.schema(schema).parquet(self.path(name))
         return rows.where(CONTENT[name]) if name in CONTENT else rows
 
@@ -108,13 +115,13 @@ class Warehouse:
             return
 
         def make(name: str) -> None:
-            schema, parts = TABLES[name]
+            schema, parts = self.tables[name]
             # "ignore" leaves an existing table untouched.
             self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*parts).parquet(self.path(name))
 
         # The tables are independent, so their (tiny) jobs run side by side.
-        with ThreadPoolExecutor(max_workers=len(TABLES)) as pool:
-            list(pool.map(make, TABLES))
+        with ThreadPoolExecutor(max_workers=len(self.tables)) as pool:
+            list(pool.map(make, self.tables))
         self.register_views()
         self._created = True
 
@@ -125,7 +132,7 @@ class Warehouse:
         jobs register the views again after every load; the KPI view is SQL
         text and follows the tables it names.
         """
-        for name in TABLES:
+        for name in self.tables:
             self.table(name).createOrReplaceTempView(name)
         self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {KPI_VIEW} AS {KPI_VIEW_SQL}")
 
@@ -139,7 +146,7 @@ class Warehouse:
         of the date column alone (one row per date) unless the caller knows
         them, and the count from the written files' metadata.
         """
-        schema, parts = TABLES[name]
+        schema, parts = self.tables[name]
         if dates is None:
             dates = [r[0] for r in df.select(PARTITION).distinct().collect()]
         if not dates:
@@ -160,7 +167,7 @@ class Warehouse:
         A row without a reason marks each date, so that its old rows are replaced
         in any case; reads of the table leave the marks out.
         """
-        schema, _ = TABLES["quarantine"]
+        schema, _ = self.tables["quarantine"]
         marks = self.spark.createDataFrame([(d,) for d in dates], f"{PARTITION} int")
         marks = marks.select(*[(F.col(f.name) if f.name == PARTITION else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
         return self.write_partitions("quarantine", conform(df, schema).unionByName(marks), dates)
@@ -176,7 +183,7 @@ class Warehouse:
         noted = (F.col("delivery") == delivery) & (F.col("table_name") == name)
         entry = self.table("deliveries").where(noted).first()
         if entry is None:
-            schema, parts = TABLES[name]
+            schema, parts = self.tables[name]
             folder = self.path(f"_delivered/{uuid.uuid4().hex}")
             seen = Observation()
             rows = conform(build(), schema).hint("rebalance", PARTITION)
@@ -195,7 +202,7 @@ class Warehouse:
         written as a whole, from a copy in the scratch folder. Every other file stays.
         """
         stored, keys = self.table(name), gone.columns
-        _, parts = TABLES[name]
+        _, parts = self.tables[name]
         before = stored.count()
         day = F.col(PARTITION) if parts else F.lit("all")
         lost = {r[0]: r[1] for r in stored.join(gone, keys, "left_semi").groupBy(day).count().collect()}  # a row per date
@@ -217,6 +224,17 @@ class Warehouse:
                 kept.drop(PARTITION).limit(0).write.mode("overwrite").parquet(f"{self.path(name)}/{PARTITION}={date}")
         return before, sum(lost.values()), dates if parts else []
 
+    def replace_table(self, name: str, rows: DataFrame) -> None:
+        """Store ``rows``, which may come from the table itself, in place of a table without dates.
+
+        They are written to the scratch folder first; if the job ends while the table
+        is replaced, that copy is whole.
+        """
+        schema, _ = self.tables[name]
+        path = scratch_path(self.spark, f"new-{name}")
+        conform(rows, schema).write.parquet(path)
+        self.spark.read.schema(schema).parquet(path).write.mode("overwrite").parquet(self.path(name))
+
     def refresh_kpis(self, dates: list[int]) -> None:
         """Store the monthly KPIs of the months of ``dates`` again; other months stay untouched."""
         months = sorted({d // 100 for d in dates})

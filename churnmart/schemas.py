@@ -181,6 +181,15 @@ MONTHLY_KPIS = _struct(
     ("year", T.IntegerType()),
     ("month", T.IntegerType()),
 )
+# What each month's delivery adds to the figures of a reported month.
+KPI_SUMS = _struct(
+    ("year", T.IntegerType()),
+    ("month", T.IntegerType()),
+    ("churned", T.LongType()),
+    ("total", T.LongType()),
+    ("charges", T.DecimalType(38, 2)),
+    ("delivered_month", T.DateType()),
+)
 DELIVERIES = _struct(
     ("delivery", T.StringType()),
     ("table_name", T.StringType()),

@@ -27,7 +27,7 @@ from churnmart.operators.dedup import anti_join_null_safe
 from churnmart.operators.dimensions import DIMENSIONS, TIME, DimensionSpec
 from churnmart.operators.keys import assign_keys, stable_order, stored_max, tag_positions
 from churnmart.operators.kpis import KPI_COLUMNS, churn_kpis
-from churnmart.schemas import CUSTOMER_PLANS, CUSTOMER_VERSIONS, DELIVERIES, FACT_CHURN, MONTHLY_KPIS, QUARANTINE, STAGING
+from churnmart.schemas import CUSTOMER_PLANS, CUSTOMER_VERSIONS, DELIVERIES, FACT_CHURN, KPI_SUMS, MONTHLY_KPIS, QUARANTINE, STAGING
 from churnmart.session import checkpoint_dir, scratch_path
 from churnmart.sources.files import move_files
 
@@ -41,6 +41,7 @@ TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     "fact_churn": (FACT_CHURN, [PARTITION]),
     "quarantine": (QUARANTINE_TABLE, [PARTITION]),
     "monthly_kpis": (MONTHLY_KPIS, ["year", "month"]),
+    "kpi_sums": (KPI_SUMS, ["delivered_month"]),
     "deliveries": (DELIVERIES, []),
 }
 # What differs in a warehouse that keeps a customer member per plan version.

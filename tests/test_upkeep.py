@@ -92,3 +92,19 @@ def test_a_date_of_which_nothing_is_left_can_be_loaded_again(spark, tiny):
     assert [wh.table(t).count() for t in ("stg_churn", "fact_churn", "dim_customer", "monthly_kpis")] == [0, 0, 0, 0]
     jobs.load_delivery(wh, day, "again", tiny)
     assert wh.table("fact_churn").count() == day.count() > 0
+
+
+def test_kpi_revisions(spark, odd, tiny):
+    assert_same_rows(upkeep.kpi_revisions_report(spark, odd), upkeep.KPI_REVISIONS_SQL, odd)
+    wh = new_warehouse(spark)
+    core = read_table(spark, tiny, "churn_extracts")
+    late = F.col("received_at") >= F.to_timestamp(F.lit("2024-01-01T00:00:00Z"))
+    upkeep.record_kpis(wh, core.where(~late))
+    before, reported = files(wh, "kpi_sums"), set(rows_of(upkeep.kpi_revisions(wh).collect()))
+    for _ in range(2):  # a repeated delivery replaces its own sums
+        upkeep.record_kpis(wh, core.where(late))
+    assert before < files(wh, "kpi_sums")
+    found = upkeep.kpi_revisions(Warehouse(spark, wh.root))
+    assert reported < set(rows_of(found.collect()))  # figures reported earlier stay as revisions
+    last = found.groupBy("year", "month").agg(F.max_by(F.struct(*found.columns[4:]), "revision").alias("last"))
+    assert rows_of(last.select("year", "month", "last.*").collect()) == rows_of(churn_kpis_report(spark, tiny).collect())

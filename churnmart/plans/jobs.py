@@ -365,6 +365,8 @@ def erase_customers(wh: Warehouse, ids: DataFrame, extracts: DataFrame) -> DataF
         "fact_churn": spelt(wh.table("dim_customer"), "customer_sk"),
         "dim_customer": spelt(wh.table("dim_customer"), "customer_sk"),
     }
+    if "customer_plans" in wh.tables:  # else a later load would find their versions again
+        theirs["customer_plans"] = spelt(wh.table("customer_plans"), "customer_id")
     counts, dates = [], set()
     for name, rows in theirs.items():
         path = scratch_path(wh.spark, f"erased-{name}")

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from churnmart.plans import versions
+from churnmart.plans import jobs, versions
 from churnmart.session import scratch_path
 from churnmart.sources.warehouse import Warehouse
 from tests.conftest import assert_same_rows, rows_of
@@ -71,3 +71,12 @@ def test_a_stopped_load_is_completed_by_its_repetition(spark, wh, monkeypatch, s
     assert state(wh) == [("c", 1, 1, "a"), ("c", 2, 2, "b"), ("c", 3, 2, "b"), ("d", 3, 3, "a")]
     assert rows_of(wh.table("monthly_kpis").select("month", "total_customers").collect()) == [(1, 1), (2, 1), (3, 2)]
     assert wh.table("dim_customer").count() == 3
+
+
+def test_erased_customers_do_not_come_back(spark, wh):
+    rows = extract(spark, [("gone", 1, "a"), ("gone", 2, "b"), ("stays", 1, "a")])
+    versions.load_delivery(wh, rows, "first")
+    jobs.erase_customers(wh, spark.createDataFrame([(" GONE",)], "customer_id string"), rows)
+    versions.load_delivery(wh, extract(spark, [("stays", 2, "a")]), "second")
+    assert state(wh) == [("stays", 1, 1, "a"), ("stays", 2, 1, "a")]
+    assert [r.customer_id for r in wh.table("dim_customer").collect()] == ["stays"]

@@ -13,7 +13,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -23,7 +23,7 @@ from churnmart.functions import exact_pct, strip_ws
 from churnmart.operators.dedup import left_lookup
 from churnmart.operators.history import per_customer_date
 from churnmart.operators.keys import assign_keys, tag_positions
-from churnmart.session import checkpoint_dir
+from churnmart.session import checkpoint_dir, scratch_path
 
 NUMERIC = ["tenure_months", "monthly_charges", "total_charges"]
 PLAN = ["contract", "internet_service", "payment_method", "paperless_billing", "tech_support", "online_security"]
@@ -116,6 +116,18 @@ def pipeline(reg: float = 0.01, iterations: int = 50) -> Pipeline:
     )
 
 
+def fit(examples: DataFrame) -> PipelineModel:
+    """The fitted pipeline, with its regression read back from storage.
+
+    A regression fresh from training holds a summary and through it the session,
+    which Spark cannot send to the tasks once any row count was observed in it.
+    """
+    *prepared, regression = pipeline().fit(examples).stages
+    path = scratch_path(examples.sparkSession, "propensity")
+    regression.save(path)
+    return PipelineModel([*prepared, LogisticRegressionModel.load(path)])
+
+
 @dataclass
 class PropensityModel:
     model: PipelineModel
@@ -127,7 +139,7 @@ def train(examples: DataFrame, holdout_months: int = 6) -> PropensityModel:
     labelled = examples.where(F.col("label").isNotNull() & (F.col("churn_flag") == 0))
     last = labelled.agg(F.max("snapshot_date")).first()[0]
     cutoff = F.add_months(F.lit(last), -holdout_months)
-    fitted = pipeline().fit(labelled.where(F.col("snapshot_date") <= cutoff))
+    fitted = fit(labelled.where(F.col("snapshot_date") <= cutoff))
     held = fitted.transform(labelled.where(F.col("snapshot_date") > cutoff))
     return PropensityModel(fitted, binned_auc(held))
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from churnmart.operators import propensity
 from churnmart.plans.model import churn_propensity_model_report, churn_risk_backtest_report
 from tests.conftest import data_root
 
@@ -28,3 +30,28 @@ def test_backtest_finds_later_churners(spark):
     assert sizes == sorted(sizes, reverse=True) and sizes[0] - sizes[-1] <= 1
     churned = [r.churned_customers for r in rows]
     assert sum(churned[:5]) >= 0.65 * sum(churned)
+
+
+def observe_rows(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+
+
+def plan_months(spark, months):
+    """Made-up snapshots: every third customer churns in the last month."""
+    return spark.sql(
+        f"""SELECT 'C' || c AS customer_id, last_day(make_date(2024, m, 1)) AS snapshot_date, int(m = {months} AND c % 3 = 0) AS churn_flag,
+        int(m) AS tenure_months, cast(20 + c % 3 AS decimal(10,2)) AS monthly_charges, cast(m AS decimal(12,2)) AS total_charges,
+        'Monthly' AS contract, 'DSL' AS internet_service, 'Check' AS payment_method, 'Yes' AS paperless_billing,
+        'No' AS tech_support, 'No' AS online_security, 'f' AS source_file, int(c) AS sheet_row
+        FROM range(30) t(c), range(1, {months} + 1) u(m)"""
+    )
+
+
+def test_model_scores_in_a_session_that_observed_rows(spark):
+    observe_rows(spark)
+    examples = propensity.snapshot_examples(plan_months(spark, 8)).coalesce(2).cache()
+    trained = propensity.train(examples, holdout_months=1)
+    scores = propensity.score_current(trained.model, examples).repartition(2).collect()
+    assert len(scores) == 20 and all(0 <= r.churn_probability <= 1 for r in scores)

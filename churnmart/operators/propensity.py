@@ -83,7 +83,7 @@ def backtest(rows: DataFrame, members: DataFrame | None, as_of: dt.date, months:
     day = F.lit(as_of).cast("date")
     checkpoint_dir(rows.sparkSession)
     examples = horizon_examples(rows.where(F.col("snapshot_date") <= day), members, months).checkpoint()
-    model = pipeline().fit(examples.where(F.last_day(F.add_months("snapshot_date", months)) <= day))
+    model = fit(examples.where(F.last_day(F.add_months("snapshot_date", months)) <= day))
     now = model.transform(examples.where(F.col("snapshot_date") == day)).select(
         "customer_id", vector_to_array("probability")[1].alias("_risk")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Observation
@@ -55,3 +56,10 @@ def test_model_scores_in_a_session_that_observed_rows(spark):
     trained = propensity.train(examples, holdout_months=1)
     scores = propensity.score_current(trained.model, examples).repartition(2).collect()
     assert len(scores) == 20 and all(0 <= r.churn_probability <= 1 for r in scores)
+
+
+def test_backtest_runs_in_a_session_that_observed_rows(spark):
+    observe_rows(spark)
+    groups = propensity.backtest(plan_months(spark, 8).coalesce(2).cache(), None, dt.date(2024, 7, 31), months=1, groups=3)
+    rows = groups.collect()
+    assert sum(r.customers for r in rows) == 30 and sum(r.churned_customers for r in rows) == 10

@@ -3,14 +3,15 @@
 A configuration is a choice of lengths that fit one sequence. Which ones to use,
 and how often, is a linear program over the histogram of lengths: multiplicative
 weights price the lengths still uncovered, and a knapsack by dynamic programming
-finds the configuration worth most at these prices. The solution is rounded down,
-and what is left is packed best fit first. All of this sees lengths and counts
-only, so its cost does not grow with the corpus; the plan is then applied to the
-pieces by their numbers within each length.
+finds the configuration worth most at these prices, until every length is covered.
+The solution is rounded, and what is left is packed best fit first. All of this sees lengths and counts only, so its cost does not grow
+with the corpus; the plan is then applied to the pieces by their numbers within
+each length.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import zlib
@@ -29,8 +30,7 @@ from churnmart.llm.common import number_rows, read, stored, text_slices
 
 CAPACITY = 4096
 END = 1  # the id that ends a document
-ROUNDS = 80
-STEP = 0.25  # share of a configuration's scarcest length that one round uses up
+GROUPS = 32  # groups of near lengths, each with one length in a round's knapsack
 CACHED_WORDS, CACHED_PARTS = 300_000, 800_000  # words, and parts of them, that a worker remembers the ids of
 
 # Words in which the tokenizer cuts exactly between letters, digits and the rest, whatever stands beside them.
@@ -124,26 +124,25 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
-def best_configuration(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> Counter[int]:
-    """The lengths, as indices with their numbers, that fit ``capacity`` and are worth most: an unbounded knapsack."""
+def best_configuration(lengths: np.ndarray, prices: np.ndarray, counts: np.ndarray, capacity: int) -> Counter[int]:
+    """The lengths, as indices with their numbers, that fit ``capacity`` and are worth most: a knapsack with ``counts`` of each."""
     worth = np.zeros(capacity + 1)
-    choice = np.full(capacity + 1, -1)
-    fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
-    for room in range(1, capacity + 1):
-        worth[room] = worth[room - 1]
-        if n := fitting[room]:
-            values = worth[room - lengths[:n]] + prices[:n]
-            best = int(values.argmax())
-            if values[best] > worth[room]:
-                worth[room], choice[room] = values[best], best
+    steps = []
+    for i, (length, price, most) in enumerate(zip(lengths.tolist(), prices.tolist(), np.minimum(counts, capacity // lengths).tolist(), strict=True)):
+        number = 1
+        while most:  # 1, 2, 4, ... and the rest add up to every number
+            number = min(number, most)
+            with_them = worth[: -number * length] + number * price
+            better = with_them > worth[number * length :]
+            worth[number * length :][better] = with_them[better]
+            steps.append((i, number, number * length, better))
+            most, number = most - number, 2 * number
     taken: Counter[int] = Counter()
     room = capacity
-    while room > 0:
-        if choice[room] < 0:
-            room -= 1
-        else:
-            taken[int(choice[room])] += 1
-            room -= int(lengths[choice[room]])
+    for i, number, size, better in reversed(steps):
+        if room >= size and better[room - size]:
+            taken[i] += number
+            room -= size
     return taken
 
 
@@ -151,21 +150,24 @@ Pattern = tuple[int, tuple[tuple[int, int], ...]]  # how many sequences hold the
 
 
 def _fractional(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[float, Counter[int]]]:
-    """Configurations and their amounts, which together ask for no more of a length than there is."""
+    """Configurations and their amounts, which together hold all there is of every length.
+
+    Each round uses up a length, so there are at most as many rounds as lengths.
+    """
     covered = np.zeros(len(lengths))  # share of each length's pieces
-    used = []
-    for _ in range(ROUNDS):
-        # A length is worth its tokens, and less the more of it is covered.
-        prices = lengths * np.exp(-covered) * (1 + 1e-3 * np.log1p(counts))
-        taken = best_configuration(lengths, np.where(covered < 1, prices, 0), capacity)
-        if not taken:
-            break
+    used, left = [], np.arange(len(lengths))
+    while len(left):
+        some = np.array([near[covered[near].argmin()] for near in np.array_split(left, min(GROUPS, len(left)))])
+        # A length is worth its tokens, and less the more of it is covered; short ones are kept to fill later sequences.
+        prices = lengths[some] * np.exp(-covered[some]) * (1 + 0.03 * lengths[some] / capacity)
+        taken = Counter({int(some[i]): n for i, n in best_configuration(lengths[some], prices, counts[some], capacity).items()})
         index, number = np.array(list(taken)), np.array(list(taken.values()))
-        amount = float((STEP * counts[index] / number).min())
-        used.append((amount, taken))
-        covered[index] += amount * number / counts[index]
-    most = max(1.0, covered.max(initial=0))
-    return [(amount / most, taken) for amount, taken in used]
+        amounts = counts[index] * (1 - covered[index]) / number
+        used.append((float(amounts.min()), taken))
+        covered[index] += amounts.min() * number / counts[index]
+        covered[index[amounts.argmin()]] = 1
+        left = left[covered[left] < 1 - 1e-9]
+    return used
 
 
 def _best_fit(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[Pattern]:
@@ -192,19 +194,32 @@ def _best_fit(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[Pa
     return [p for patterns in spaces.values() for p in patterns]
 
 
-def plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[Pattern]:
-    """Patterns that together hold every piece of the histogram exactly once."""
-    lengths = np.array(sorted(histogram), np.int64)
-    counts = np.array([histogram[n] for n in lengths.tolist()], np.int64)
+def _rounded(used: list[tuple[float, Counter[int]]], lengths: np.ndarray, counts: np.ndarray, capacity: int, room: int, share: float) -> list[Pattern]:
+    """Whole sequences for ``share`` of the configurations that leave at most ``room`` tokens free, and best fit for what is left."""
     left, patterns = counts.copy(), []
-    for amount, taken in _fractional(lengths, counts, capacity):
+    for amount, taken in used:
         index, number = np.array(list(taken)), np.array(list(taken.values()))
-        if many := min(int(amount), int((left[index] // number).min())):
+        many = min(math.ceil(share * amount - 1e-6), int((left[index] // number).min()))
+        if many and capacity - lengths[index] @ number <= room:
             left[index] -= many * number
             patterns.append((many, tuple(zip(lengths[index].tolist(), number.tolist(), strict=True))))
-    rounded = patterns + _best_fit(lengths[left > 0], left[left > 0], capacity)
+    return patterns + _best_fit(lengths[left > 0], left[left > 0], capacity)
+
+
+def plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[Pattern]:
+    """Patterns that together hold every piece of the histogram exactly once.
+
+    As much of the program's solution is used as needs no more sequences than best fit alone.
+    """
+    lengths = np.array(sorted(histogram), np.int64)
+    counts = np.array([histogram[n] for n in lengths.tolist()], np.int64)
+    used = _fractional(lengths, counts, capacity)
     direct = _best_fit(lengths, counts, capacity)
-    return min(rounded, direct, key=lambda p: sum(n for n, _ in p))
+    for room, share in [(capacity, 1), (capacity // 1000, 1), *((0, tenths / 10) for tenths in range(10, 0, -1))]:
+        rounded = _rounded(used, lengths, counts, capacity, room, share)
+        if sum(n for n, _ in rounded) <= sum(n for n, _ in direct):
+            return rounded
+    return direct
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from tokenizers import Tokenizer
 
-from churnmart.llm.packing import CAPACITY, END, pack_documents, plan
+from churnmart.llm.packing import CAPACITY, END, _best_fit, _fractional, pack_documents, plan
 from tests.llm.conftest import ODD
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -44,3 +44,16 @@ def test_pieces_are_the_tokenizer_s_and_fill_sequences(make_docs, prose):
         assert held.offset.tolist() == [0, *held.length.cumsum().tolist()[:-1]] and held.length.sum() <= CAPACITY
     assert found.sequence_id.nunique() <= -(-found.length.sum() // CAPACITY) + 1
     assert pack_documents(make_docs(rows).limit(0), FILE).count() == 0
+
+
+def test_program_packs_most_pieces_of_many_lengths():
+    r = random.Random(8)
+    histogram = Counter(min(CAPACITY, int(r.lognormvariate(6.3, 0.9)) + 2) for _ in range(5000))
+    lengths, counts = np.array(sorted(histogram)), np.array([histogram[n] for n in sorted(histogram)])
+    covered = np.zeros(len(lengths))
+    for amount, taken in _fractional(lengths, counts, CAPACITY):
+        assert sum(int(lengths[i]) * n for i, n in taken.items()) <= CAPACITY
+        for i, n in taken.items():
+            covered[i] += amount * n
+    assert np.allclose(covered, counts)
+    assert sum(n for n, _ in plan(histogram)) <= sum(n for n, _ in _best_fit(lengths, counts, CAPACITY))

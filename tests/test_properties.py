@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from churnmart.functions import parse_money, parse_whole_months
-from churnmart.plans import customers, reports, star
+from churnmart.plans import customers, quality, reports, star
 
 LITERAL = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 WHITE = "\t\n\x0b\x0c\r \x85\xa0                　"
@@ -78,3 +78,8 @@ def test_reports_do_not_depend_on_shuffle_partitions(spark, odd):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_quarantine_builds_no_list_per_row(spark, tiny):
+    plan = quality.quarantine_rows_report(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode" in plan and "lambda" not in plan

@@ -8,6 +8,7 @@ import tempfile
 import zipfile
 from decimal import Decimal
 
+from churnmart.sources import workbooks
 from churnmart.sources.workbooks import readable_rows, scan_workbooks, snapshot_from_folder, unreadable_files, workbook_headers
 from tests.conftest import rows_of
 
@@ -118,3 +119,16 @@ def test_load_workbooks_into_staging(spark):
             ("0002-CD", Decimal("7.00"), Decimal("0.00"), 0, 0, "Unknown", 20230228),
         ]
     )
+
+
+def test_simple_rows_need_no_xml_parser(monkeypatch):
+    # Made-up rows: styled, empty and escaped cells first, then what only a parser understands.
+    plain = (
+        '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="inlineStr"><is><t>a &amp;lt; b</t></is></c></row>'
+        '<row r="2" spans="1:3"><c r="A2" s="4"/><c r="B2" s="1"><v>2.50</v></c><c r="C2" t="b"><v>1</v></c></row><row r="5"></row>'
+    )
+    rows = [(1, {0: "x&y", 1: "a &lt; b"}), (2, {1: "2.50", 2: "TRUE"}), (5, {})]
+    other = '<row r="6"><!-- </row> --><c r="A6"><f>1+1</f><v>2</v></c><c t="inlineStr"><is><t>&#65;</t></is></c></row><row r="7"/><row><c><v>3</v></c></row>'
+    assert list(workbooks.sheet_rows(_xlsx(_sheet(plain + other), ["x&amp;y"]))) == [*rows, (6, {0: "2", 1: "A"}), (7, {}), (8, {0: "3"})]
+    monkeypatch.setattr(workbooks, "_parsed_rows", None)
+    assert list(workbooks.sheet_rows(_xlsx(_sheet(plain), ["x&amp;y"]))) == rows

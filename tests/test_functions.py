@@ -88,6 +88,13 @@ def test_strip_keeps_null_and_inner_spaces(spark):
     assert [r[0] for r in df.select(strip_ws("v")).collect()] == ["a b", None, "x"]
 
 
+def test_strip_trims_only_texts_with_white_space_at_an_edge(spark):
+    cells = ["ab", "a\u00a0b", "a\n", "a\nb ", "\u3000a", "é\u0085", "x\u2003", "\t", "", "a"]
+    df = spark.createDataFrame([(v,) for v in cells], "v string").select(strip_ws("v"))
+    assert [r[0] for r in df.collect()] == ["ab", "a\u00a0b", "a", "a\nb", "a", "é", "x", "", "", "a"]
+    assert "CASE WHEN" in df._jdf.queryExecution().analyzed().toString()
+
+
 def test_calendar(spark):
     df = spark.createDataFrame([("2024-12-30",)], "d string").select(F.to_date("d").alias("d"))
     row = df.select(*date_parts("d")).first()

@@ -11,6 +11,8 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -38,56 +40,71 @@ def terms_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(LETTERS).split()
 
 
-def _tally(texts: DataFrame, by: list[str], keys: Callable[[bytes], Iterable[bytes]], alive: Callable[[str, bytes], bool]) -> DataFrame:
+def _tally(texts: DataFrame, by: list[str], keys: Callable[[bytes], Iterable[bytes]], alive: Callable[[str, list[bytes]], np.ndarray] | None) -> DataFrame:
     """How often ``keys`` gives each key, per value of ``by`` (the language first), for keys still ``alive``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[tuple, Counter] = defaultdict(Counter)
 
-        def flush() -> pa.RecordBatch:
-            rows = [(*group, key, n) for group, counts in found.items() for key, n in counts.items() if key and alive(group[0], key)]
+        def prune() -> int:
+            """Drop the keys that are no longer alive, and say how many are left."""
+            for group, counts in found.items():
+                if alive and counts:
+                    names = list(counts)
+                    found[group] = Counter(dict(compress(counts.items(), alive(group[0], names).tolist())))
+            return sum(map(len, found.values()))
+
+        def rows() -> pa.RecordBatch:
+            sizes = [len(counts) for counts in found.values()]
+            groups = [pa.array(values, pa.string()).take(pa.array(np.repeat(np.arange(len(sizes)), sizes))) for values in zip(*found, strict=True)]
+            names = pa.array(chain.from_iterable(found.values()), pa.binary())
+            numbers = pa.array(chain.from_iterable(counts.values() for counts in found.values()), pa.int64())
             found.clear()
-            columns = zip(*rows, strict=True) if rows else [[]] * (len(by) + 2)
-            kinds = [pa.string()] * len(by) + [pa.binary(), pa.int64()]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [*by, "key", "n"])
+            return pa.RecordBatch.from_arrays([*groups, names, numbers], [*by, "key", "n"])
 
         for part, values in text_slices(batches):
             for text, *group in zip(values, *[part.column(c).to_pylist() for c in by], strict=True):
                 found[tuple(group)].update(keys(text))
-            if sum(map(len, found.values())) > HELD:
-                yield flush()
-        yield flush()
+            if sum(map(len, found.values())) > HELD and prune() > HELD // 2:
+                yield rows()
+        if prune():
+            yield rows()
 
     schema = ", ".join(f"{c} string" for c in by) + ", key binary, n long"
     return texts.select(*by, "text").mapInArrow(count, schema).groupBy(*by, "key").agg(F.sum("n").alias("n"))
 
 
-def _filter(prefixes: DataFrame) -> Callable[[str, bytes], bool]:
-    """Tells whether a prefix is among ``prefixes``; a collision of checksums only lets more through."""
+def _filter(prefixes: DataFrame, length: int | None = None) -> Callable[[str, list[bytes]], np.ndarray]:
+    """Tells which keys, or their first ``length`` bytes, are among ``prefixes``; a collision of checksums only lets more through."""
     slot = F.crc32(F.concat(F.col("lang").cast("binary"), F.lit(b"\0"), "key")) % FILTER_BITS
     words = prefixes.select(slot.alias("slot")).groupBy(F.expr("slot div 64")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))"))
     table = np.zeros(FILTER_BITS // 64, "<i8")
     for word, bits in words.collect():  # at most FILTER_BITS / 64 rows
         table[word] = bits
-    packed = table.tobytes()
+    packed = table.view(np.uint8)
 
-    def among(lang: str, prefix: bytes) -> bool:
-        slot = zlib.crc32(lang.encode() + b"\0" + prefix) % FILTER_BITS
-        return bool(packed[slot >> 3] >> (slot & 7) & 1)
+    def among(lang: str, keys: list[bytes]) -> np.ndarray:
+        starts = keys if length is None else [key[:length] for key in keys]
+        slots = np.fromiter(map(zlib.crc32, starts, repeat(zlib.crc32(lang.encode() + b"\0"))), np.int64, len(keys)) % FILTER_BITS
+        return (packed[slots >> 3] >> (slots & 7) & 1).astype(bool)
 
     return among
 
 
 def kept_terms(texts: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``lang`` and ``key`` (the term's bytes) of terms in at least ``min_documents`` rows of their language."""
-    length, before, among = FIRST_PREFIX, 0, None
+    """``lang`` and ``key`` (the term's bytes) of terms in at least ``min_documents`` rows of their language.
+
+    A key shorter than its level's prefixes is a whole term, so the next level looks at longer terms only.
+    """
+    length, before, among, whole = FIRST_PREFIX, 0, None, []
     while True:
-        keys = lambda text, length=length: {t[:length] for t in set(terms_of(text))}
-        alive = lambda lang, key, among=among, before=before: among is None or among(lang, key[:before])
-        level = stored(_tally(texts, ["lang"], keys, alive).where(F.col("n") >= min_documents).select("lang", "key"), "prefixes")
-        if level.where(F.length("key") == length).isEmpty():  # no prefix can be longer in the texts
-            return level
-        among, before, length = _filter(level), length, length * GROWTH
+        keys = lambda text, length=length, before=before: {t[:length] for t in set(terms_of(text)) if len(t) >= before}
+        level = stored(_tally(texts, ["lang"], keys, among).where(F.col("n") >= min_documents).select("lang", "key"), "prefixes")
+        whole.append(level.where(F.length("key") < length))
+        longer = level.where(F.length("key") == length)
+        if longer.isEmpty():
+            return reduce(DataFrame.unionByName, whole)
+        among, before, length = _filter(longer, length), length, length * GROWTH
 
 
 def term_counts(texts: DataFrame, kept: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+from churnmart.llm import source_audit
 from churnmart.llm.source_audit import audit
 
 SCHEMA = "doc_id long, text string, lang string, source string, rank int, value string, key int"
@@ -48,3 +49,12 @@ def test_same_report_as_plain_loops(spark, prose):
 
 def test_empty_table_gives_no_rows(spark):
     assert audit(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_later_levels_count_only_terms_longer_than_their_prefixes(spark, monkeypatch):
+    levels, store = [], source_audit.stored
+    monkeypatch.setattr(source_audit, "stored", lambda df, name: levels.append(store(df, name)) or levels[-1])
+    texts = spark.createDataFrame([("en", "some short words"), ("en", "one incomprehensible word")], "lang string, text string")
+    kept = {bytes(r.key) for r in source_audit.kept_terms(texts, 1).collect()}
+    assert kept == {b"some", b"short", b"words", b"one", b"incomprehensible", b"word"}
+    assert [{bytes(r.key) for r in level.collect()} for level in levels] == [kept - {b"incomprehensible"} | {b"incomp"}, {b"incomprehensible"}]

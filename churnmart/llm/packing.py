@@ -31,11 +31,21 @@ from churnmart.llm.common import number_rows, read, stored, text_slices
 CAPACITY = 4096
 END = 1  # the id that ends a document
 GROUPS = 32  # groups of near lengths, each with one length in a round's knapsack
-CACHED_WORDS, CACHED_PARTS = 300_000, 800_000  # words, and parts of them, that a worker remembers the ids of
+CACHED_WORDS = 1_000_000  # words and parts of words that a worker remembers the ids of
 
 # Words in which the tokenizer cuts exactly between letters, digits and the rest, whatever stands beside them.
 _PLAIN = re.compile("[!-&(-~À-ÖØ-öø-ÿ]+").fullmatch
 _PARTS = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+").findall
+_STOPS = re.compile(rb"(?<=[a-z])([,.]) ").sub
+_RUN = re.compile(rb"[\x00-\x08\x0e-\x1f!-/:-@[-`{-\xff][,.] ").search  # a comma or full stop that may go on a run of other signs
+
+
+def _spaced(text: bytes) -> bytes:
+    """A text with the same ids, but fewer distinct words: A-Z in lower case, and commas and full stops by themselves."""
+    if b"<|" not in text:  # special tokens are told by their case
+        text = text.lower()
+    text = text.replace(b"\n", b" ")
+    return _STOPS(rb" \1 ", text) if _RUN(text) else text.replace(b", ", b" , ").replace(b". ", b" . ")
 
 
 class Encoder:
@@ -52,12 +62,11 @@ class Encoder:
             ends[i] = token.endswith("</w>")
         self.ends = np.array(ends, bool)
         self.words: dict[str, bytes] = {"": b""}
-        self.parts: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn_parts(self, new: list[str]) -> None:
+    def _learn(self, new: list[str]) -> None:
         """Encode many parts as one text, cut at the ids that end a part."""
         for i in range(0, len(new), 2000):
             some = new[i : i + 2000]
@@ -65,25 +74,24 @@ class Encoder:
             cuts = np.flatnonzero(self.ends[ids]) + 1
             if len(cuts) == len(some):
                 line, at = ids.tobytes(), [0, *(4 * cuts).tolist()]
-                self.parts.update(zip(some, (line[a:b] for a, b in zip(at, at[1:])), strict=True))
+                self.words.update(zip(some, (line[a:b] for a, b in zip(at, at[1:])), strict=True))
             else:
-                self.parts.update(zip(some, self._encode(some), strict=True))
+                self.words.update(zip(some, self._encode(some), strict=True))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit integers, with END after them."""
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text as little-endian 32-bit integers, with END after them."""
         if len(self.words) > CACHED_WORDS:
             self.words = {"": b""}
-        if len(self.parts) > CACHED_PARTS:
-            self.parts = {}
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+        split = [_spaced(t).decode().split(" ") for t in texts]
         new = set().union(*split) - self.words.keys()
-        plain = {w: _PARTS(w.lower()) for w in new if _PLAIN(w) and "<|" not in w}
-        self._learn_parts(list(set().union(*plain.values()) - self.parts.keys()))
-        part = self.parts.__getitem__
-        self.words.update((w, b"".join(map(part, p))) for w, p in plain.items())
-        other = [w for w in new if w not in plain]
-        self.words.update(zip(other, self._encode(other), strict=True))
+        letters = {w for w in new if w.isascii() and w.isalpha() and w.islower()}
+        other = new - letters
+        plain = {w: _PARTS(w.lower()) for w in other if _PLAIN(w) and "<|" not in w}
+        self._learn(list(letters.union(*plain.values()) - self.words.keys()))
         word, end = self.words.__getitem__, np.array([END], "<u4").tobytes()
+        self.words.update([(w, b"".join(map(word, p))) for w, p in plain.items()])
+        other = [w for w in other if w not in plain]
+        self.words.update(zip(other, self._encode(other), strict=True))
         return [b"".join(map(word, w)) + end for w in split]
 
 
@@ -107,7 +115,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
         encoder = encoder_of(definition.value)
         for part, texts in text_slices(batches):
             rows, of = [], []
-            for i, ids in enumerate(encoder.encode([(t or b"").decode() for t in texts])):
+            for i, ids in enumerate(encoder.encode([t or b"" for t in texts])):
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at : at + 4 * capacity]
                     of.append(i)

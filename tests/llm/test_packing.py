@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from tokenizers import Tokenizer
 
-from churnmart.llm.packing import CAPACITY, END, _best_fit, _fractional, pack_documents, plan
+from churnmart.llm.packing import CAPACITY, END, Encoder, _best_fit, _fractional, pack_documents, plan
 from tests.llm.conftest import ODD
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -30,7 +30,7 @@ def test_plans_hold_every_length_once():
 
 
 def test_pieces_are_the_tokenizer_s_and_fill_sequences(make_docs, prose):
-    marks = ["it's 'quoted' don't", "<|endoftext|> a<|startoftext|>b", "3.14 №5 ½ x²", "ÀÉ Straße ŒUVRE e\u0301t\u00a0é", "tab\tand\x1cunit\u2028line", "%%% a_b ### |x|"]
+    marks = ["it's 'quoted' don't", "<|endoftext|> a<|startoftext|>b", "3.14 №5 ½ x²", "ÀÉ Straße ŒUVRE e\u0301t\u00a0é", "tab\tand\x1cunit\u2028line", "%%% a_b ### |x|", "Both, BOTH. both \x1c. é, b., <|ENDOFTEXT|> c"]
     rows = ODD + [(50 + i, m) for i, m in enumerate(marks)] + [(100 + i, prose(i, 1 + i * i % 900)) for i in range(80)] + [(300, prose(3, 9000))]
     found = pack_documents(make_docs(rows), FILE).toPandas()
     tokenizer = Tokenizer.from_file(FILE)
@@ -46,6 +46,13 @@ def test_pieces_are_the_tokenizer_s_and_fill_sequences(make_docs, prose):
     assert pack_documents(make_docs(rows).limit(0), FILE).count() == 0
 
 
+def test_each_word_is_learned_once_in_any_case_and_before_any_stop():
+    with open(FILE, encoding="utf-8") as f:
+        encoder = Encoder(f.read())
+    encoder.encode([b"Word, word. WORD word"])
+    assert set(encoder.words) == {"", "word", ",", "."}
+
+
 def test_program_packs_most_pieces_of_many_lengths():
     r = random.Random(8)
     histogram = Counter(min(CAPACITY, int(r.lognormvariate(6.3, 0.9)) + 2) for _ in range(5000))

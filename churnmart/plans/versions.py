@@ -16,7 +16,7 @@ from churnmart.operators import dimensions as dims
 from churnmart.operators.cleaning import clean_extract, staging_rows
 from churnmart.operators.dedup import first_per_key, hot_keys, left_lookup
 from churnmart.operators.facts import MEASURES
-from churnmart.operators.history import ORDER_COLUMNS, plan_history, version_dates
+from churnmart.operators.history import ORDER_COLUMNS, version_dates, versions_of
 from churnmart.operators.keys import assign_keys, number_new_rows, stored_max
 from churnmart.plans.common import CLEAN_EXTRACTS_SQL
 from churnmart.plans.customers import CUSTOMER_HISTORY_SQL
@@ -52,12 +52,13 @@ def load_delivery(wh: Warehouse, raw: DataFrame, delivery: str, demographics: Da
     wh.insert_new_members(dims.TIME, days.select(*date_parts("day")))
 
     plans = wh.table("customer_plans").withColumn("churn_flag", F.lit(0))
-    ended = _store_versions(wh, plan_history(plans, PLAN_ATTRIBUTES), demographics)
+    # All plans of a customer meet in one task, which holds at most one per date and delivery.
+    valid = _stored(version_dates(plans.repartition("customer_id"), PLAN_ATTRIBUTES), "version-dates")
+    versions = _stored(versions_of(valid, PLAN_ATTRIBUTES), "versions")
+    ended = _store_versions(wh, versions, demographics)
     members = wh.table("dim_customer").select(*VERSION, "customer_sk")
-    places = version_dates(plans, PLAN_ATTRIBUTES).join(members, VERSION)
-    path = scratch_path(wh.spark, "version-dates")
-    places.select("customer_id", date_key("snapshot_date").alias(PARTITION), "customer_sk").write.parquet(path)
-    places = wh.spark.read.parquet(path)
+    places = valid.join(members, VERSION).select("customer_id", date_key("snapshot_date").alias(PARTITION), "customer_sk")
+    places = _stored(places, "version-places")
 
     # A date is written again if it lacks facts of a version that is valid on it.
     stored = wh.table("fact_churn").select("customer_sk", PARTITION).distinct()
@@ -66,7 +67,7 @@ def load_delivery(wh: Warehouse, raw: DataFrame, delivery: str, demographics: Da
     report = LoadReport(rows={"stg_churn": staged.row_count}, notes={"dates": dates})
     report.rows["fact_churn"] = _write_facts(wh, places, dates)
     if ended:
-        current = wh.table("dim_customer").join(plan_history(plans, PLAN_ATTRIBUTES).select(*VERSION), VERSION, "left_semi")
+        current = wh.table("dim_customer").join(versions.select(*VERSION), VERSION, "left_semi")
         wh.replace_table("dim_customer", current)
     report.rows["dim_customer"] = wh.table("dim_customer").count()
     wh.refresh_kpis(dates)
@@ -74,6 +75,13 @@ def load_delivery(wh: Warehouse, raw: DataFrame, delivery: str, demographics: Da
     return report
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written once to the scratch folder, for the several steps that read them."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _store_versions(wh: Warehouse, versions: DataFrame, demographics: DataFrame | None) -> int:
     """Store the versions, new ones with new keys, beside those that ended; returns how many ended."""
     old = wh.table("dim_customer")

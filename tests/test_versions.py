@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from churnmart.operators import history
 from churnmart.plans import jobs, versions
 from churnmart.session import scratch_path
 from churnmart.sources.warehouse import Warehouse
@@ -80,3 +81,10 @@ def test_erased_customers_do_not_come_back(spark, wh):
     versions.load_delivery(wh, extract(spark, [("stays", 2, "a")]), "second")
     assert state(wh) == [("stays", 1, 1, "a"), ("stays", 2, 1, "a")]
     assert [r.customer_id for r in wh.table("dim_customer").collect()] == ["stays"]
+
+
+def test_a_load_finds_the_versions_once(spark, wh, monkeypatch):
+    calls, find = [], history._plan_dates
+    monkeypatch.setattr(history, "_plan_dates", lambda *a: calls.append(a) or find(*a))
+    versions.load_delivery(wh, extract(spark, [("c", 1, "a"), ("c", 2, "b")]), "first")
+    assert len(calls) == 1

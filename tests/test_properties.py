@@ -80,6 +80,23 @@ def test_reports_do_not_depend_on_shuffle_partitions(spark, odd):
     assert a == b
 
 
+def test_quarantine_shuffles_one_number_per_sheet_row(spark):
+    # Made-up rows: one sheet row breaks several rules, and its copy breaks another one.
+    rows = spark.createDataFrame(
+        [("f", 2, None, "n/a", "-1", "12", "Yes"), ("f", 2, "a", " ", "-1", "12", "Yes"), ("f", 3, "a", "1", " 2 ", "1e1", "No")],
+        "source_file string, sheet_row int, customer_id string, monthly_charges string, total_charges string, tenure string, churn_label string",
+    )
+    found = quality.quarantine_rows_of(rows)
+    assert sorted(tuple(r)[2:] for r in found.collect()) == [
+        ("customer_id", "null_id"),
+        ("monthly_charges", "bad_number"),
+        ("monthly_charges", "missing_number"),
+        ("total_charges", "negative_number"),
+    ]
+    grouped = next(line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line)
+    assert "reason" not in grouped and "bit_or" in grouped
+
+
 def test_quarantine_builds_no_list_per_row(spark, tiny):
     plan = quality.quarantine_rows_report(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
     assert "explode" in plan and "lambda" not in plan

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from churnmart.functions import parse_money, parse_whole_months
+from churnmart.operators.dedup import anti_join_null_safe
 from churnmart.plans import customers, quality, reports, star
 
 LITERAL = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
@@ -97,6 +98,15 @@ def test_quarantine_shuffles_one_number_per_sheet_row(spark):
     assert "reason" not in grouped and "bit_or" in grouped
 
 
+def test_new_members_are_found_without_a_broadcast(spark):
+    # Made-up members; stored keys must not pass through the driver, and only distinct candidates are joined.
+    new = spark.createDataFrame([("a", None), ("a", None), ("b", "x"), (None, None)], "p string, q string").distinct()
+    found = anti_join_null_safe(new, spark.createDataFrame([("a", None), ("a", None)], "p string, q string"), ["p", "q"])
+    assert sorted(map(tuple, found.collect()), key=str) == [("b", "x"), (None, None)]
+    plan = _plan(found)
+    assert "Broadcast" not in plan and plan.index("SortMergeJoin") < plan.index("HashAggregate")
+
+
 def test_quarantine_builds_no_list_per_row(spark, tiny):
     plan = quality.quarantine_rows_report(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
     assert "explode" in plan and "lambda" not in plan

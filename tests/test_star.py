@@ -229,6 +229,18 @@ def test_lookup_of_hot_keys_equals_plain_lookup(spark):
     assert split == plain and len(split) == 3000
 
 
+def test_frequent_values_of_all_columns_are_found_in_one_reading(spark):
+    from churnmart.operators.dedup import hot_values
+
+    rows = spark.range(1000).select(F.when(F.col("id") % 2 == 0, "x").otherwise(F.col("id").cast("string")).alias("p"), F.when(F.col("id") < 10, "y").alias("q"))
+    assert hot_values(rows, ["p", "q"], fraction=1.0) == {"p": ["x"], "q": ["y"]}
+    members = spark.createDataFrame([tuple(["1 year"] * 12), tuple(["One year"] * 12)], ", ".join(f"{c} string" for c in SERVICE_COLUMNS))
+    fixes = spark.createDataFrame([("contract", "1 year", "One year")], "column_name string, raw_value string, standard_value string")
+    found = jobs.standard_services(members, fixes)
+    assert {r.contract for r in found.collect()} == {"One year"}
+    assert all("/services-" in f for f in found.inputFiles()) and found.inputFiles()  # the stored members, not their sources
+
+
 def test_tuple_lookup_of_hot_keys_equals_plain(spark):
     from churnmart.operators.dedup import hot_tuples, tuple_lookup
 

@@ -229,6 +229,26 @@ def test_lookup_of_hot_keys_equals_plain_lookup(spark):
     assert split == plain and len(split) == 3000
 
 
+def test_services_linked_by_key_equal_those_linked_by_value(spark):
+    from churnmart.operators.dedup import hot_tuples
+    from churnmart.operators.links import service_choice, service_keys, service_values
+
+    # Made-up rows with NULL values, one frequent tuple, and a customer whose own services differ from the source's.
+    def table(rows):
+        ids = spark.createDataFrame(rows, "source_file string, sheet_row int, customer_id string, v string")
+        return ids.select("source_file", "sheet_row", "customer_id", *[F.col("v").alias(c) for c in SERVICE_COLUMNS])
+
+    services = table([("s", 2, "a", "Yes"), ("s", 3, "a", "No")])
+    rows = table([("f", 1, "a", "No"), ("f", 2, "b", None), ("f", 3, None, "Yes"), *[("f", n, "c", "No") for n in range(4, 40)]])
+    dim = star._dimension_report(spark, dims.SERVICES, dims.services_members(services, rows))
+    hot = hot_tuples(rows, SERVICE_COLUMNS, fraction=1.0)
+    columns = ["sheet_row", "customer_id", "service_source", "service_sk", *SERVICE_COLUMNS]
+    by_value = service_keys(service_choice(rows, services), dim).select(*columns)
+    keyed = service_keys(rows, dim, hot).drop(*SERVICE_COLUMNS)
+    by_key = service_values(service_choice(keyed, services, dim_services=dim), dim, hot).select(*columns)
+    assert rows_of(by_key.collect()) == rows_of(by_value.collect())
+
+
 def test_frequent_values_of_all_columns_are_found_in_one_reading(spark):
     from churnmart.operators.dedup import hot_values
 

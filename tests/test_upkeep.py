@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from churnmart.plans import jobs, upkeep
@@ -61,6 +62,21 @@ def test_a_stopped_or_repeated_delivery_adds_nothing_twice(spark, tiny, monkeypa
     assert keys.items() <= now.items() and len(set(now.values())) == len(now)
 
 
+def test_a_delivery_is_read_once(spark, tiny):
+    core = read_table(spark, tiny, "churn_extracts").limit(200).localCheckpoint()
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(day):
+        reads.add(1)
+        return True
+
+    counted = core.where(F.udf(seen, "boolean")("snapshot_date"))
+    wh = new_warehouse(spark)
+    jobs.load_delivery(wh, counted, "counted", tiny)
+    assert wh.table("fact_churn").count() == reads.value == 200
+    assert counted.storageLevel == StorageLevel.NONE
+
+
 def test_kpis_and_rows_after_erasing(spark, tiny):
     wh = new_warehouse(spark)
     core = read_table(spark, tiny, "churn_extracts")
